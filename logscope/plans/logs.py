@@ -325,3 +325,234 @@ def write_totals_job(spark: SparkSession, data_dir: str, out: str | None = None)
     path = out or new_output_dir(spark, "client-totals")
     write_totals(T.bytes_per_client(log_fields(spark, data_dir)), path, "ip", "total_bytes")
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+# --- reference SQL ------------------------------------------------------------------------
+# The same questions stated in plain SQL (DuckDB dialect) over the tables registered as
+# views under their names. The tests compare each job with its statement.
+
+LOG_FIELDS_SQL = r"""
+WITH split AS (
+  SELECT line_id, line, source,
+         string_split(rtrim(line, ' '), ' ') AS sp,
+         CASE WHEN strpos(line, '"') > 0
+              THEN string_split(regexp_extract(line, '^[^"]*"([^"]*)', 1), ' ') END AS rq
+  FROM access_lines
+), fields AS (
+  SELECT line_id, line, source,
+         sp[1] AS ip,
+         CASE WHEN starts_with(sp[4], '[')
+               AND regexp_full_match(substr(sp[4], 2, 11), '[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}')
+              THEN CAST(try_strptime(substr(sp[4], 2, 11), '%d/%b/%Y') AS DATE) END AS log_date,
+         CASE WHEN starts_with(sp[6], '"') THEN substr(sp[6], 2) END AS method,
+         rq[1] AS request_method,
+         rq[2] AS path,
+         sp[9] AS status_code,
+         CASE WHEN regexp_full_match(sp[10], '[+-]?[0-9]+') THEN TRY_CAST(sp[10] AS BIGINT) END AS response_size,
+         CASE WHEN regexp_full_match(substr(sp[4], 14, 2), '[0-9]{2}') AND CAST(substr(sp[4], 14, 2) AS INTEGER) <= 23
+              THEN CAST(substr(sp[4], 14, 2) AS INTEGER) END AS hour
+  FROM split
+)
+"""
+
+SPLIT_LOG_FIELDS_SQL = LOG_FIELDS_SQL + """
+SELECT line_id, ip, log_date, method, request_method, path, status_code, response_size FROM fields
+"""
+
+SMILIES_HITS_SQL = """
+SELECT '/images/smilies' AS directory, count(*) AS hits
+FROM access_lines
+WHERE (contains(lower(line), 'get /images/smilies') OR contains(lower(line), 'head /images/smilies'))
+  AND (contains(lower(line), '/images/smilies/') OR ends_with(lower(line), '/images/smilies'))
+HAVING count(*) > 0
+"""
+
+CLIENT_HITS_SQL = LOG_FIELDS_SQL + """
+SELECT ip, count(*) AS hits FROM fields WHERE ip = '203.0.113.77' GROUP BY ip
+"""
+
+METHOD_COUNTS_SQL = LOG_FIELDS_SQL + """
+SELECT method, count(*) AS hits FROM fields WHERE method IS NOT NULL GROUP BY method
+"""
+
+MOST_HIT_PATH_SQL = LOG_FIELDS_SQL + """
+SELECT path, count(*) AS hits FROM fields WHERE path IS NOT NULL GROUP BY path
+ORDER BY hits DESC, path LIMIT 1
+"""
+
+MOST_FREQUENT_CLIENT_SQL = LOG_FIELDS_SQL + """
+SELECT ip, count(*) AS hits FROM fields WHERE ip IS NOT NULL GROUP BY ip
+ORDER BY hits DESC, ip LIMIT 1
+"""
+
+POST_REQUESTS_SQL = LOG_FIELDS_SQL + """
+SELECT 'POST' AS method, count(*) AS hits FROM fields WHERE upper(request_method) = 'POST' HAVING count(*) > 0
+"""
+
+NOT_FOUND_COUNT_SQL = LOG_FIELDS_SQL + """
+SELECT status_code, count(*) AS hits FROM fields WHERE status_code = '404' GROUP BY status_code
+"""
+
+BYTES_ON_DATE_SQL = LOG_FIELDS_SQL + """
+SELECT log_date, CAST(sum(response_size) AS BIGINT) AS total_bytes FROM fields
+WHERE log_date = DATE '2020-12-19' AND response_size IS NOT NULL GROUP BY log_date
+"""
+
+BYTES_200_ON_DATE_SQL = LOG_FIELDS_SQL + """
+SELECT log_date, CAST(sum(response_size) AS BIGINT) AS total_bytes FROM fields
+WHERE log_date = DATE '2022-01-16' AND status_code = '200' AND response_size IS NOT NULL GROUP BY log_date
+"""
+
+BYTES_PER_CLIENT_SQL = LOG_FIELDS_SQL + """
+SELECT ip, CAST(sum(response_size) AS BIGINT) AS total_bytes FROM fields
+WHERE ip IS NOT NULL AND response_size IS NOT NULL GROUP BY ip
+"""
+
+TOP_CLIENTS_BY_BYTES_SQL = LOG_FIELDS_SQL + """
+, sums AS (
+  SELECT ip, CAST(sum(response_size) AS BIGINT) AS total_bytes FROM fields
+  WHERE ip IS NOT NULL AND response_size IS NOT NULL GROUP BY ip
+)
+SELECT max(ip) AS ip, total_bytes FROM sums GROUP BY total_bytes ORDER BY total_bytes DESC LIMIT 3
+"""
+
+STATUS_COUNTS_SQL = LOG_FIELDS_SQL + """
+SELECT status_code, count(*) AS hits FROM fields WHERE status_code IS NOT NULL GROUP BY status_code
+"""
+
+HITS_PER_DAY_SQL = LOG_FIELDS_SQL + """
+SELECT log_date, count(*) AS hits FROM fields WHERE log_date IS NOT NULL GROUP BY log_date
+"""
+
+BYTES_PER_DAY_SQL = LOG_FIELDS_SQL + """
+SELECT log_date, CAST(sum(response_size) AS BIGINT) AS total_bytes FROM fields
+WHERE log_date IS NOT NULL AND response_size IS NOT NULL GROUP BY log_date
+"""
+
+DAILY_TRAFFIC_SUMMARY_SQL = LOG_FIELDS_SQL + """
+SELECT log_date, count(*) AS hits,
+       CAST(coalesce(sum(response_size), 0) AS BIGINT) AS total_bytes,
+       count(DISTINCT ip) AS distinct_clients,
+       count(*) FILTER (WHERE status_code = '404') AS not_found,
+       count(*) FILTER (WHERE upper(request_method) = 'POST') AS post_hits
+FROM fields WHERE log_date IS NOT NULL GROUP BY log_date
+"""
+
+HOURLY_HITS_SQL = LOG_FIELDS_SQL + """
+SELECT log_date, hour, count(*) AS hits FROM fields
+WHERE log_date IS NOT NULL AND hour IS NOT NULL GROUP BY log_date, hour
+"""
+
+CLIENT_HITS_ALL_SQL = LOG_FIELDS_SQL + """
+SELECT ip, count(*) AS hits FROM fields WHERE ip IS NOT NULL GROUP BY ip
+"""
+
+CLIENT_STATUS_PROFILE_SQL = LOG_FIELDS_SQL + """
+SELECT ip, count(*) AS hits,
+       count(*) FILTER (WHERE regexp_full_match(status_code, '2[0-9]{2}')) AS s2xx,
+       count(*) FILTER (WHERE regexp_full_match(status_code, '3[0-9]{2}')) AS s3xx,
+       count(*) FILTER (WHERE regexp_full_match(status_code, '4[0-9]{2}')) AS s4xx,
+       count(*) FILTER (WHERE regexp_full_match(status_code, '5[0-9]{2}')) AS s5xx,
+       count(*) FILTER (WHERE status_code IS NULL OR NOT regexp_full_match(status_code, '[2-5][0-9]{2}')) AS other
+FROM fields WHERE ip IS NOT NULL GROUP BY ip
+"""
+
+RESPONSE_SIZE_STATS_SQL = LOG_FIELDS_SQL + """
+SELECT status_code, count(*) AS n_sized, min(response_size) AS min_size, max(response_size) AS max_size,
+       CAST(sum(response_size) AS BIGINT) AS total_bytes,
+       CAST(sum(response_size) AS DOUBLE) / count(*) AS mean_size
+FROM fields WHERE status_code IS NOT NULL AND response_size IS NOT NULL GROUP BY status_code
+"""
+
+BYTES_PER_CLIENT_PER_DAY_SQL = LOG_FIELDS_SQL + """
+SELECT ip, log_date, count(*) AS hits, CAST(sum(response_size) AS BIGINT) AS total_bytes FROM fields
+WHERE ip IS NOT NULL AND log_date IS NOT NULL AND response_size IS NOT NULL GROUP BY ip, log_date
+"""
+
+METHOD_STATUS_COUNTS_SQL = LOG_FIELDS_SQL + """
+SELECT method, status_code, count(*) AS hits FROM fields
+WHERE method IS NOT NULL AND status_code IS NOT NULL GROUP BY method, status_code
+"""
+
+TOP_PATHS_K_SQL = LOG_FIELDS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, path) AS INTEGER) AS rank, path, hits
+FROM (SELECT path, count(*) AS hits FROM fields WHERE path IS NOT NULL GROUP BY path)
+QUALIFY rank <= 20
+"""
+
+TOP_CLIENTS_BY_HITS_K_SQL = LOG_FIELDS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, ip) AS INTEGER) AS rank, ip, hits
+FROM (SELECT ip, count(*) AS hits FROM fields WHERE ip IS NOT NULL GROUP BY ip)
+QUALIFY rank <= 20
+"""
+
+TOP_NOT_FOUND_PATHS_SQL = LOG_FIELDS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, path) AS INTEGER) AS rank, path, hits
+FROM (SELECT path, count(*) AS hits FROM fields WHERE status_code = '404' AND path IS NOT NULL GROUP BY path)
+QUALIFY rank <= 20
+"""
+
+TOP_PATHS_PER_DAY_SQL = LOG_FIELDS_SQL + """
+SELECT log_date, CAST(row_number() OVER (PARTITION BY log_date ORDER BY hits DESC, path) AS INTEGER) AS rank,
+       path, hits
+FROM (SELECT log_date, path, count(*) AS hits FROM fields
+      WHERE log_date IS NOT NULL AND path IS NOT NULL GROUP BY log_date, path)
+QUALIFY rank <= 3
+"""
+
+# The strict record grammar, and the repaired line it is matched against.
+STRICT_SQL = r"""
+WITH strict AS (
+  SELECT line_id, line, source,
+         regexp_matches(replace(line, '\"', ''),
+           '(?s)^([0-9]+\.[0-9]+\.[0-9]+\.[0-9]+) - - \[([^\]]+)\] "([A-Za-z0-9_]+) (.*?) (HTTP/[0-9]\.[0-9])" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)" "([^"]*)"') AS ok,
+         regexp_extract(replace(line, '\"', ''),
+           '(?s)^([0-9]+\.[0-9]+\.[0-9]+\.[0-9]+) - - \[([^\]]+)\] "([A-Za-z0-9_]+) (.*?) (HTTP/[0-9]\.[0-9])" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)" "([^"]*)"',
+           ['ip', 'access_date', 'method', 'path', 'protocol', 'status_code', 'response_size', 'site', 'user_agent', 'other']) AS f,
+         CASE WHEN NOT regexp_matches(line, '^[^ ]+ [^ ]+ [^ ]+ \[') THEN 'malformed'
+              WHEN NOT regexp_matches(line, '^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+ ') THEN 'client'
+              WHEN NOT regexp_matches(line, '^[^ ]+ - - \[') THEN 'user'
+              WHEN contains(line, '\"') THEN 'escape'
+              ELSE 'malformed' END AS reason
+  FROM access_lines
+)
+"""
+
+PARSE_ACCESS_LOG_SQL = STRICT_SQL + """
+SELECT line_id, f.ip, f.access_date, f.method, f.path, f.protocol, f.status_code, f.response_size,
+       f.site, f.user_agent, f.other
+FROM strict WHERE ok
+"""
+
+REJECTED_LINES_SQL = STRICT_SQL + """
+SELECT line_id, line, reason FROM strict WHERE NOT ok
+"""
+
+REJECT_REASON_COUNTS_SQL = STRICT_SQL + """
+SELECT source, reason, count(*) AS rejects FROM strict WHERE NOT ok GROUP BY source, reason
+"""
+
+REJECT_REPORT_SQL = STRICT_SQL + """
+, numbered AS (SELECT *, row_number() OVER (ORDER BY line_id) AS line_no FROM strict)
+SELECT line_no, line, reason FROM numbered WHERE NOT ok
+"""
+
+EXTRACT_LOG_RECORDS_SQL = r"""
+WITH found AS (
+  SELECT line_id,
+         regexp_extract_all(replace(line, '""', '"'),
+           '(?s)([0-9]+\.[0-9]+\.[0-9]+\.[0-9]+) - - \[([^\]]+)\] "([A-Za-z0-9_]+) (.*?) (HTTP/[0-9]\.[0-9])" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)" "([^"]*)"', 0) AS records
+  FROM access_lines
+), one AS (
+  SELECT line_id, CAST(generate_subscripts(records, 1) AS INTEGER) AS match_no, unnest(records) AS record FROM found
+), parts AS (
+  SELECT line_id, match_no,
+         regexp_extract(record,
+           '(?s)^([0-9]+\.[0-9]+\.[0-9]+\.[0-9]+) - - \[([^\]]+)\] "([A-Za-z0-9_]+) (.*?) (HTTP/[0-9]\.[0-9])" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)" "([^"]*)"',
+           ['ip', 'access_date', 'method', 'path', 'protocol', 'status_code', 'response_size', 'site', 'user_agent', 'other']) AS f
+  FROM one
+)
+SELECT line_id, match_no, f.ip, f.access_date, f.method, f.path, f.protocol, f.status_code, f.response_size,
+       f.site, f.user_agent, f.other
+FROM parts
+"""
