@@ -221,3 +221,103 @@ def tamper_audit_job(spark: SparkSession, data_dir: str, out: str | None = None)
     """Every key of tree or store as verified, modified, missing or unexpected."""
     view = reader_view(spark, data_dir, out)
     return M.audit(view.store, view.leaves, view.proofs, view.root)
+
+
+# --- reference SQL ------------------------------------------------------------------------
+# The same answers stated in plain SQL (DuckDB dialect), used by the tests. The tree is a
+# recursive query: each step hashes the pairs of one level, until one node is left.
+
+LOAD_HASHED_STORE_SQL = "SELECT rec_key AS key, sha256(rec_value) AS value_hash FROM owner_records"
+
+MERKLE_LEAVES_SQL = """
+SELECT rec_key AS key, row_number() OVER (ORDER BY rec_seq, rec_key) - 1 AS idx, sha256(rec_value) AS hash
+FROM owner_records
+"""
+
+_TREE_SQL = """
+, top AS (SELECT CASE WHEN count(*) <= 1 THEN 0 ELSE CAST(ceil(log2(count(*))) AS INTEGER) END AS top_level,
+                 count(*) AS n_leaves FROM leaves)
+, tree AS (
+  WITH RECURSIVE t(level, idx, hash) AS (
+    SELECT 0, idx, hash FROM leaves
+    UNION ALL
+    SELECT level + 1, idx // 2,
+           CASE WHEN count(*) = 2 THEN sha256(unhex(string_agg(hash, '' ORDER BY idx))) ELSE min(hash) END
+    FROM t WHERE level < (SELECT top_level FROM top)
+    GROUP BY level, idx // 2
+  )
+  SELECT * FROM t
+)
+"""
+
+MERKLE_TREE_SQL = "WITH leaves AS (" + MERKLE_LEAVES_SQL + ")" + _TREE_SQL + """
+SELECT CAST(level AS INTEGER) AS level, CAST(idx AS BIGINT) AS idx, hash FROM tree
+"""
+
+MERKLE_ROOT_SQL = "WITH leaves AS (" + MERKLE_LEAVES_SQL + ")" + _TREE_SQL + """
+SELECT hash AS root, n_leaves, top_level FROM tree, top WHERE level = top_level
+"""
+
+_UPSERT_SQL = """
+WITH base AS (SELECT rec_key AS key, sha256(rec_value) AS value_hash FROM owner_records),
+winners AS (
+  SELECT wr_key AS key, sha256(wr_value) AS value_hash FROM store_writes
+  QUALIFY row_number() OVER (PARTITION BY wr_key ORDER BY written_at DESC, write_id DESC) = 1
+),
+store AS (
+  SELECT coalesce(w.key, b.key) AS key, coalesce(w.value_hash, b.value_hash) AS value_hash
+  FROM base b FULL OUTER JOIN winners w ON b.key = w.key
+),
+leaves AS (""" + MERKLE_LEAVES_SQL + ")"
+
+UPSERT_STORE_SQL = _UPSERT_SQL + " SELECT key, value_hash FROM store"
+
+LOOKUP_KEYS_SQL = _UPSERT_SQL + """
+SELECT r.request_id, r.req_key, s.value_hash FROM lookup_requests r LEFT JOIN store s ON r.req_key = s.key
+"""
+
+LEAF_INDEX_SQL = _UPSERT_SQL + """
+SELECT r.request_id, r.req_key, l.idx FROM lookup_requests r LEFT JOIN leaves l ON r.req_key = l.key
+"""
+
+# With a correct proof, folding a digest up the tree reaches the root exactly when the
+# digest equals the leaf's own hash; the statements below use that equivalence.
+VERIFIED_LOOKUP_SQL = _UPSERT_SQL + """
+SELECT r.request_id, r.req_key, s.value_hash, l.idx AS leaf_idx,
+       coalesce(s.value_hash = l.hash, false) AS verified,
+       CASE WHEN s.value_hash = l.hash THEN 'verified'
+            WHEN s.value_hash IS NOT NULL AND l.idx IS NOT NULL THEN 'modified'
+            ELSE 'absent' END AS status
+FROM lookup_requests r LEFT JOIN store s ON r.req_key = s.key LEFT JOIN leaves l ON r.req_key = l.key
+"""
+
+VERIFY_PROOFS_SQL = _UPSERT_SQL + """
+SELECT r.request_id, r.req_key, s.value_hash, coalesce(s.value_hash = l.hash, false) AS verified
+FROM lookup_requests r LEFT JOIN store s ON r.req_key = s.key LEFT JOIN leaves l ON r.req_key = l.key
+"""
+
+TAMPER_AUDIT_SQL = _UPSERT_SQL + """
+SELECT coalesce(l.key, s.key) AS key,
+       CASE WHEN l.key IS NULL THEN 'unexpected' WHEN s.key IS NULL THEN 'missing'
+            WHEN s.value_hash = l.hash THEN 'verified' ELSE 'modified' END AS status
+FROM leaves l FULL OUTER JOIN store s ON l.key = s.key
+"""
+
+_REPUBLISH_LEAVES_SQL = _UPSERT_SQL.replace("leaves AS (", "old_leaves AS (") + """
+, first_write AS (
+  SELECT wr_key AS key, written_at, write_id FROM store_writes
+  QUALIFY row_number() OVER (PARTITION BY wr_key ORDER BY written_at, write_id) = 1
+), ordered AS (
+  SELECT rec_key AS key, 0 AS grp, CAST(NULL AS TIMESTAMPTZ) AS t, rec_seq AS seq FROM owner_records
+  UNION ALL
+  SELECT f.key, 1, f.written_at, f.write_id FROM first_write f
+  WHERE f.key NOT IN (SELECT rec_key FROM owner_records)
+), leaves AS (
+  SELECT o.key, row_number() OVER (ORDER BY grp, t NULLS FIRST, seq, o.key) - 1 AS idx, s.value_hash AS hash
+  FROM ordered o JOIN store s ON o.key = s.key
+)
+"""
+
+REPUBLISH_AFTER_WRITES_SQL = _REPUBLISH_LEAVES_SQL + _TREE_SQL + """
+SELECT hash AS root, n_leaves, top_level FROM tree, top WHERE level = top_level
+"""

@@ -65,3 +65,49 @@ def top_clients_by_bytes_plain(spark: SparkSession, data_dir: str, k: int = 3) -
     totals = parse_totals(read_table(spark, data_dir, "totals_lines"))
     return top_clients_by_bytes(totals.select(F.col("key").alias("ip"), F.col("total").alias("total_bytes")),
                                 k, collapse_ties=False)
+
+
+# --- reference SQL ------------------------------------------------------------------------
+# The same counts stated in plain SQL (DuckDB dialect), used by the tests.
+
+_GRAMS_SQL = r"""
+WITH tokens AS (
+  SELECT unnest(regexp_split_to_array(line, '[ \t\n\r\f]+')) AS t FROM text_lines
+), grams AS (
+  SELECT substring(t, p, 3) AS ngram
+  FROM (SELECT t, unnest(generate_series(1, length(t) - 3 + {extra})) AS p
+        FROM tokens WHERE length(t) - 3 + {extra} >= 1)
+)
+"""
+
+NGRAM_COUNT_SQL = _GRAMS_SQL.format(extra=0) + "SELECT ngram, count(*) AS freq FROM grams GROUP BY ngram"
+
+CHAR_NGRAM_COUNTS_FULL_SQL = _GRAMS_SQL.format(extra=1) + "SELECT ngram, count(*) AS freq FROM grams GROUP BY ngram"
+
+TOP_NGRAMS_SQL = _GRAMS_SQL.format(extra=0) + """
+SELECT CAST(row_number() OVER (ORDER BY freq DESC, ngram) AS INTEGER) AS rank, ngram, freq
+FROM (SELECT ngram, count(*) AS freq FROM grams GROUP BY ngram)
+QUALIFY rank <= 100
+"""
+
+_TOTALS_SQL = r"""
+WITH toks AS (
+  SELECT regexp_split_to_array(regexp_replace(line, '\s+$', ''), '\s+') AS tk FROM totals_lines
+), totals AS (
+  SELECT tk[1] AS key, TRY_CAST(tk[2] AS BIGINT) AS total FROM toks
+  WHERE len(tk) >= 2 AND regexp_full_match(tk[2], '[+-]?[0-9]+') AND TRY_CAST(tk[2] AS BIGINT) IS NOT NULL
+)
+"""
+
+READ_TOTALS_SQL = _TOTALS_SQL + "SELECT key, total FROM totals"
+
+TOP_THREE_CLIENTS_SQL = _TOTALS_SQL + """
+, sums AS (SELECT key AS ip, CAST(sum(total) AS BIGINT) AS total_bytes FROM totals GROUP BY key)
+SELECT max(ip) AS ip, total_bytes FROM sums GROUP BY total_bytes ORDER BY total_bytes DESC LIMIT 3
+"""
+
+TOP_CLIENTS_BY_BYTES_PLAIN_SQL = _TOTALS_SQL + """
+, sums AS (SELECT key AS ip, CAST(sum(total) AS BIGINT) AS total_bytes FROM totals GROUP BY key)
+SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, ip) AS INTEGER) AS rank, ip, total_bytes
+FROM sums QUALIFY rank <= 3
+"""
