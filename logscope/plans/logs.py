@@ -556,3 +556,33 @@ SELECT line_id, match_no, f.ip, f.access_date, f.method, f.path, f.protocol, f.s
        f.site, f.user_agent, f.other
 FROM parts
 """
+
+# Python's str.split() white space, for the browser token (see logscope.functions.values).
+_WS_SQL = r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+BROWSER_TOKEN_SQL = (
+    "CASE WHEN regexp_extract(user_agent, '([^" + _WS_SQL + "]+)[" + _WS_SQL + "]*$', 1) <> '' "
+    "THEN split_part(regexp_extract(user_agent, '([^" + _WS_SQL + "]+)[" + _WS_SQL + "]*$', 1), '/', 1) END"
+)
+
+PARSE_LOG_TABLE_SQL = STRICT_SQL + r"""
+, typed AS (
+  SELECT line_id, f.*,
+         CASE WHEN regexp_full_match(f.access_date,
+                '[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')
+              THEN try_strptime(f.access_date, '%d/%b/%Y:%H:%M:%S %z') END AS ts
+  FROM strict WHERE ok
+)
+SELECT line_id, ip, ts AS access_ts,
+       CASE WHEN ts IS NOT NULL THEN right(access_date, 5) END AS utc_offset,
+       CASE WHEN ts IS NOT NULL THEN CAST(strptime(substr(access_date, 1, 11), '%d/%b/%Y') AS DATE) END AS log_date,
+       method, path, protocol, status_code,
+       coalesce(TRY_CAST(response_size AS BIGINT), 0) AS response_size,
+       site, user_agent, other,
+       """ + BROWSER_TOKEN_SQL + """ AS web_browser
+FROM typed
+"""
+
+BROWSER_TOKEN_COUNTS_SQL = (
+    "SELECT web_browser, count(*) AS hits FROM (" + PARSE_LOG_TABLE_SQL + ") GROUP BY web_browser"
+)

@@ -40,6 +40,8 @@ CASES = [
     (logs.reject_reason_counts, logs.REJECT_REASON_COUNTS_SQL),
     (logs.reject_report_job, logs.REJECT_REPORT_SQL),
     (logs.extract_log_records, logs.EXTRACT_LOG_RECORDS_SQL),
+    (logs.parse_log_job, logs.PARSE_LOG_TABLE_SQL),
+    (logs.browser_token_counts, logs.BROWSER_TOKEN_COUNTS_SQL),
 ]
 
 

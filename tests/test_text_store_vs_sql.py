@@ -18,6 +18,7 @@ CASES = [
     (exports.parse_access_date, exports.PARSE_ACCESS_DATE_SQL),
     (exports.clean_logs, exports.CLEAN_LOGS_SQL),
     (exports.table_size_job, exports.TABLE_SIZE_SQL),
+    (exports.add_browser, exports.ADD_BROWSER_SQL),
     (integrity.load_hashed_store, integrity.LOAD_HASHED_STORE_SQL),
     (integrity.merkle_leaves, integrity.MERKLE_LEAVES_SQL),
     (integrity.merkle_tree, integrity.MERKLE_TREE_SQL),
@@ -39,3 +40,4 @@ def test_job_matches_sql(spark, sf_dir, duck, job, sql):
     reference = duck.execute(sql)
     names = [d[0] for d in reference.description]
     assert_same_rows(result, reference.fetchall(), names)
+
