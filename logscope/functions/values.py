@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from logscope.functions.logfields import LOG_TIME_PATTERN, log_day
 
 # Characters that Python's str.split() treats as white space, which is how the browser
-# token of a user agent has always been cut: ASCII controls TAB-CR, the file/group/record/
+# token of a user agent has always been cut: TAB, LF, VT, FF, CR, the file/group/record/
 # unit separators, space, NEL, NBSP, OGHAM SPACE MARK, EN QUAD..HAIR SPACE, LINE and
 # PARAGRAPH SEPARATOR, NARROW NBSP, MEDIUM MATHEMATICAL SPACE and IDEOGRAPHIC SPACE.
-_WS = r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 _SIZE_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 
@@ -56,5 +60,8 @@ def browser_token(user_agent: Column) -> Column:
     A token, not a browser family: a Chrome agent gives ``Safari`` and ``-`` gives ``-``.
     Null when the agent is null, empty or only white space.
     """
-    last = F.regexp_extract(user_agent, rf"([^{_WS}]+)[{_WS}]*$", 1)
+    # Every white-space character becomes a space (a per-character map, no regex); after
+    # trimming, the last token is the text after the last space.
+    spaced = F.rtrim(F.translate(user_agent, WHITESPACE, " " * len(WHITESPACE)))
+    last = F.substring_index(spaced, " ", -1)
     return F.when(last != "", F.substring_index(last, "/", 1))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from logscope.operators import logs as L
 from logscope.operators import sketches
 from logscope.operators import traffic as T
-from logscope.plans.common import log_fields, write_and_return_totals
-from logscope.session import new_output_dir, read_table
+from logscope.plans.common import access_lines, log_fields, write_and_return_totals
+from logscope.session import new_output_dir
 
 SCANNER_CLIENT = "203.0.113.77"
 
@@ -27,7 +27,7 @@ SCANNER_CLIENT = "203.0.113.77"
 def smilies_hits_job(spark: SparkSession, data_dir: str, directory: str = "/images/smilies",
                      out: str | None = None) -> DataFrame:
     """GET and HEAD requests under a directory, matched on the whole lower-cased line."""
-    lines = read_table(spark, data_dir, "access_lines")
+    lines = access_lines(spark, data_dir)
     return write_and_return_totals(T.directory_hits(lines, directory), "directory", "hits", "smilies-hits", out)
 
 
@@ -203,21 +203,21 @@ def approx_top_paths(spark: SparkSession, data_dir: str, min_share: float = 0.01
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.parse_access_log(read_table(spark, data_dir, "access_lines"))
+    return L.parse_access_log(access_lines(spark, data_dir))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.rejected_lines(read_table(spark, data_dir, "access_lines"))
+    return L.rejected_lines(access_lines(spark, data_dir))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict-parser rejects per log file and reason, to watch log quality."""
-    rejects = L.rejected_lines(read_table(spark, data_dir, "access_lines"), keep=("source",))
+    rejects = L.rejected_lines(access_lines(spark, data_dir), keep=("source",))
     return rejects.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejects"))
 
 
 def extract_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.extract_log_records(read_table(spark, data_dir, "access_lines"))
+    return L.extract_log_records(access_lines(spark, data_dir))
 
 
 def parse_log_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -229,7 +229,7 @@ def parse_log_job(spark: SparkSession, data_dir: str, out: str | None = None) ->
     from logscope.sources.delimited import ALMOST_EQUAL, write_delimited
 
     path = out or new_output_dir(spark, "typed-log")
-    typed = L.typed_log_table(L.parse_access_log(read_table(spark, data_dir, "access_lines")))
+    typed = L.typed_log_table(L.parse_access_log(access_lines(spark, data_dir)))
     typed.write.mode("errorifexists").parquet(f"{path}/table")
     table = spark.read.parquet(f"{path}/table")
     write_delimited(table, f"{path}/text", sep=ALMOST_EQUAL, mode="errorifexists")
@@ -238,7 +238,7 @@ def parse_log_job(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def browser_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly parsed requests per browser token (null tokens form one row)."""
-    typed = L.typed_log_table(L.parse_access_log(read_table(spark, data_dir, "access_lines")))
+    typed = L.typed_log_table(L.parse_access_log(access_lines(spark, data_dir)))
     return typed.groupBy("web_browser").agg(F.count(F.lit(1)).alias("hits"))
 
 
@@ -253,7 +253,7 @@ def reject_report_job(spark: SparkSession, data_dir: str, out: str | None = None
     from logscope.operators.numbering import dense_index
     from logscope.plans.common import materialize
 
-    lines = read_table(spark, data_dir, "access_lines")
+    lines = access_lines(spark, data_dir)
     rejected = ~is_strict_record(F.col("line"))
     slim = lines.select(
         "line_id",
@@ -288,7 +288,7 @@ def scanner_client_detection(spark: SparkSession, data_dir: str, min_hits: int =
     + 0.2 * tool_agent_share``, and a client is flagged when it wrote at least
     ``min_hits`` lines and scores at least ``threshold``.
     """
-    lines = read_table(spark, data_dir, "access_lines")
+    lines = access_lines(spark, data_dir)
     lines = lines.withColumn("_tool", F.lower(F.col("line")).rlike(f'" "[^"]*({TOOL_AGENTS})[^"]*"'))
     fields = L.split_log_fields(lines, keep=("line_id", "_tool")).where(F.col("ip").isNotNull())
     per_client = fields.groupBy("ip").agg(

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from logscope.operators import ngrams, sketches
 from logscope.operators.traffic import top_clients_by_bytes
 from logscope.plans.common import materialize
-from logscope.session import new_output_dir, read_table
+from logscope.session import new_output_dir, read_table, spread
 from logscope.sources.text import parse_totals, write_totals
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    return spread(read_table(spark, data_dir, "text_lines"))
 
 
 def ngram_count_job(spark: SparkSession, data_dir: str, n: int = 3, out: str | None = None) -> DataFrame:

@@ -40,3 +40,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the same shared folder as the job outputs."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/{_WORK_SUBDIR}/rdd-checkpoints")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a CPU-heavy input over all cores when its scan yields fewer tasks than cores.
+
+    Large inputs already split into many more file partitions than there are cores and
+    pass through untouched; a few big files (one row group each) would otherwise leave
+    most cores idle while regexes run.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
