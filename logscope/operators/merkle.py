@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.hashing import pair_digest, text_digest
 from logscope.operators.numbering import dense_index
-from logscope.session import ensure_checkpoint_dir
+from logscope.session import checkpointed
 
 BLOCK_BITS = 10
 PROOF_TYPE = "array<struct<level:int,side:string,hash:string>>"
@@ -47,8 +47,10 @@ def merkle_leaves(df: DataFrame, key: str, value: str, order: list[Column]) -> D
     values should be cast to text explicitly by the caller, since text forms differ
     between systems.
     """
-    numbered = dense_index(df.select(F.col(key).alias("key"), F.col(value).alias("_value"), *order), order)
-    return numbered.select("key", "idx", text_digest(F.col("_value")).alias("hash"))
+    # Values are hashed before numbering, so the numbering's checkpoint holds 64-character
+    # digests, not the values themselves.
+    hashed = df.select(F.col(key).alias("key"), text_digest(F.col(value)).alias("hash"), *order)
+    return dense_index(hashed, order).select("key", "idx", "hash")
 
 
 def _fold_level(prev: Column) -> Column:
@@ -159,8 +161,6 @@ def build_tree(leaves: DataFrame, block_bits: int = BLOCK_BITS) -> MerkleTree:
     """Builds the tree over ``leaves`` ``(key, idx, hash)`` with dense ``idx`` 0..n-1."""
     if not 1 <= block_bits <= 16:
         raise ValueError("block_bits must be between 1 and 16")
-    spark = leaves.sparkSession
-    ensure_checkpoint_dir(spark)
     n = leaves.count()
     top = top_level_for(n)
     tree = MerkleTree(leaves=leaves, n_leaves=n, top_level=top, block_bits=block_bits)
@@ -174,7 +174,7 @@ def build_tree(leaves: DataFrame, block_bits: int = BLOCK_BITS) -> MerkleTree:
         blocks = grouped.select("blk", F.transform("_nodes", lambda x: x["hash"]).alias("lv0"))
         for k in range(1, depth + 1):
             blocks = blocks.withColumn(f"lv{k}", _fold_level(F.col(f"lv{k - 1}")))
-        blocks = blocks.checkpoint(eager=True)
+        blocks = checkpointed(blocks)
         tree.rounds.append(_Round(level=level, depth=depth, blocks=blocks))
         nodes = blocks.select(F.col("blk").alias("idx"), F.get(F.col(f"lv{depth}"), 0).alias("hash"))
         level += depth

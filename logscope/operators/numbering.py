@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.session import ensure_checkpoint_dir
+from logscope.session import checkpointed
 
 # monotonically_increasing_id() is documented to hold the partition id in its upper 31
 # bits and the record number within the partition in its lower 33 bits.
@@ -24,9 +24,8 @@ def dense_index(df: DataFrame, order: list[Column], out: str = "idx", partitions
     count, is broadcast.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = checkpointed(df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order))
     part = F.spark_partition_id()
     placed = ranged.withColumns(
         {
