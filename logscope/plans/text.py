@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from logscope.session import new_output_dir, read_table, spread
 from logscope.sources.text import parse_totals, write_totals
 
 
+log = logging.getLogger(__name__)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "text_lines"))
 
@@ -39,9 +44,14 @@ def approx_top_ngrams(spark: SparkSession, data_dir: str, n: int = 3, min_share:
     return sketches.heavy_hitters(grams, "ngram", min_share, 131072, "ngram", "est_freq")
 
 
-def read_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``key total`` lines of earlier byte-sum runs as rows, skipping short and non-numeric lines."""
-    return parse_totals(read_table(spark, data_dir, "totals_lines"))
+def read_totals(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+    """``key total`` lines of earlier byte-sum runs as rows, skipping short and non-numeric lines.
+
+    The number of lines skipped for a non-numeric total is reported through
+    ``observation`` (``bad_totals``) once the result has been computed.
+    """
+    obs = observation or Observation("read_totals")
+    return parse_totals(read_table(spark, data_dir, "totals_lines"), observation=obs)
 
 
 def top_three_clients_job(spark: SparkSession, data_dir: str, k: int = 3, out: str | None = None,
@@ -57,6 +67,7 @@ def top_three_clients_job(spark: SparkSession, data_dir: str, k: int = 3, out: s
                                            k, collapse_ties=True))
     write_totals(top, out or new_output_dir(spark, "top-clients"), "ip", "total_bytes",
                  order_by=[F.desc("total_bytes")])
+    log.info("top_three_clients_job skipped %s lines whose total is not a whole number", obs.get["bad_totals"])
     return top
 
 
