@@ -224,3 +224,49 @@ def audit(store: DataFrame, leaves: DataFrame, proofs: DataFrame, trusted_root:
         .otherwise(F.lit("modified"))
     )
     return with_proof.select("key", status.alias("status"))
+
+
+# Upper tree levels with at most this many nodes in total are broadcast when proofs are
+# looked up: every request shares these few nodes, so a shuffle join on them would put
+# most requests into a handful of tasks. 2**17 nodes of 64 characters is about 10 MB.
+BROADCAST_NODES = 1 << 17
+
+
+def proofs_for(nodes: DataFrame, indexes: DataFrame, n_leaves: int, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
+    """``(idx, proof)`` for each distinct leaf position in ``indexes`` (column ``idx``).
+
+    Reads the published tree ``(level, idx, hash)``: the sibling of leaf ``i`` at level
+    ``l`` is node ``(i >> l) ^ 1``, absent for a promoted node. Work is proportional to the
+    number of requested leaves times the tree height, not to the size of the tree. Levels
+    small enough to fit ``broadcast_nodes`` in total are broadcast; the lower levels, where
+    each node is the sibling of few leaves, are joined with a shuffle.
+    """
+    top = top_level_for(n_leaves)
+    wanted = indexes.select(F.col("idx").cast("bigint").alias("idx")).where(F.col("idx").isNotNull()).distinct()
+    if top == 0:
+        return wanted.select("idx", F.array().cast(PROOF_TYPE).alias("proof"))
+    sizes = [-(-n_leaves // (1 << lv)) for lv in range(top + 1)]
+    first_broadcast = top
+    while first_broadcast > 0 and sum(sizes[first_broadcast - 1:top]) <= broadcast_nodes:
+        first_broadcast -= 1
+    steps = wanted.select("idx", F.explode(F.sequence(F.lit(0), F.lit(top - 1))).alias("_level"))
+    steps = steps.withColumn("_node", F.expr("shiftright(idx, _level)")).withColumn(
+        "_sibling", F.col("_node").bitwiseXOR(F.lit(1))
+    )
+    tree = nodes.select(F.col("level").cast("int").alias("_level"), F.col("idx").alias("_sibling"), "hash")
+    keys = ["_level", "_sibling"]
+    low = steps.where(F.col("_level") < first_broadcast).join(tree.where(F.col("_level") < first_broadcast), keys)
+    upper_levels = tree.where((F.col("_level") >= first_broadcast) & (F.col("_level") < top))
+    high = steps.where(F.col("_level") >= first_broadcast).join(F.broadcast(upper_levels), keys)
+    found = low.unionByName(high).select(
+        "idx",
+        F.struct(
+            F.col("_level").cast("int").alias("level"),
+            F.when(F.col("_node") % 2 == 1, F.lit("left")).otherwise(F.lit("right")).alias("side"),
+            F.col("hash").alias("hash"),
+        ).alias("step"),
+    )
+    proofs = found.groupBy("idx").agg(F.array_sort(F.collect_list("step")).alias("proof"))
+    return wanted.join(proofs, "idx", "left").select(
+        "idx", F.coalesce(F.col("proof"), F.array().cast(PROOF_TYPE)).cast(PROOF_TYPE).alias("proof")
+    )

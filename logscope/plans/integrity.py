@@ -1,9 +1,9 @@
 """Owner and reader jobs of the tamper-evident key/value store.
 
 The owner loads its records into the hashed store, builds the Merkle tree over the values
-in insertion order and publishes store, leaf positions, tree, proofs and root. The root
+in insertion order and publishes store, leaf positions, tree and root. The root
 is kept by the owner (outside the store). Writers then change the store; readers fetch
-digests and check them against the kept root with the published proofs.
+digests and check them against the kept root with proofs derived from the published tree.
 """
 
 from __future__ import annotations
@@ -30,26 +30,31 @@ def _owner_leaves(records: DataFrame) -> DataFrame:
 
 @dataclass
 class Published:
-    """Paths of one publication, and the root the owner keeps."""
+    """Paths of one publication, the root the owner keeps, and the tree built for it."""
 
     path: str
     root: str | None
     n_leaves: int
     top_level: int
+    tree: M.MerkleTree | None = None
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(f"{self.path}/{name}")
 
 
 def publish_tree(tree: M.MerkleTree, path: str) -> Published:
-    """Writes leaves, tree (partitioned by level), proofs and the unhashed root table."""
+    """Writes leaves, the tree (partitioned by level) and the unhashed root table.
+
+    Proofs are not stored: a reader derives the proofs of the leaves it asks about from the
+    tree table (``merkle.proofs_for``), which costs the requests times the tree height
+    instead of a stored proof for every leaf.
+    """
     spark = tree.leaves.sparkSession
     tree.leaves.select("key", "idx", "hash").write.mode("errorifexists").parquet(f"{path}/leaves")
     tree.nodes().write.mode("errorifexists").partitionBy("level").parquet(f"{path}/tree")
-    tree.proofs().write.mode("errorifexists").parquet(f"{path}/proofs")
     tree.root().write.mode("errorifexists").parquet(f"{path}/root")
     rows = spark.read.parquet(f"{path}/root").collect()
-    return Published(path, rows[0]["root"] if rows else None, tree.n_leaves, tree.top_level)
+    return Published(path, rows[0]["root"] if rows else None, tree.n_leaves, tree.top_level, tree)
 
 
 def publish_owner_data(spark: SparkSession, records: DataFrame, path: str) -> Published:
@@ -84,7 +89,7 @@ def merkle_proofs_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def owner_publish_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publishes store, leaves, tree, proofs and root; returns the root row."""
+    """Publishes store, leaves, tree and root; returns the root row."""
     pub = publish_owner_data(spark, owner_records(spark, data_dir), out or new_output_dir(spark, "publication"))
     return pub.table(spark, "root")
 
@@ -156,8 +161,10 @@ class ReaderView:
 
     store: DataFrame
     leaves: DataFrame
-    proofs: DataFrame
+    nodes: DataFrame
     root: str
+    n_leaves: int
+    tree: M.MerkleTree | None = None
 
 
 def reader_view(spark: SparkSession, data_dir: str, out: str | None = None) -> ReaderView:
@@ -166,20 +173,19 @@ def reader_view(spark: SparkSession, data_dir: str, out: str | None = None) -> R
     pub = publish_owner_data(spark, owner_records(spark, data_dir), f"{path}/publication")
     base = pub.table(spark, "store")
     store = updated_store(spark, data_dir, base, f"{path}/store-v1")
-    return ReaderView(store, pub.table(spark, "leaves"), pub.table(spark, "proofs"), pub.root)
+    return ReaderView(store, pub.table(spark, "leaves"), pub.table(spark, "tree"), pub.root, pub.n_leaves, pub.tree)
 
 
 def key_answers(view: ReaderView, keys: DataFrame) -> DataFrame:
     """For each distinct requested key: stored digest, leaf position and verification.
 
     Works on distinct keys, so every join below is keyed one-to-one and a key asked for
-    by a third of the requests is verified once.
+    by a third of the requests is verified once; proofs are derived only for the leaves
+    of requested keys.
     """
-    answers = (
-        keys.join(view.store, "key", "left")
-        .join(view.leaves.select("key", "idx"), "key", "left")
-        .join(view.proofs, "idx", "left")
-    )
+    located = keys.join(view.store, "key", "left").join(view.leaves.select("key", "idx"), "key", "left")
+    proofs = M.proofs_for(view.nodes, located.select("idx"), view.n_leaves)
+    answers = located.join(proofs, "idx", "left")
     return answers.select(
         "key",
         "value_hash",
@@ -220,7 +226,7 @@ def verify_proofs(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def tamper_audit_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every key of tree or store as verified, modified, missing or unexpected."""
     view = reader_view(spark, data_dir, out)
-    return M.audit(view.store, view.leaves, view.proofs, view.root)
+    return M.audit(view.store, view.leaves, view.tree.proofs(), view.root)
 
 
 # --- reference SQL ------------------------------------------------------------------------

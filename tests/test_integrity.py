@@ -138,3 +138,14 @@ def test_verify_is_false_on_nulls(spark):
     assert df.select(M.verified(F.col("h"), F.col("proof"), "x").alias("ok")).collect()[0].ok is False
     with pytest.raises(ValueError):
         M.verified(F.col("h"), F.col("proof"), None)
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 37, 1025])
+@pytest.mark.parametrize("broadcast_nodes", [0, 4, 1 << 17])
+def test_proofs_from_published_tree_equal_block_proofs(spark, n, broadcast_nodes):
+    tree = build(owner_pairs(spark, n, lambda i: f"val{i % 5}"), bits=3)
+    wanted = spark.createDataFrame([(i,) for i in range(0, n, max(1, n // 9))] + [(0,), (None,)], "idx bigint")
+    got = {r.idx: r.proof for r in M.proofs_for(tree.nodes(), wanted, n, broadcast_nodes).collect()}
+    blocks = {r.idx: r.proof for r in tree.proofs().collect()}
+    assert got.keys() == {i for i in range(0, n, max(1, n // 9))}
+    assert all(got[i] == blocks[i] for i in got)
