@@ -147,3 +147,18 @@ def table_size(df: DataFrame) -> DataFrame:
         F.lit(n_columns).cast("int").alias("n_columns"),
         (F.col("n_rows") * F.lit(n_columns)).cast("bigint").alias("n_cells"),
     )
+
+
+def agent_extract(export: DataFrame) -> DataFrame:
+    """Who requested with which method and agent, from a table with the export column names."""
+    return export.select("IPAddress", "DateTime", "HttpMethod", "UserAgent")
+
+
+def size_extract(export: DataFrame) -> DataFrame:
+    """Each request's client, time and size, the size converted strictly (junk fails the job).
+
+    The conversion sits in a filter as well as in the projection, so column pruning can
+    never skip it even when the size is not read later.
+    """
+    sized = export.withColumn("ResponseSize", strict_size(F.col("ResponseSize"), "ResponseSize"))
+    return sized.where(F.col("ResponseSize").isNotNull()).select("IPAddress", "DateTime", "ResponseSize")

@@ -89,6 +89,11 @@ def bytes_on_date(fields: DataFrame, day: _dt.date, status: str | None = None) -
     return fields.where(keep).groupBy("log_date").agg(_bytes())
 
 
+def bytes_on_date_with_status(fields: DataFrame, day: _dt.date, status: str = "200") -> DataFrame:
+    """Bytes of the lines with one status token on one local day."""
+    return bytes_on_date(fields, day, status)
+
+
 def bytes_per_client(fields: DataFrame) -> DataFrame:
     """Bytes per client; a client whose sizes are all null is absent."""
     return (

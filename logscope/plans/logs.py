@@ -77,7 +77,7 @@ def bytes_on_date_job(spark: SparkSession, data_dir: str, day: dt.date = dt.date
 def bytes_200_on_date_job(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2022, 1, 16),
                           status: str = "200", out: str | None = None) -> DataFrame:
     """Bytes of the requests with one status (200 by default) on one local day."""
-    return write_and_return_totals(T.bytes_on_date(log_fields(spark, data_dir), day, status), "log_date",
+    return write_and_return_totals(T.bytes_on_date_with_status(log_fields(spark, data_dir), day, status), "log_date",
                                    "total_bytes", "bytes-status-on-date", out)
 
 
