@@ -65,11 +65,16 @@ def _fold_level(prev: Column) -> Column:
     )
 
 
+def _level_of(k: int) -> Column:
+    """Level ``k`` (0 = the gathered nodes) of a block's ``levels`` column."""
+    return F.get(F.col("levels"), k)
+
+
 @dataclass
 class _Round:
     level: int  # level of the nodes gathered into blocks
     depth: int  # levels folded inside each block
-    blocks: DataFrame  # blk, lv0 .. lv<depth>
+    blocks: DataFrame  # blk, levels: level arrays of the block, from the gathered level up
 
 
 @dataclass
@@ -91,7 +96,7 @@ class MerkleTree:
                 base = F.shiftleft(F.col("blk"), self.block_bits - k)
                 parts.append(
                     F.transform(
-                        F.col(f"lv{k}"),
+                        _level_of(k),
                         lambda h, q: F.struct(
                             F.lit(r.level + k).alias("level"), (base + q).alias("idx"), h.alias("hash")
                         ),
@@ -109,7 +114,7 @@ class MerkleTree:
             source = self.leaves.where(F.col("idx") == 0).select(F.col("hash").alias("root"))
         else:
             last = self.rounds[-1]
-            source = last.blocks.select(F.get(F.col(f"lv{last.depth}"), 0).alias("root"))
+            source = last.blocks.select(F.get(_level_of(last.depth), 0).alias("root"))
         return source.select(
             "root",
             F.lit(self.n_leaves).cast("bigint").alias("n_leaves"),
@@ -137,7 +142,7 @@ def _local_proofs(r: _Round, block_bits: int) -> DataFrame:
     def step(p: Column, k: int) -> Column:
         j = F.shiftright(p, k)
         sibling = j.bitwiseXOR(F.lit(1))
-        level_k = F.col(f"lv{k}")
+        level_k = _level_of(k)
         return F.when(
             sibling < F.size(level_k),
             F.struct(
@@ -147,7 +152,7 @@ def _local_proofs(r: _Round, block_bits: int) -> DataFrame:
             ),
         )
 
-    positions = F.sequence(F.lit(0), F.size(F.col("lv0")) - 1)
+    positions = F.sequence(F.lit(0), F.size(_level_of(0)) - 1)
     local = F.transform(
         positions, lambda p: F.filter(F.array(*[step(p, k) for k in range(r.depth)]), lambda s: s.isNotNull())
     )
@@ -171,12 +176,16 @@ def build_tree(leaves: DataFrame, block_bits: int = BLOCK_BITS) -> MerkleTree:
         grouped = nodes.groupBy(F.shiftright(F.col("idx"), block_bits).alias("blk")).agg(
             F.array_sort(F.collect_list(F.struct("idx", "hash"))).alias("_nodes")
         )
-        blocks = grouped.select("blk", F.transform("_nodes", lambda x: x["hash"]).alias("lv0"))
-        for k in range(1, depth + 1):
-            blocks = blocks.withColumn(f"lv{k}", _fold_level(F.col(f"lv{k - 1}")))
-        blocks = checkpointed(blocks)
+        first = F.transform("_nodes", lambda x: x["hash"])
+        # One expression folds all levels: each step appends the parents of the last level.
+        levels = F.aggregate(
+            F.sequence(F.lit(1), F.lit(depth)),
+            F.array(first),
+            lambda acc, _: F.concat(acc, F.array(_fold_level(F.element_at(acc, -1)))),
+        )
+        blocks = checkpointed(grouped.select("blk", levels.alias("levels")))
         tree.rounds.append(_Round(level=level, depth=depth, blocks=blocks))
-        nodes = blocks.select(F.col("blk").alias("idx"), F.get(F.col(f"lv{depth}"), 0).alias("hash"))
+        nodes = blocks.select(F.col("blk").alias("idx"), F.get(_level_of(depth), 0).alias("hash"))
         level += depth
     return tree
 
