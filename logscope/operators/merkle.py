@@ -216,7 +216,7 @@ def leaf_index(leaves: DataFrame, requests: DataFrame, req_key: str = "req_key",
     return answered.select(*keep, req_key, "idx")
 
 
-def audit(store: DataFrame, leaves: DataFrame, proofs: DataFrame, trusted_root: str) -> DataFrame:
+def audit(store: DataFrame, leaves: DataFrame, proofs: DataFrame, trusted_root: str | None) -> DataFrame:
     """Every key of the tree or the store as ``verified``, ``modified``, ``missing`` or ``unexpected``.
 
     Keys on both sides are checked by folding the stored digest with the leaf's proof up
@@ -225,7 +225,8 @@ def audit(store: DataFrame, leaves: DataFrame, proofs: DataFrame, trusted_root:
     """
     both = leaves.select("key", "idx").join(store.select("key", "value_hash"), "key", "full")
     with_proof = both.join(proofs, "idx", "left")
-    ok = verified(F.col("value_hash"), F.col("proof"), trusted_root)
+    # Without a root the tree is empty, so every key found is in the store only.
+    ok = F.lit(False) if trusted_root is None else verified(F.col("value_hash"), F.col("proof"), trusted_root)
     status = (
         F.when(F.col("idx").isNull(), F.lit("unexpected"))
         .when(F.col("value_hash").isNull(), F.lit("missing"))

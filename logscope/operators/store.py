@@ -50,7 +50,7 @@ def load_hashed(df: DataFrame, key: str, value: str, path: str | None = None) ->
     if path is None:
         return store
     store.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema("key string, value_hash string").parquet(path)
 
 
 def winning_writes(writes: DataFrame, key: str = "wr_key", value: str = "wr_value",

@@ -28,6 +28,15 @@ def _owner_leaves(records: DataFrame) -> DataFrame:
     return M.merkle_leaves(records, "rec_key", "rec_value", [F.col("rec_seq"), F.col("rec_key")])
 
 
+# Schemas of the published tables; an empty owner table still publishes readable tables.
+PUBLISHED_SCHEMAS = {
+    "store": "key string, value_hash string",
+    "leaves": "key string, idx bigint, hash string",
+    "tree": "idx bigint, hash string, level int",
+    "root": "root string, n_leaves bigint, top_level int",
+}
+
+
 @dataclass
 class Published:
     """Paths of one publication, the root the owner keeps, and the tree built for it."""
@@ -39,7 +48,7 @@ class Published:
     tree: M.MerkleTree | None = None
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/{name}")
+        return spark.read.schema(PUBLISHED_SCHEMAS[name]).parquet(f"{self.path}/{name}")
 
 
 def publish_tree(tree: M.MerkleTree, path: str) -> Published:
@@ -53,7 +62,7 @@ def publish_tree(tree: M.MerkleTree, path: str) -> Published:
     tree.leaves.select("key", "idx", "hash").write.mode("errorifexists").parquet(f"{path}/leaves")
     tree.nodes().write.mode("errorifexists").partitionBy("level").parquet(f"{path}/tree")
     tree.root().write.mode("errorifexists").parquet(f"{path}/root")
-    rows = spark.read.parquet(f"{path}/root").collect()
+    rows = spark.read.schema(PUBLISHED_SCHEMAS["root"]).parquet(f"{path}/root").collect()
     return Published(path, rows[0]["root"] if rows else None, tree.n_leaves, tree.top_level, tree)
 
 
@@ -101,7 +110,7 @@ def updated_store(spark: SparkSession, data_dir: str, base: DataFrame, out: str)
     """Applies ``store_writes`` to ``base`` and writes the result as a new snapshot."""
     writes = read_table(spark, data_dir, "store_writes")
     S.upsert_hashed(base, writes).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(PUBLISHED_SCHEMAS["store"]).parquet(out)
 
 
 def upsert_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -176,6 +185,13 @@ def reader_view(spark: SparkSession, data_dir: str, out: str | None = None) -> R
     return ReaderView(store, pub.table(spark, "leaves"), pub.table(spark, "tree"), pub.root, pub.n_leaves, pub.tree)
 
 
+def _verified(value_hash, proof, root: str | None):
+    """Verification against the kept root; an empty publication has no root and verifies nothing."""
+    if root is None:
+        return F.lit(False)
+    return M.verified(value_hash, proof, root)
+
+
 def key_answers(view: ReaderView, keys: DataFrame) -> DataFrame:
     """For each distinct requested key: stored digest, leaf position and verification.
 
@@ -190,7 +206,7 @@ def key_answers(view: ReaderView, keys: DataFrame) -> DataFrame:
         "key",
         "value_hash",
         F.col("idx").alias("leaf_idx"),
-        M.verified(F.col("value_hash"), F.col("proof"), view.root).alias("verified"),
+        _verified(F.col("value_hash"), F.col("proof"), view.root).alias("verified"),
     )
 
 

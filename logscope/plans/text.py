@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,15 @@ from logscope.sources.text import parse_totals, write_totals
 log = logging.getLogger(__name__)
 
 
+def _observed(observation: Observation, name: str):
+    """An observed metric, or None when the plan produced none (an empty input can be
+    planned without the observing step)."""
+    try:
+        return observation.get.get(name)
+    except Py4JJavaError:
+        return None
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "text_lines"))
 
@@ -67,7 +77,9 @@ def top_three_clients_job(spark: SparkSession, data_dir: str, k: int = 3, out: s
                                            k, collapse_ties=True))
     write_totals(top, out or new_output_dir(spark, "top-clients"), "ip", "total_bytes",
                  order_by=[F.desc("total_bytes")])
-    log.info("top_three_clients_job skipped %s lines whose total is not a whole number", obs.get["bad_totals"])
+    bad = _observed(obs, "bad_totals")
+    if bad is not None:
+        log.info("top_three_clients_job skipped %s lines whose total is not a whole number", bad)
     return top
 
 

@@ -12,6 +12,9 @@ from logscope.session import new_output_dir, read_table
 from logscope.streaming.common import batch_partition_writer, read_batches, run_available, table_stream
 
 _CHANGE_SCHEMA = "key string, value_hash string, written_at timestamp, write_id bigint"
+_ANSWER_SCHEMA = (
+    "request_id bigint, req_key string, value_hash string, leaf_idx bigint, verified boolean, status string"
+)
 
 
 def store_upsert_stream(writes: DataFrame, changes_path: str, checkpoint: str) -> None:
@@ -67,5 +70,5 @@ def stream_verified_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     view = integrity.reader_view(spark, data_dir, f"{root}/reader")
     verified_lookup_stream(view, table_stream(spark, data_dir, "lookup_requests"), f"{root}/answers",
                            f"{root}/checkpoint")
-    answers = read_batches(spark, f"{root}/answers")
+    answers = read_batches(spark, f"{root}/answers", _ANSWER_SCHEMA)
     return answers.drop("batch_id")
