@@ -69,10 +69,15 @@ def winning_writes(writes: DataFrame, key: str = "wr_key", value: str = "wr_valu
 
 def upsert_hashed(store: DataFrame, writes: DataFrame, key: str = "wr_key", value: str = "wr_value",
                   order: tuple[str, ...] = ("written_at", "write_id")) -> DataFrame:
-    """The store after ``writes``: new keys inserted, written keys overwritten, none deleted."""
-    winners = winning_writes(writes, key, value, order).withColumnRenamed("value_hash", "_new_hash")
-    merged = store.join(winners, "key", "full")
-    return merged.select("key", F.coalesce(F.col("_new_hash"), F.col("value_hash")).alias("value_hash"))
+    """The store after ``writes``: new keys inserted, written keys overwritten, none deleted.
+
+    Stored rows whose key was not written are kept (an anti join against the written
+    keys), and the winning writes are added. When the writes are few, Spark broadcasts
+    their keys and the store is only scanned, never shuffled.
+    """
+    winners = winning_writes(writes, key, value, order)
+    kept = store.join(winners.select("key"), "key", "left_anti")
+    return kept.select("key", "value_hash").unionByName(winners.select("key", "value_hash"))
 
 
 def lookup_keys(store: DataFrame, requests: DataFrame, req_key: str = "req_key",

@@ -199,7 +199,12 @@ def key_answers(view: ReaderView, keys: DataFrame) -> DataFrame:
     by a third of the requests is verified once; proofs are derived only for the leaves
     of requested keys.
     """
-    located = keys.join(view.store, "key", "left").join(view.leaves.select("key", "idx"), "key", "left")
+    # Narrow the store and the leaves to the requested keys first: a semi join can
+    # broadcast a small key set, while the left joins below could only broadcast the
+    # (large) store side.
+    store = view.store.join(keys, "key", "left_semi")
+    leaves = view.leaves.select("key", "idx").join(keys, "key", "left_semi")
+    located = keys.join(store, "key", "left").join(leaves, "key", "left")
     proofs = M.proofs_for(view.nodes, located.select("idx"), view.n_leaves)
     answers = located.join(proofs, "idx", "left")
     return answers.select(

@@ -41,11 +41,10 @@ def merged_store(spark: SparkSession, base: DataFrame, changes_path: str) -> Dat
     """The store as of now: the base snapshot merged with every change, last write winning."""
     changes = read_batches(spark, changes_path, _CHANGE_SCHEMA)
     winners = changes.groupBy("key").agg(
-        F.max_by(F.col("value_hash"), F.struct("written_at", "write_id")).alias("_new_hash")
-    )
-    return base.join(winners, "key", "full").select(
-        "key", F.coalesce(F.col("_new_hash"), F.col("value_hash")).alias("value_hash")
+        F.max_by(F.col("value_hash"), F.struct("written_at", "write_id")).alias("value_hash")
     )
+    kept = base.join(winners.select("key"), "key", "left_anti")
+    return kept.select("key", "value_hash").unionByName(winners)
 
 
 def verified_lookup_stream(view: integrity.ReaderView, requests: DataFrame, answers_path: str,
