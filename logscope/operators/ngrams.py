@@ -27,7 +27,7 @@ def ngram_column(col: str, n: int, drop_last: bool = True) -> F.Column:
     """The grams of one text column as an array.
 
     A token of length L gives its n-character substrings starting at positions
-    0..L-n-1 with ``drop_last`` (the classic job, which omits each token's last gram),
+    0..L-n-1 with ``drop_last`` (each token's last gram omitted),
     or 0..L-n without it (every gram, as usually defined).
     """
     n = _check_n(n)

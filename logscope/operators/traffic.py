@@ -221,7 +221,7 @@ def top_paths_per_day(fields: DataFrame, k: int = 3) -> DataFrame:
 def top_clients_by_bytes(totals: DataFrame, k: int = 3, collapse_ties: bool = True) -> DataFrame:
     """The clients with the largest byte totals, after summing ``totals`` again per client.
 
-    With ``collapse_ties`` (the classic job) the ``k`` largest *distinct* totals are kept,
+    With ``collapse_ties`` (the default) the ``k`` largest *distinct* totals are kept,
     each reported with the greatest client that has it. Without it, an ordinary top-k by
     total descending, then client ascending, ranked 1..k.
     """

@@ -250,7 +250,7 @@ def tamper_audit_job(spark: SparkSession, data_dir: str, out: str | None = None)
     return M.audit(view.store, view.leaves, view.tree.proofs(), view.root)
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- the same answers in SQL ------------------------------------------------------------------------
 # The same answers stated in plain SQL (DuckDB dialect), used by the tests. The tree is a
 # recursive query: each step hashes the pairs of one level, until one node is left.
 

@@ -1,4 +1,4 @@
-"""Jobs over the raw access log (``access_lines``): the classic traffic questions and daily reports.
+"""Jobs over the raw access log (``access_lines``): the traffic questions and daily reports.
 
 Each job takes ``(spark, data_dir)`` plus its parameters. Jobs whose answer is a
 key/value file write ``key<TAB>value`` text to a fresh folder below the shared work
@@ -21,7 +21,7 @@ from logscope.session import new_output_dir
 SCANNER_CLIENT = "203.0.113.77"
 
 
-# --- the ten classic questions, each writing key<TAB>value text ---------------------------
+# --- ten traffic questions, each writing key<TAB>value text --------------------------------
 
 
 def smilies_hits_job(spark: SparkSession, data_dir: str, directory: str = "/images/smilies",
@@ -91,7 +91,7 @@ def top_clients_by_bytes(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     """The three clients with the most bytes, straight from the raw log in one plan.
 
     Per-client sums feed the top-k without an intermediate file; equal totals collapse to
-    the greatest client, as in the classic two-step job.
+    the greatest client, as when per-client totals are re-summed and ranked.
     """
     totals = T.bytes_per_client(log_fields(spark, data_dir))
     return T.top_clients_by_bytes(totals, k, collapse_ties=True)
@@ -248,7 +248,7 @@ def reject_report_job(spark: SparkSession, data_dir: str, out: str | None = None
     """Every rejected line with its line number in the whole log (1..N in ``line_id`` order).
 
     The numbering pass carries only the id, and the text and reason of rejected lines,
-    so accepted lines cost eight bytes each. Writes the classic text report: the line
+    so accepted lines cost eight bytes each. Writes a text report: the line
     number, a space and the line, then a blank line.
     """
     from logscope.functions.logfields import is_strict_record, reject_reason
@@ -329,7 +329,7 @@ def write_totals_job(spark: SparkSession, data_dir: str, out: str | None = None)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- the same answers in SQL ------------------------------------------------------------------------
 # The same questions stated in plain SQL (DuckDB dialect) over the tables registered as
 # views under their names. The tests compare each job with its statement.
 

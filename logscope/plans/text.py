@@ -90,7 +90,7 @@ def top_clients_by_bytes_plain(spark: SparkSession, data_dir: str, k: int = 3) -
                                 k, collapse_ties=False)
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- the same answers in SQL ------------------------------------------------------------------------
 # The same counts stated in plain SQL (DuckDB dialect), used by the tests.
 
 _GRAMS_SQL = r"""

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with reference rows."""
+"""Order-insensitive comparison of Spark results with expected rows."""
 
 from __future__ import annotations
 
@@ -29,15 +29,15 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
-def assert_same_rows(spark_df, reference_rows, reference_columns=None):
-    """Spark rows equal the reference rows as a multiset (and column names, if given)."""
-    if reference_columns is not None:
-        assert list(spark_df.columns) == list(reference_columns)
+def assert_same_rows(spark_df, expected_rows, expected_columns=None):
+    """Spark rows equal the expected rows as a multiset (and column names, if given)."""
+    if expected_columns is not None:
+        assert list(spark_df.columns) == list(expected_columns)
     got = normalized(spark_df.collect())
-    want = normalized(reference_rows)
+    want = normalized(expected_rows)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
-        f"{sum(missing.values())} reference rows missing, {sum(extra.values())} unexpected; "
+        f"{sum(missing.values())} expected rows missing, {sum(extra.values())} unexpected; "
         f"e.g. missing {list(missing)[:3]}, unexpected {list(extra)[:3]}"
     )

@@ -48,6 +48,6 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf_dir, duck, job, sql):
     result = job(spark, sf_dir)
-    reference = duck.execute(sql)
-    names = [d[0] for d in reference.description]
-    assert_same_rows(result, reference.fetchall(), names)
+    expected = duck.execute(sql)
+    names = [d[0] for d in expected.description]
+    assert_same_rows(result, expected.fetchall(), names)

@@ -49,5 +49,5 @@ def odd_duck(odd_dir):
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, odd_duck, job, sql):
-    reference = odd_duck.execute(sql)
-    assert_same_rows(job(spark, odd_dir), reference.fetchall(), [d[0] for d in reference.description])
+    expected = odd_duck.execute(sql)
+    assert_same_rows(job(spark, odd_dir), expected.fetchall(), [d[0] for d in expected.description])
