@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 _WORK_SUBDIR = "logscope"
@@ -22,8 +23,9 @@ def work_root(spark: SparkSession) -> str:
     read what another one wrote, and the output survives the loss of any one machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: logscope writes its job outputs below it; "
@@ -39,8 +41,17 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the same shared folder as the job outputs."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/{_WORK_SUBDIR}/rdd-checkpoints")
+    context = _context(spark)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{work_root(spark)}/{_WORK_SUBDIR}/rdd-checkpoints")
+
+
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; a Spark Connect session has none."""
+    try:
+        return spark.sparkContext
+    except PySparkNotImplementedError:
+        return None
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -50,7 +61,10 @@ def spread(df: DataFrame) -> DataFrame:
     pass through untouched; a few big files (one row group each) would otherwise leave
     most cores idle while regexes run.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    context = _context(df.sparkSession)
+    if context is None:
+        return df
+    cores = context.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
