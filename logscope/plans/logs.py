@@ -588,3 +588,8 @@ FROM typed
 BROWSER_TOKEN_COUNTS_SQL = (
     "SELECT web_browser, count(*) AS hits FROM (" + PARSE_LOG_TABLE_SQL + ") GROUP BY web_browser"
 )
+
+WRITE_TOTALS_SQL = BYTES_PER_CLIENT_SQL.replace(
+    "SELECT ip, CAST(sum(response_size) AS BIGINT) AS total_bytes FROM fields",
+    "SELECT ip || chr(9) || CAST(CAST(sum(response_size) AS BIGINT) AS VARCHAR) AS line FROM fields",
+)

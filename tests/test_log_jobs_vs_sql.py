@@ -19,6 +19,7 @@ CASES = [
     (logs.bytes_on_date_job, logs.BYTES_ON_DATE_SQL),
     (logs.bytes_200_on_date_job, logs.BYTES_200_ON_DATE_SQL),
     (logs.bytes_per_client_job, logs.BYTES_PER_CLIENT_SQL),
+    (logs.write_totals_job, logs.WRITE_TOTALS_SQL),
     (logs.top_clients_by_bytes, logs.TOP_CLIENTS_BY_BYTES_SQL),
     (logs.partitioned_log_write, logs.SPLIT_LOG_FIELDS_SQL),
     (logs.status_counts, logs.STATUS_COUNTS_SQL),
