@@ -114,13 +114,18 @@ def is_strict_record(line: Column) -> Column:
     return repaired_line(line).rlike(STRICT_LINE)
 
 
-def strict_fields(text: Column) -> dict[str, Column]:
-    """The ten text fields of a text that starts with a strict record.
+def relaid_record(text: Column) -> Column:
+    """The strict record at the start of ``text`` re-laid for splitting (see ``_RELAY``).
 
-    Only meaningful where :func:`is_strict_record` (or a record match) holds; text after
-    the record is ignored. Uses one regex replacement instead of ten extractions.
+    A text with no record at its start comes back unchanged, so "re-laid text differs from
+    the text" is the acceptance test; a record always differs, since its client is followed
+    by ``"`` in the re-laid form and by a space in the line.
     """
-    relaid = F.regexp_replace(text, "(?s)^" + STRICT_RECORD + ".*", _RELAY)
+    return F.regexp_replace(text, "(?s)^" + STRICT_RECORD + ".*", _RELAY)
+
+
+def fields_from_relaid(relaid: Column) -> dict[str, Column]:
+    """The ten text fields of a re-laid record, cut by plain splits."""
     parts = F.split(relaid, '"', len(_RELAID_ORDER) + 1)
     fields = {name: _token(parts, i) for i, name in enumerate(_RELAID_ORDER)}
     tail = _token(parts, len(_RELAID_ORDER))
@@ -129,6 +134,15 @@ def strict_fields(text: Column) -> dict[str, Column]:
     return {name: fields[name] for name in STRICT_FIELDS}
 
 
+def strict_fields(text: Column) -> dict[str, Column]:
+    """The ten text fields of a text that starts with a strict record.
+
+    Only meaningful where :func:`is_strict_record` (or a record match) holds; text after
+    the record is ignored. Uses one regex replacement instead of ten extractions.
+    """
+    return fields_from_relaid(relaid_record(text))
+
+
 def reject_reason(line: Column) -> Column:
     """The first reason that fits a line the strict reader rejects.
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from logscope.functions.logfields import (
     STRICT_FIELDS,
     STRICT_RECORD,
+    fields_from_relaid,
     is_strict_record,
     positional_fields,
     reject_reason,
+    relaid_record,
     repaired_line,
     strict_fields,
 )
@@ -38,9 +40,16 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str,
     Each backslash-quote pair is deleted before matching; the record must start the line
     and any text after it is ignored. Lines that fail are dropped (see :func:`rejected_lines`).
     """
-    line = F.col(line_col)
-    fields = strict_fields(repaired_line(line))
-    return lines.where(is_strict_record(line)).select(
+    repaired = repaired_line(F.col(line_col))
+    # A one-element generator evaluates the pattern once per line, and the acceptance test
+    # reads its output. (A filter on a projected column would be pushed below the projection
+    # with the pattern copied into it, running the pattern twice per accepted line.)
+    matched = lines.select(
+        *[F.col(c) for c in keep],
+        F.inline(F.array(F.struct(relaid_record(repaired).alias("_relaid"), repaired.alias("_repaired")))),
+    )
+    fields = fields_from_relaid(F.col("_relaid"))
+    return matched.where(F.col("_relaid") != F.col("_repaired")).select(
         *[F.col(c) for c in keep], *[fields[c].alias(c) for c in STRICT_FIELDS]
     )
 
