@@ -60,7 +60,10 @@ def publish_tree(tree: M.MerkleTree, path: str) -> Published:
     """
     spark = tree.leaves.sparkSession
     tree.leaves.select("key", "idx", "hash").write.mode("errorifexists").parquet(f"{path}/leaves")
-    tree.nodes().write.mode("errorifexists").partitionBy("level").parquet(f"{path}/tree")
+    # Rebalancing on the level splits the large bottom levels over many tasks and packs the
+    # small upper levels into few files.
+    nodes = tree.nodes().hint("rebalance", "level")
+    nodes.write.mode("errorifexists").partitionBy("level").parquet(f"{path}/tree")
     tree.root().write.mode("errorifexists").parquet(f"{path}/root")
     rows = spark.read.schema(PUBLISHED_SCHEMAS["root"]).parquet(f"{path}/root").collect()
     return Published(path, rows[0]["root"] if rows else None, tree.n_leaves, tree.top_level, tree)

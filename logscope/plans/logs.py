@@ -198,7 +198,9 @@ def approx_size_percentiles_per_status(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_top_paths(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    return sketches.heavy_hitters(log_fields(spark, data_dir), "path", min_share, 65536, "path", "est_hits")
+    # 16,384 tracked paths bound the error by about 2e-4 of the lines (the answer allows 1e-3)
+    # while keeping each task's sketch small even with paths of a few thousand characters.
+    return sketches.heavy_hitters(log_fields(spark, data_dir), "path", min_share, 16384, "path", "est_hits")
 
 
 # --- strict parsing -----------------------------------------------------------------------
