@@ -13,8 +13,8 @@ Building level by level would take one shuffle per level. Instead, aligned block
 ``2**block_bits`` nodes are gathered into one array each (a bounded group) and folded
 ``block_bits`` levels at once with higher-order functions, so a billion leaves take three
 rounds. Block alignment makes the in-block pairing equal the global one, since every
-block starts at a multiple of ``2**block_bits``. Each round's block table is
-checkpointed to the shared checkpoint folder, which cuts the lineage between rounds.
+block starts at a multiple of ``2**block_bits``. Each round's block table is written to
+the shared work folder and read back, which cuts the lineage between rounds.
 Proofs are assembled the same way: the in-block steps come from the arrays, and the
 steps above a block are the proof of the block's root in the next round, joined on the
 block number (each joined key is shared by at most ``2**block_bits`` rows).
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.hashing import pair_digest, text_digest
 from logscope.operators.numbering import dense_index
-from logscope.session import checkpointed
+from logscope.session import staged
 
 BLOCK_BITS = 10
 PROOF_TYPE = "array<struct<level:int,side:string,hash:string>>"
@@ -79,7 +79,7 @@ class _Round:
 
 @dataclass
 class MerkleTree:
-    """A built tree: its leaves, size, and the checkpointed block tables of each round."""
+    """A built tree: its leaves, size, and the stored block tables of each round."""
 
     leaves: DataFrame
     n_leaves: int
@@ -183,7 +183,7 @@ def build_tree(leaves: DataFrame, block_bits: int = BLOCK_BITS) -> MerkleTree:
             F.array(first),
             lambda acc, _: F.concat(acc, F.array(_fold_level(F.element_at(acc, -1)))),
         )
-        blocks = checkpointed(grouped.select("blk", levels.alias("levels")))
+        blocks = staged(grouped.select("blk", levels.alias("levels")), "merkle-blocks")
         tree.rounds.append(_Round(level=level, depth=depth, blocks=blocks))
         nodes = blocks.select(F.col("blk").alias("idx"), F.get(_level_of(depth), 0).alias("hash"))
         level += depth

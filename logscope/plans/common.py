@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.logfields import positional_hour
 from logscope.operators.logs import split_log_fields
-from logscope.session import checkpointed, new_output_dir, read_table, spread
+from logscope.session import new_output_dir, read_table, spread, staged
 from logscope.sources.text import write_totals
 
 
@@ -26,9 +26,9 @@ def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoints a result to the shared checkpoint folder, so writing it and returning
-    it do not compute it twice, and an executor loss does not lose it."""
-    return checkpointed(df)
+    """Stores a result in the shared work folder, so writing it and returning it do not
+    compute it twice, and an executor loss does not lose it."""
+    return staged(df, "result")
 
 
 def write_and_return_totals(result: DataFrame, key: str, value: str, label: str, out: str | None = None,

@@ -83,3 +83,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder below the shared work folder and read back.
+
+    Cuts the lineage like a checkpoint, in one job and as compressed columnar files; use
+    :func:`checkpointed` instead where the partitioning itself must be kept.
+    """
+    path = new_output_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
