@@ -121,6 +121,15 @@ def bytes_per_client_per_day(fields: DataFrame) -> DataFrame:
     )
 
 
+def bytes_per_path_per_day(fields: DataFrame) -> DataFrame:
+    """Lines with a size and bytes per (path, local day): which files cost the most bandwidth."""
+    return (
+        fields.where(F.col("path").isNotNull() & F.col("log_date").isNotNull() & F.col("response_size").isNotNull())
+        .groupBy("path", "log_date")
+        .agg(_hits(), _bytes())
+    )
+
+
 def hits_per_day(fields: DataFrame) -> DataFrame:
     """Lines per local day."""
     return fields.where(F.col("log_date").isNotNull()).groupBy("log_date").agg(_hits())

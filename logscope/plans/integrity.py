@@ -238,6 +238,21 @@ def answer_requests(view: ReaderView, requests: DataFrame) -> DataFrame:
     )
 
 
+def request_proofs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each request's leaf position and inclusion proof, derived from the published tree.
+
+    For readers who verify on their own side: the proof is null when the key has no leaf,
+    and empty for a one-leaf tree. Proofs are derived once per distinct requested leaf.
+    """
+    path = out or new_output_dir(spark, "request-proofs")
+    pub = publish_owner_data(spark, owner_records(spark, data_dir), f"{path}/publication")
+    located = M.leaf_index(pub.table(spark, "leaves"), _requests(spark, data_dir))
+    proofs = M.proofs_for(pub.table(spark, "tree"), located.select("idx"), pub.n_leaves)
+    return located.join(proofs, "idx", "left").select(
+        "request_id", "req_key", F.col("idx").alias("leaf_idx"), "proof"
+    )
+
+
 def verified_lookup_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     return answer_requests(reader_view(spark, data_dir, out), _requests(spark, data_dir))
 

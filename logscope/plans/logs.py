@@ -159,6 +159,11 @@ def bytes_per_client_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.bytes_per_client_per_day(log_fields(spark, data_dir))
 
 
+def bytes_per_path_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes served per path and local day (lines with a size), for bandwidth reports."""
+    return T.bytes_per_path_per_day(log_fields(spark, data_dir))
+
+
 def method_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.method_status_counts(log_fields(spark, data_dir))
 
@@ -473,6 +478,11 @@ SELECT ip, log_date, count(*) AS hits, CAST(sum(response_size) AS BIGINT) AS tot
 WHERE ip IS NOT NULL AND log_date IS NOT NULL AND response_size IS NOT NULL GROUP BY ip, log_date
 """
 
+BYTES_PER_PATH_PER_DAY_SQL = LOG_FIELDS_SQL + """
+SELECT path, log_date, count(*) AS hits, CAST(sum(response_size) AS BIGINT) AS total_bytes FROM fields
+WHERE path IS NOT NULL AND log_date IS NOT NULL AND response_size IS NOT NULL GROUP BY path, log_date
+"""
+
 METHOD_STATUS_COUNTS_SQL = LOG_FIELDS_SQL + """
 SELECT method, status_code, count(*) AS hits FROM fields
 WHERE method IS NOT NULL AND status_code IS NOT NULL GROUP BY method, status_code

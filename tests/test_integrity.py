@@ -149,3 +149,18 @@ def test_proofs_from_published_tree_equal_block_proofs(spark, n, broadcast_nodes
     blocks = {r.idx: r.proof for r in tree.proofs().collect()}
     assert got.keys() == {i for i in range(0, n, max(1, n // 9))}
     assert all(got[i] == blocks[i] for i in got)
+
+
+def test_request_proofs_fold_to_the_root(spark, sf_dir):
+    from logscope.plans import integrity
+
+    proofs = integrity.request_proofs(spark, sf_dir)
+    root = integrity.merkle_root(spark, sf_dir).collect()[0].root
+    leaves = integrity.merkle_leaves(spark, sf_dir).select(F.col("key").alias("req_key"), "hash")
+    checked = proofs.join(leaves, "req_key", "left").select(
+        "req_key", "leaf_idx", "proof", M.verified(F.col("hash"), F.col("proof"), root).alias("ok")
+    )
+    rows = checked.collect()
+    assert len(rows) == integrity._requests(spark, sf_dir).count()
+    assert all(r.ok for r in rows if r.leaf_idx is not None)
+    assert all(r.proof is None for r in rows if r.leaf_idx is None)

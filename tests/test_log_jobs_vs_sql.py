@@ -32,6 +32,7 @@ CASES = [
     (logs.response_size_stats_per_status, logs.RESPONSE_SIZE_STATS_SQL),
     (logs.bytes_per_client_per_day, logs.BYTES_PER_CLIENT_PER_DAY_SQL),
     (logs.method_status_counts, logs.METHOD_STATUS_COUNTS_SQL),
+    (logs.bytes_per_path_per_day, logs.BYTES_PER_PATH_PER_DAY_SQL),
     (logs.top_paths_k, logs.TOP_PATHS_K_SQL),
     (logs.top_clients_by_hits_k, logs.TOP_CLIENTS_BY_HITS_K_SQL),
     (logs.top_not_found_paths, logs.TOP_NOT_FOUND_PATHS_SQL),
