@@ -246,11 +246,15 @@ def request_proofs(spark: SparkSession, data_dir: str, out: str | None = None) -
     """
     path = out or new_output_dir(spark, "request-proofs")
     pub = publish_owner_data(spark, owner_records(spark, data_dir), f"{path}/publication")
-    located = M.leaf_index(pub.table(spark, "leaves"), _requests(spark, data_dir))
-    proofs = M.proofs_for(pub.table(spark, "tree"), located.select("idx"), pub.n_leaves)
-    return located.join(proofs, "idx", "left").select(
-        "request_id", "req_key", F.col("idx").alias("leaf_idx"), "proof"
-    )
+    requests = _requests(spark, data_dir)
+    keys = requests.where(F.col("req_key").isNotNull()).select(F.col("req_key").alias("key")).distinct()
+    # Proofs are attached to the leaves of requested keys before any request is joined, so
+    # a key asked for by a third of the requests goes through the hot-key path of the
+    # lookup join instead of one task of a join on the leaf position.
+    leaves = pub.table(spark, "leaves").select("key", "idx").join(keys, "key", "left_semi")
+    proofs = M.proofs_for(pub.table(spark, "tree"), leaves.select("idx"), pub.n_leaves)
+    answered = lookup_join(requests, leaves.join(proofs, "idx", "left"), "req_key", "key")
+    return answered.select("request_id", "req_key", F.col("idx").alias("leaf_idx"), "proof")
 
 
 def verified_lookup_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
