@@ -164,3 +164,40 @@ def test_request_proofs_fold_to_the_root(spark, sf_dir):
     assert len(rows) == integrity._requests(spark, sf_dir).count()
     assert all(r.ok for r in rows if r.leaf_idx is not None)
     assert all(r.proof is None for r in rows if r.leaf_idx is None)
+
+
+def python_proof(levels, idx):
+    steps = []
+    for lv, level in enumerate(levels[:-1]):
+        if idx % 2 == 0 and idx + 1 < len(level):
+            steps.append((lv, "right", level[idx + 1]))
+        elif idx % 2 == 1:
+            steps.append((lv, "left", level[idx - 1]))
+        idx //= 2
+    return steps
+
+
+def test_request_proofs_with_a_hot_key_match_brute_force(spark, tmp_path):
+    # Made-up owner records and requests: k5 gets most of the requests, one key has no
+    # leaf, one request has no key, and k1..k10 are each asked for once more.
+    n = 37
+    data = str(tmp_path / "tables")
+    spark.createDataFrame([(i, f"k{i + 1}", f"val{i % 7}") for i in range(n)],
+                          "rec_seq bigint, rec_key string, rec_value string") \
+        .write.parquet(f"{data}/owner_records.parquet")
+    keys = ["k5"] * 40 + [f"k{i}" for i in range(1, 11)] + ["absent", None]
+    spark.createDataFrame([(i, k, None, "r") for i, k in enumerate(keys)],
+                          "request_id bigint, req_key string, requested_at timestamp, reader string") \
+        .write.parquet(f"{data}/lookup_requests.parquet")
+    from logscope.plans import integrity
+
+    levels = python_levels([f"val{i % 7}" for i in range(n)])
+    rows = integrity.request_proofs(spark, data, str(tmp_path / "out")).collect()
+    assert sorted(r.request_id for r in rows) == list(range(len(keys)))
+    for r in rows:
+        if r.req_key is None or r.req_key == "absent":
+            assert r.leaf_idx is None and r.proof is None
+        else:
+            idx = int(r.req_key[1:]) - 1
+            assert r.leaf_idx == idx
+            assert [(s.level, s.side, s.hash) for s in r.proof] == python_proof(levels, idx)
