@@ -12,7 +12,8 @@ from logscope.session import read_table
 
 LAZY_JOBS = [
     logs.split_log_fields, logs.top_clients_by_bytes, logs.status_counts, logs.daily_traffic_summary,
-    logs.hourly_hits, logs.client_status_profile, logs.top_paths_k, logs.top_paths_per_day,
+    logs.hourly_hits, logs.client_status_profile, logs.bytes_per_path_per_day, logs.reject_reason_counts,
+    logs.top_paths_k, logs.top_paths_per_day,
     logs.scanner_client_detection, logs.approx_distinct_clients_per_day, logs.approx_top_paths,
     logs.approx_size_percentiles_per_status, logs.parse_access_log, logs.rejected_lines,
     logs.extract_log_records, logs.browser_token_counts, exports.add_browser, exports.parse_access_date,
