@@ -55,3 +55,21 @@ def odd_duck(odd_dir):
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, odd_duck, job, sql):
     expected = odd_duck.execute(sql)
     assert_same_rows(job(spark, odd_dir), expected.fetchall(), [d[0] for d in expected.description])
+
+
+def test_request_proofs_fold_to_the_root_on_odd_rows(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from logscope.operators import merkle as M
+
+    proofs = integrity.request_proofs(spark, odd_dir)
+    root = integrity.merkle_root(spark, odd_dir).collect()[0].root
+    leaves = integrity.merkle_leaves(spark, odd_dir).select(F.col("key").alias("req_key"), "hash")
+    assert leaves.groupBy("req_key").count().where("count > 1").count() == 0
+    rows = proofs.join(leaves, "req_key", "left").select(
+        "request_id", "leaf_idx", "proof", M.verified(F.col("hash"), F.col("proof"), root).alias("ok")
+    ).collect()
+    requests = spark.read.parquet(f"{odd_dir}/lookup_requests.parquet")
+    assert sorted(r.request_id for r in rows) == sorted(r.request_id for r in requests.collect())
+    assert all(r.ok for r in rows if r.leaf_idx is not None)
+    assert all(r.proof is None for r in rows if r.leaf_idx is None)
