@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 _BASE = 0x100000001B3 | 1
@@ -49,3 +51,47 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     for k in range(run):
         total = mix(total) + hashes[k : k + len(total)]
     return np.unique(mix(total, run))
+
+
+#: Whether each of the first 65,536 characters belongs to a word's hash, and its lower case.
+_ALNUM = np.array([chr(c).isalnum() for c in range(1 << 16)])
+_LOWER = np.array([ord(chr(c).lower()) if len(chr(c).lower()) == 1 else c for c in range(1 << 16)], dtype=np.uint64)
+_PUNCTUATION = np.isin(np.arange(1 << 16), [ord(c) for c in ".,;:!?|。，、；：！？"])
+
+
+class Words(NamedTuple):
+    """Words of a text: hashes without case and punctuation, offsets, and where units end."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    ends_unit: np.ndarray
+
+
+def word_runs(text: str) -> Words:
+    """The words of a text; a unit ends with punctuation, a line or the text."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    inside = np.concatenate([[False], (codes != 32) & ((codes < 9) | (codes > 13)), [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return Words(np.empty(0, dtype=np.uint64), starts, ends, np.empty(0, dtype=bool))
+    low = np.minimum(codes, 0xFFFF)
+    counted = _ALNUM[low] | (codes > 0xFFFF)
+    place = np.concatenate([[0], np.cumsum(counted)])
+    powers, inverse = _powers(len(codes) + 1)
+    letters = np.where(codes > 0xFFFF, codes, _LOWER[low]) + np.uint64(1)
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(letters * powers[place[:-1]] * counted, dtype=np.uint64)])
+    hashes = mix((sums[ends] - sums[starts]) * inverse[place[starts]])
+    lines = np.concatenate([[0], np.cumsum(codes == 10)])
+    ends_unit = _PUNCTUATION[low[ends - 1]]
+    ends_unit[:-1] |= lines[starts[1:]] != lines[ends[:-1]]
+    ends_unit[-1] = True
+    return Words(hashes, starts, ends, ends_unit)
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run ``starts[k]:ends[k]`` of words."""
+    powers, inverse = _powers(len(hashes))
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(hashes * powers, dtype=np.uint64)])
+    return mix((sums[ends] - sums[starts]) * inverse[starts], 6)
