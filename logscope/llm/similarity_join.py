@@ -26,7 +26,7 @@ from logscope.session import read_table, staged
 WORDS = 5
 SIMILARITY = 0.8
 #: Expected picks that a pair at the threshold has in common; one in exp(RUNS) such pairs is missed.
-RUNS = 7
+RUNS = 10
 #: Larger buckets are split, unless their texts are similar; then they are compared in blocks.
 BUCKET = 1000
 #: Splits after which a bucket is compared as it is.
@@ -112,7 +112,7 @@ def _compare(docs: DataFrame, sets: DataFrame) -> DataFrame:
     crowded = staged(_met(paths), "buckets")
     wanted = crowded.select("set_id").distinct().join(sets.select("set_id", "copy_of", "copies"), "set_id")
     texts = id_and_text(docs).withColumnRenamed("doc_id", "id").join(wanted, F.col("id").eqNullSafe(F.col("copy_of")))
-    bodies = staged(map_slices(texts.select("set_id", "copies", "text"), _bodies, "set_id long, copies long, shingles binary").dropDuplicates(["set_id"]), "set-bodies")
+    bodies = staged(map_slices(texts.select("set_id", "copies", "text"), _bodies, "set_id long, copies long, shingles binary"), "set-bodies")
 
     ready = crowded.where("NOT split")
     for _ in range(SPLITS):
@@ -123,7 +123,7 @@ def _compare(docs: DataFrame, sets: DataFrame) -> DataFrame:
         paths = map_slices(again.select("set_id", "sketch", "paths", "shingles"), _split, "set_id long, sketch long, path long")
         crowded = staged(_met(paths), "buckets")
         ready = ready.unionAll(crowded.where("NOT split"))
-    ready = ready.unionAll(crowded.where("split"))
+    ready = _distinct_buckets(ready.unionAll(crowded.where("split")))
 
     # a bucket of n blocks is compared in parts, one for each pair of blocks
     blocks = F.greatest(F.lit(1), F.ceil(F.col("members") / BUCKET)).cast("int")
@@ -156,16 +156,31 @@ def _met(paths: DataFrame) -> DataFrame:
     return paths.join(buckets, "path").select("set_id", "sketch", "path", "members", split.alias("split"))
 
 
+def _distinct_buckets(ready: DataFrame) -> DataFrame:
+    """``ready`` with one path of all those on which the very same sets meet.
+
+    A few near copies mostly meet on all their common paths; one comparison is enough.
+    """
+    buckets = ready.groupBy("path", "members").agg(F.bit_xor(F.xxhash64("set_id")).alias("who"))
+    used = buckets.groupBy("members", "who").agg(F.min("path").alias("path")).select("path")
+    return staged(ready.join(used, "path", "left_semi"), "distinct-buckets")
+
+
 def _bodies(rows: dict) -> dict:
     sets = [shingle_set(text, WORDS) for text in rows["text"]]
     same = [k for k, shingles in enumerate(sets) if _id(shingles) == rows["set_id"][k]]
-    return {"set_id": [rows["set_id"][k] for k in same], "copies": [rows["copies"][k] for k in same], "shingles": [sets[k].tobytes() for k in same]}
+    return {"set_id": [rows["set_id"][k] for k in same], "copies": [rows["copies"][k] for k in same], "shingles": [_short(sets[k]).tobytes() for k in same]}
+
+
+def _short(shingles: np.ndarray) -> np.ndarray:
+    """Half of each hash, which is enough to compare two texts, in half the bytes."""
+    return np.unique((shingles >> np.uint64(32)).astype(np.uint32))
 
 
 def _split(rows: dict) -> dict:
     out: dict[str, list] = {"set_id": [], "sketch": [], "path": []}
     for set_id, sketch, paths, body in zip(*rows.values(), strict=True):
-        shingles = np.frombuffer(body, dtype=np.uint64)
+        shingles = np.frombuffer(body, dtype=np.uint32).astype(np.uint64)
         for path in paths:
             for child in _picked(shingles, path, 2).tolist():
                 out["set_id"].append(set_id)
@@ -181,8 +196,9 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _in_bucket(path: int, low: int, high: int, bucket: pd.DataFrame) -> Iterator[tuple[int, int, int]]:
     """Compares all sets of a bucket, or of two of its blocks."""
+    bucket = bucket.drop_duplicates("set_id")  # a repeated doc_id brings its set twice
     ids, copies, block = bucket["set_id"].to_numpy(), bucket["copies"].to_numpy(), bucket["block"].to_numpy()
-    bodies = [np.frombuffer(body, dtype=np.uint64) for body in bucket["shingles"]]
+    bodies = [np.frombuffer(body, dtype=np.uint32) for body in bucket["shingles"]]
     sizes = np.array([len(body) for body in bodies])
     linked = _common(bodies) * (1 + SIMILARITY) >= SIMILARITY * (sizes[:, None] + sizes) - 1e-6
     linked &= (ids[:, None] != ids) & ((block[:, None] != block) | (low == high))
