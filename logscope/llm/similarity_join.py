@@ -200,7 +200,7 @@ def _in_bucket(path: int, low: int, high: int, bucket: pd.DataFrame) -> Iterator
     ids, copies, block = bucket["set_id"].to_numpy(), bucket["copies"].to_numpy(), bucket["block"].to_numpy()
     bodies = [np.frombuffer(body, dtype=np.uint32) for body in bucket["shingles"]]
     sizes = np.array([len(body) for body in bodies])
-    linked = _common(bodies) * (1 + SIMILARITY) >= SIMILARITY * (sizes[:, None] + sizes) - 1e-6
+    linked = _common(bodies).astype(np.float64) * (1 + SIMILARITY) >= SIMILARITY * (sizes[:, None] + sizes) - 1e-6
     linked &= (ids[:, None] != ids) & ((block[:, None] != block) | (low == high))
     if not linked.any():
         return
