@@ -47,10 +47,9 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``in_doc``, ``in_text`` (hash) and ``line_no`` from 0 of all lines whose template recurs."""
-    lines = _lines(docs)
-    keys = staged(lines.drop("line"), "line-templates")
-    literals = staged(_recurring(keys, "literal"), "recurring-lines")
-    branches = _recurring(keys, "branch")
+    lines = staged(_lines(docs), "lines")
+    literals = staged(_recurring(lines, "literal"), "recurring-lines")
+    branches = _recurring(lines, "branch")
 
     varied = lines.join(branches, "branch", "left_semi").join(literals, "literal", "left_anti")
     varied = varied.where("n_tokens > 1")
@@ -71,7 +70,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     templates = staged(templates, "varied-templates")
     same = templates.join(_recurring(templates, "template"), "template", "left_semi")
     place = ["in_doc", "in_text", "line_no"]
-    return keys.join(literals, "literal", "left_semi").select(*place).unionAll(same.select(*place))
+    return lines.join(literals, "literal", "left_semi").select(*place).unionAll(same.select(*place))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
