@@ -22,9 +22,9 @@ MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 
 # Spark's datetime parser ignores case in month names; the log's dates are case-exact,
 # so every parse is guarded by one of these patterns first.
-LOG_DAY_PATTERN = rf"^[0-9]{{2}}/({MONTHS})/[0-9]{{4}}$"
-LOG_TIME_PATTERN = rf"^[0-9]{{2}}/({MONTHS})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}$"
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+LOG_DAY_PATTERN = rf"^[0-9]{{2}}/({MONTHS})/[0-9]{{4}}\z"
+LOG_TIME_PATTERN = rf"^[0-9]{{2}}/({MONTHS})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}\z"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # The strict record grammar: IPv4 client, '- -', [time], "METHOD path HTTP/d.d", status,
 # size or '-', then three quoted fields (referrer, agent, other). The path is the shortest
@@ -81,7 +81,7 @@ def positional_fields(line: Column) -> dict[str, Column]:
     Nothing is trimmed or case-folded; an absent token gives null. A space inside a path
     shifts the later tokens, and the questions built on these fields keep that shift.
     """
-    sp = F.split(F.rtrim(line), " ", -1)
+    sp = F.split(F.rtrim(line), " ", 11)
     sp3 = _token(sp, 3)
     sp5 = _token(sp, 5)
     quoted = F.regexp_extract(line, r'^[^"]*"([^"]*)', 1)
@@ -99,7 +99,7 @@ def positional_fields(line: Column) -> dict[str, Column]:
 
 def positional_hour(line: Column) -> Column:
     """Local hour of day (0-23) written at characters 14-15 of the fourth token, else null."""
-    sp3 = _token(F.split(F.rtrim(line), " ", -1), 3)
+    sp3 = _token(F.split(F.rtrim(line), " ", 11), 3)
     hh = F.substring(sp3, 14, 2)
     return F.when(hh.rlike("^[0-9]{2}$") & (hh.cast("int") <= 23), hh.cast("int"))
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it carries at least this share of the non-null lookups. At most
-# 1 / HOT_SHARE keys can be hot, which bounds what is broadcast.
+from logscope.session import staged
+
+# A key is hot when it carries at least this share of the non-null lookups, rounded down to
+# whole rows. Fewer than 2 / HOT_SHARE keys can be hot, which bounds what is broadcast.
 HOT_SHARE = 0.001
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of the non-null rows of ``df`` (at most ``1/share`` rows).
+    """Keys holding at least ``share`` of the non-null rows of ``df`` (fewer than ``2/share`` rows).
 
     The per-key count is a partial aggregate, so even a key with a third of the rows adds
     one row per task to the shuffle.
@@ -33,6 +35,8 @@ def lookup_join(requests: DataFrame, table: DataFrame, req_key: str, key: str, s
     cond = F.col(req_key) == F.col("_lookup_key")
     if not split_hot:
         return requests.join(renamed, cond, "left").drop("_lookup_key")
+    # both branches read the answers; stored, they are computed once
+    renamed = staged(renamed, "lookup-answers")
     hot = F.broadcast(hot_keys(requests, req_key).withColumnRenamed(req_key, "_hot_key"))
     hot_cond = F.col(req_key) == F.col("_hot_key")
     hot_requests = requests.join(hot, hot_cond, "left_semi")

@@ -36,12 +36,14 @@ def ngram_column(col: str, n: int, drop_last: bool = True) -> F.Column:
     # A token yields grams only when L - n + extra >= 1; filtering first also keeps
     # sequence() away from descending ranges.
     long_enough = F.filter(tokens, lambda t: F.char_length(t) - n + extra >= 1)
+    # Characters are cut once per token: substring() would walk a long token for every gram.
+    characters = F.transform(long_enough, lambda t: F.filter(F.split(t, "", -1), lambda c: c != ""))
     return F.flatten(
         F.transform(
-            long_enough,
-            lambda t: F.transform(
-                F.sequence(F.lit(1), F.char_length(t) - n + extra),
-                lambda p: F.substring(t, p, F.lit(n)),
+            characters,
+            lambda chars: F.transform(
+                F.sequence(F.lit(1), F.size(chars) - n + extra),
+                lambda p: F.array_join(F.slice(chars, p, n), ""),
             ),
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.session import checkpointed
+from logscope.session import staged
 
 # monotonically_increasing_id() is documented to hold the partition id in its upper 31
 # bits and the record number within the partition in its lower 33 bits.
@@ -16,22 +16,24 @@ def dense_index(df: DataFrame, order: list[Column], out: str = "idx", partitions
     """Adds ``out`` = number of rows before this one in ``order`` (a total order).
 
     A global ``row_number()`` would pull the whole table through one task. Instead the
-    rows are range-partitioned and sorted on ``order`` and checkpointed to the shared
-    checkpoint folder, which fixes the sampled range bounds and the row order against
-    recomputation and executor loss. The per-partition row counts (one row per partition)
+    rows are range-partitioned and sorted on ``order``, and stored with their partition and
+    their position in it, which fixes both against recomputation and executor loss. The per-partition row counts (one row per partition)
     give each partition its starting offset; a row's number is that offset plus its
     position inside the partition. Only the offsets table, bounded by the partition
     count, is broadcast.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = checkpointed(df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order))
     part = F.spark_partition_id()
-    placed = ranged.withColumns(
-        {
-            "_part": part,
-            "_pos": F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _RECORD_BITS),
-        }
+    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    placed = staged(
+        ranged.withColumns(
+            {
+                "_part": part,
+                "_pos": F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _RECORD_BITS),
+            }
+        ),
+        "numbered",
     )
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

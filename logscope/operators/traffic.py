@@ -181,7 +181,7 @@ def response_size_stats(fields: DataFrame) -> DataFrame:
 def client_status_profile(fields: DataFrame) -> DataFrame:
     """Per client: lines, and lines per status class 2xx, 3xx, 4xx, 5xx and other."""
     status = F.col("status_code")
-    valid = status.rlike("^[0-9]{3}$")
+    valid = status.rlike(r"^[0-9]{3}\z")
 
     def klass(first: str) -> F.Column:
         return F.count_if(valid & status.startswith(first)).alias(f"s{first}xx")

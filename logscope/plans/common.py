@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from logscope.functions.logfields import positional_hour
 from logscope.operators.logs import split_log_fields
-from logscope.session import new_output_dir, read_table, spread, staged
+from logscope.session import new_output_dir, read_table, staged
 from logscope.sources.text import write_totals
 
 
 def log_fields(spark: SparkSession, data_dir: str, with_hour: bool = False) -> DataFrame:
     """Positional fields of every ``access_lines`` row."""
-    lines = spread(read_table(spark, data_dir, "access_lines"))
+    lines = read_table(spark, data_dir, "access_lines")
     if with_hour:
         lines = lines.withColumn("hour", positional_hour(F.col("line")))
         return split_log_fields(lines, keep=("line_id", "hour"))
@@ -21,8 +21,8 @@ def log_fields(spark: SparkSession, data_dir: str, with_hour: bool = False) -> D
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw log lines, spread over all cores for the regex work."""
-    return spread(read_table(spark, data_dir, "access_lines"))
+    """The raw log lines."""
+    return read_table(spark, data_dir, "access_lines")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ def owner_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _owner_leaves(records: DataFrame) -> DataFrame:
+    S.check_owner_rows(records, "rec_key", "rec_value")
     return M.merkle_leaves(records, "rec_key", "rec_value", [F.col("rec_seq"), F.col("rec_key")])
 
 

@@ -116,7 +116,7 @@ def partitioned_log_write(spark: SparkSession, data_dir: str, out: str | None =
     # Rebalancing on the day sends each day to few tasks (few files per day folder), and
     # adaptive execution splits a day too large for one task instead of skewing the write.
     fields.hint("rebalance", "log_date").write.mode("errorifexists").partitionBy("log_date").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(fields.schema).parquet(path)
     return back.select(*fields.columns)
 
 

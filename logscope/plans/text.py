@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logscope.operators import ngrams, sketches
 from logscope.operators.traffic import top_clients_by_bytes
 from logscope.plans.common import materialize
-from logscope.session import new_output_dir, read_table, spread
+from logscope.session import new_output_dir, read_table
 from logscope.sources.text import parse_totals, write_totals
 
 
@@ -28,7 +28,7 @@ def _observed(observation: Observation, name: str):
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "text_lines"))
+    return read_table(spark, data_dir, "text_lines")
 
 
 def ngram_count_job(spark: SparkSession, data_dir: str, n: int = 3, out: str | None = None) -> DataFrame:
@@ -57,11 +57,13 @@ def approx_top_ngrams(spark: SparkSession, data_dir: str, n: int = 3, min_share:
 def read_totals(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
     """``key total`` lines of earlier byte-sum runs as rows, skipping short and non-numeric lines.
 
-    The number of lines skipped for a non-numeric total is reported through
-    ``observation`` (``bad_totals``) once the result has been computed.
+    The number of lines skipped for a non-numeric total is logged, and reported through
+    ``observation`` (``bad_totals``).
     """
     obs = observation or Observation("read_totals")
-    return parse_totals(read_table(spark, data_dir, "totals_lines"), observation=obs)
+    totals = materialize(parse_totals(read_table(spark, data_dir, "totals_lines"), observation=obs))
+    log.warning("read_totals skipped %s lines whose total is not a whole number", _observed(obs, "bad_totals") or 0)
+    return totals
 
 
 def top_three_clients_job(spark: SparkSession, data_dir: str, k: int = 3, out: str | None = None,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,13 +38,6 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{_WORK_SUBDIR}/{label}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` use the same shared folder as the job outputs."""
-    context = _context(spark)
-    if context is not None and context.getCheckpointDir() is None:
-        context.setCheckpointDir(f"{work_root(spark)}/{_WORK_SUBDIR}/rdd-checkpoints")
-
-
 def _context(spark: SparkSession):
     """The SparkContext of a classic session; a Spark Connect session has none."""
     try:
@@ -54,42 +46,10 @@ def _context(spark: SparkSession):
         return None
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a CPU-heavy input over all cores when its scan yields fewer tasks than cores.
-
-    Large inputs already split into many more file partitions than there are cores and
-    pass through untouched; a few big files (one row group each) would otherwise leave
-    most cores idle while regexes run.
-    """
-    context = _context(df.sparkSession)
-    if context is None:
-        return df
-    cores = context.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, with its lineage cut.
-
-    The rows are cached while the checkpoint is written, so the plan runs once (a bare
-    reliable checkpoint computes it a second time to write the files). The cache is
-    dropped afterwards: the returned DataFrame reads the checkpoint files.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
-
 def staged(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet to a fresh folder below the shared work folder and read back.
 
-    Cuts the lineage like a checkpoint, in one job and as compressed columnar files; use
-    :func:`checkpointed` instead where the partitioning itself must be kept.
+    Cuts the lineage like a checkpoint, in one job and as compressed columnar files.
     """
     path = new_output_dir(df.sparkSession, label)
     df.write.mode("errorifexists").parquet(path)
