@@ -49,10 +49,11 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     """``in_doc``, ``in_text`` (hash) and ``line_no`` from 0 of all lines whose template recurs."""
     lines = staged(_lines(docs), "lines")
     literals = staged(_recurring(lines, "literal"), "recurring-lines")
-    branches = _recurring(lines, "branch")
+    # a line no longer than the leading tokens has nothing to generalise
+    longer = lines.where(F.col("n_tokens") > DEPTH)
+    branches = staged(_recurring(longer, "branch"), "recurring-branches")
 
-    varied = lines.join(branches, "branch", "left_semi").join(literals, "literal", "left_anti")
-    varied = varied.where("n_tokens > 1")
+    varied = longer.join(literals, "literal", "left_anti").join(branches, "branch", "left_semi")
     tokens = varied.select(
         "in_doc", "in_text", "context", "line_no", "branch", "n_tokens",
         F.posexplode(F.split("line", " ")).alias("place", "token"),
