@@ -77,11 +77,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with the least doc_id of their near-duplicate class, with all columns.
 
-    Rows without a doc_id stay. Of rows that repeat an id and are copies, one stays.
+    Rows without a doc_id stay, and rows that repeat an id stay or go together.
     """
     extra = near_duplicates(docs).where("doc_id != class_id").select(F.col("doc_id").alias("extra_id")).distinct()
-    kept = docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
-    return kept
+    return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
 
 
 def _id(shingles: np.ndarray) -> int:
