@@ -12,11 +12,13 @@ _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Rows per file. A file whose values may hold line breaks is read by one task, so files stay small.
+FILE_ROWS = 1_000_000
+
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
     """Writes a header and the rows, with no index column; replaces earlier output by default.
@@ -27,18 +29,26 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overw
     (
         df.write.mode(mode)
         .options(**_CSV_OPTIONS)
+        .option("maxRecordsPerFile", FILE_ROWS)
         .option("sep", sep)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ",", schema: StructType | str | None = None) -> DataFrame:
+def read_delimited(
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    schema: StructType | str | None = None,
+    line_breaks: bool = True,
+) -> DataFrame:
     """Reads delimited text with a header. Without a schema every column is a string.
 
-    Text cannot tell an empty value from a missing one, so both come back as null.
+    Text cannot tell an empty value from a missing one, so both come back as null. For files
+    whose values hold no line breaks, turn ``line_breaks`` off: several tasks then share a file.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("sep", sep)
+    reader = spark.read.options(**_CSV_OPTIONS).option("sep", sep).option("multiLine", line_breaks)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     return reader.csv(path)

@@ -11,23 +11,23 @@ from logscope.operators import merkle as M
 from logscope.operators import store as S
 from logscope.operators.numbering import dense_index
 
-# The five invented pairs k1..k5 -> v1..v5, and their tree under our rules.
+# Pairs made up for the tests, k1..k5 -> "value 1".."value 5", and the hash tree over them.
 VECTORS = {
-    (0, 0): "3bfc269594ef649228e9a74bab00f042efc91d5acc6fbee31a382e80d42388fe",
-    (0, 1): "fb04dcb6970e4c3d1873de51fd5a50d7bb46b3383113602665c350ec40b5f990",
-    (0, 2): "e0d2747b9ab7abb6eb65e0373fa1b428a28bd6d8a2380106dcc080f58005ee14",
-    (0, 3): "8e38a1ea5c681c8e9a08f1af465f1f07d33d931de8f71af45ecbe957751c9a86",
-    (0, 4): "ee8616502dd081f3f250cdef1b5f1c40a7be6b5eedd5936f26dccb2c5e312131",
-    (1, 0): "ba71720d5a96b866490487aa67cc566a15fb60b48ffa2d2f3f3af1287286693c",
-    (1, 1): "262e1e24dee3ca3ef7d37562cfb7ba07f3be3d4cacabdba428cdb005cfda4367",
-    (1, 2): "ee8616502dd081f3f250cdef1b5f1c40a7be6b5eedd5936f26dccb2c5e312131",
-    (2, 0): "393ea34105cd24033a01db428fb447d9f68378f04f90a37dbbb7eb6b4123f3b0",
-    (2, 1): "ee8616502dd081f3f250cdef1b5f1c40a7be6b5eedd5936f26dccb2c5e312131",
-    (3, 0): "bee7f3e55dae93718ade8fa95cdc460c434e1eb7ecec5b11b6446838b1e2ae56",
+    (0, 0): "65da867639080176b5998c77219e2745474aa518a04268522467322f06fbd9d9",
+    (0, 1): "e0a44d3c544c8895dacc7c32952766ee4db44122af955826e45c9486639ef5e4",
+    (0, 2): "5e2d78eb5107622b5441f53ac317fe431cebbfc2a04036c4ed820e11d54d6d1c",
+    (0, 3): "085a57ddb929d1a2853aad31940d6e718918762b8db43f299e86fe732d13d6b9",
+    (0, 4): "3db104a9dc47163e43226d0b25c4cabf082d1813a80d4d217b75a9c2b1e49ae8",
+    (1, 0): "b29136d230440e8234016ed7d4371b0b398db3e675069e3c57c006df9fa084ee",
+    (1, 1): "a9df9e65bacff6bb053a955a6cebc16731cd19aa21a9c590c91f97ead0a06b13",
+    (1, 2): "3db104a9dc47163e43226d0b25c4cabf082d1813a80d4d217b75a9c2b1e49ae8",
+    (2, 0): "abb31aab66ca11a01c99d313c96a5324293849812229dae9fb31e2339091c301",
+    (2, 1): "3db104a9dc47163e43226d0b25c4cabf082d1813a80d4d217b75a9c2b1e49ae8",
+    (3, 0): "ed7c43c607ce696c4a85d2491116cbc261c1147f7cb7b2ee41c012bcac44e5a5",
 }
 
 
-def owner_pairs(spark, n=5, value=lambda i: f"v{i}"):
+def owner_pairs(spark, n=5, value=lambda i: f"value {i}"):
     return spark.createDataFrame([(f"k{i}", value(i), i) for i in range(1, n + 1)], "k string, v string, s bigint")
 
 
@@ -93,7 +93,7 @@ def test_tampering_flags_exactly_the_changed_key(spark):
     root = tree.root().collect()[0].root
     store = S.hashed(owner, "k", "v")
     writes = spark.createDataFrame(
-        [(1, "k1", "v11", "2022-04-01 00:00:00"), (2, "k3", "v3", "2022-04-01 00:00:00"),
+        [(1, "k1", "v11", "2022-04-01 00:00:00"), (2, "k3", "value 3", "2022-04-01 00:00:00"),
          (3, "new", "x", "2022-04-02 00:00:00")],
         "write_id bigint, wr_key string, wr_value string, written_at string",
     ).withColumn("written_at", F.to_timestamp("written_at"))

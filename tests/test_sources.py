@@ -70,3 +70,17 @@ def test_read_lines_concatenates_inputs_and_keeps_duplicates(spark, tmp_path):
     got = sorted(r.line for r in read_lines(spark, a, b).collect())
     assert got == ["", "x", "x", "y"]
     assert read_lines(spark, a).where(F.col("line") == "x").count() == 2
+
+
+def test_a_file_without_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("cast(id AS string) AS a", "'x,y' AS b").coalesce(1)
+    write_delimited(rows, f"{tmp_path}/out")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40k")
+    try:
+        split = read_delimited(spark, f"{tmp_path}/out", line_breaks=False)
+        whole = read_delimited(spark, f"{tmp_path}/out")
+        assert split.rdd.getNumPartitions() > 1 == whole.rdd.getNumPartitions()
+        assert sorted(map(tuple, split.collect())) == sorted(map(tuple, rows.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
