@@ -125,8 +125,12 @@ class MerkleTree:
         """``(idx, proof)`` for every leaf: sibling steps from the leaf up, level ascending."""
         if not self.rounds:
             return self.leaves.select("idx", F.array().cast(PROOF_TYPE).alias("proof"))
+        return self._proofs_from(0)
+
+    def _proofs_from(self, first: int) -> DataFrame:
+        """``(idx, proof)`` of every node that round ``first`` gathered into blocks."""
         full = None
-        for r in reversed(self.rounds):
+        for r in reversed(self.rounds[first:]):
             local = _local_proofs(r, self.block_bits)
             if full is None:
                 full = local.select("idx", "proof")
@@ -135,13 +139,34 @@ class MerkleTree:
                 full = local.join(upper, "blk").select("idx", F.concat("proof", "_upper").alias("proof"))
         return full.select(F.col("idx").cast("bigint"), F.col("proof").cast(PROOF_TYPE))
 
+    def verify(self, digests: DataFrame, digest: str, trusted_root: str, out: str = "verified") -> DataFrame:
+        """``digests`` with whether each one, at its leaf position ``idx``, leads to ``trusted_root``.
 
-def _local_proofs(r: _Round, block_bits: int) -> DataFrame:
-    """In-block proof steps of every node gathered in round ``r``: ``(idx, blk, proof)``."""
-
-    def step(p: Column, k: int) -> Column:
-        j = F.shiftright(p, k)
-        sibling = j.bitwiseXOR(F.lit(1))
+        Digests travel to the block of their leaf and are folded there with the block's own nodes,
+        then with the steps above, which the whole block shares: no proof per leaf is stored or
+        shuffled. A null position or digest is not verified.
+        """
+        if not self.rounds:
+            return digests.withColumn(out, verified(F.when(F.col("idx") == 0, F.col(digest)), F.array().cast(PROOF_TYPE), trusted_root))
+        first = self.rounds[0]
+        blocks = first.blocks.withColumn("_above", F.array().cast(PROOF_TYPE))
+        if len(self.rounds) > 1:
+            above = self._proofs_from(1).select(F.col("idx").alias("blk"), F.col("proof").alias("_above"))
+            blocks = first.blocks.join(above, "blk")
+        # rows without a position belong to no block; negative numbers spread them over all tasks
+        block = F.coalesce(F.shiftright("idx", self.block_bits), -1 - F.pmod(F.xxhash64(*digests.columns), F.lit(1 << 30)))
+        place = F.col("idx").bitwiseAND(F.lit((1 << self.block_bits) - 1))
+        proof = F.concat(_steps_in_block(first, place), F.col("_above"))
+        placed = digests.withColumn("blk", block).join(blocks, "blk", "left")
+        return placed.select(*digests.columns, verified(F.col(digest), proof, trusted_root).alias(out))
+
+
+def _steps_in_block(r: _Round, place: Column) -> Column:
+    """The proof steps inside its block of the node at ``place`` there, from round ``r``'s ``levels``."""
+
+    def step(k: int) -> Column:
+        j = F.shiftright(place, k)
+        sibling = j.bitwiseXOR(F.lit(1)).cast("int")
         level_k = _level_of(k)
         return F.when(
             sibling < F.size(level_k),
@@ -152,10 +177,13 @@ def _local_proofs(r: _Round, block_bits: int) -> DataFrame:
             ),
         )
 
+    return F.filter(F.array(*[step(k) for k in range(r.depth)]), lambda s: s.isNotNull())
+
+
+def _local_proofs(r: _Round, block_bits: int) -> DataFrame:
+    """In-block proof steps of every node gathered in round ``r``: ``(idx, blk, proof)``."""
     positions = F.sequence(F.lit(0), F.size(_level_of(0)) - 1)
-    local = F.transform(
-        positions, lambda p: F.filter(F.array(*[step(p, k) for k in range(r.depth)]), lambda s: s.isNotNull())
-    )
+    local = F.transform(positions, lambda p: _steps_in_block(r, p))
     exploded = r.blocks.select("blk", F.posexplode(local).alias("p", "proof"))
     return exploded.select(
         (F.shiftleft(F.col("blk"), block_bits) + F.col("p")).alias("idx"), "blk", "proof"
@@ -216,24 +244,23 @@ def leaf_index(leaves: DataFrame, requests: DataFrame, req_key: str = "req_key",
     return answered.select(*keep, req_key, "idx")
 
 
-def audit(store: DataFrame, leaves: DataFrame, proofs: DataFrame, trusted_root: str | None) -> DataFrame:
+def audit(store: DataFrame, leaves: DataFrame, tree: MerkleTree, trusted_root: str | None) -> DataFrame:
     """Every key of the tree or the store as ``verified``, ``modified``, ``missing`` or ``unexpected``.
 
-    Keys on both sides are checked by folding the stored digest with the leaf's proof up
-    to ``trusted_root``, so rewriting both a value and its leaf is still caught. Both
-    joins are on unique keys (key, then leaf position), so none is skewed.
+    Keys on both sides are checked by folding the stored digest up the tree to
+    ``trusted_root``, so rewriting both a value and its leaf is still caught. Keys are
+    unique on both sides and a block has few leaves, so no join is skewed.
     """
     both = leaves.select("key", "idx").join(store.select("key", "value_hash"), "key", "full")
-    with_proof = both.join(proofs, "idx", "left")
     # Without a root the tree is empty, so every key found is in the store only.
-    ok = F.lit(False) if trusted_root is None else verified(F.col("value_hash"), F.col("proof"), trusted_root)
+    checked = both.withColumn("ok", F.lit(False)) if trusted_root is None else tree.verify(both, "value_hash", trusted_root, "ok")
     status = (
         F.when(F.col("idx").isNull(), F.lit("unexpected"))
         .when(F.col("value_hash").isNull(), F.lit("missing"))
-        .when(ok, F.lit("verified"))
+        .when(F.col("ok"), F.lit("verified"))
         .otherwise(F.lit("modified"))
     )
-    return with_proof.select("key", status.alias("status"))
+    return checked.select("key", status.alias("status"))
 
 
 # Upper tree levels with at most this many nodes in total are broadcast when proofs are

@@ -270,7 +270,7 @@ def verify_proofs(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def tamper_audit_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every key of tree or store as verified, modified, missing or unexpected."""
     view = reader_view(spark, data_dir, out)
-    return M.audit(view.store, view.leaves, view.tree.proofs(), view.root)
+    return M.audit(view.store, view.leaves, view.tree, view.root)
 
 
 # --- the same answers in SQL ------------------------------------------------------------------------

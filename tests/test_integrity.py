@@ -98,11 +98,35 @@ def test_tampering_flags_exactly_the_changed_key(spark):
         "write_id bigint, wr_key string, wr_value string, written_at string",
     ).withColumn("written_at", F.to_timestamp("written_at"))
     updated = S.upsert_hashed(store, writes)
-    status = {r.key: r.status for r in M.audit(updated, tree.leaves, tree.proofs(), root).collect()}
+    status = {r.key: r.status for r in M.audit(updated, tree.leaves, tree, root).collect()}
     assert status == {"k1": "modified", "k2": "verified", "k3": "verified", "k4": "verified",
                       "k5": "verified", "new": "unexpected"}
     without_k2 = updated.where(F.col("key") != "k2")
-    assert {r.key: r.status for r in M.audit(without_k2, tree.leaves, tree.proofs(), root).collect()}["k2"] == "missing"
+    assert {r.key: r.status for r in M.audit(without_k2, tree.leaves, tree, root).collect()}["k2"] == "missing"
+
+
+@pytest.mark.parametrize(("n", "block_bits"), [(1, 2), (2, 1), (11, 1), (37, 2), (64, 3), (65, 10)])
+def test_digests_fold_to_the_root_only_at_their_own_leaf(spark, n, block_bits):
+    owner = spark.range(n).select(F.col("id").alias("seq"), F.concat(F.lit("key"), "id").alias("k"), F.concat(F.lit("value"), "id").alias("v"))
+    tree = M.build_tree(M.merkle_leaves(owner, "k", "v", [F.col("seq")]), block_bits=block_bits)
+    root = tree.root().first().root
+    leaves = tree.leaves.select("idx", "hash")
+    shifted = leaves.select(((F.col("idx") + 1) % n).alias("idx"), "hash")
+    nowhere = leaves.select(F.lit(None).cast("long").alias("idx"), "hash")
+    right = tree.verify(leaves, "hash", root)
+    assert right.where("verified").count() == n == right.count()
+    assert tree.verify(shifted, "hash", root).where("verified").count() == (n if n == 1 else 0)
+    assert tree.verify(nowhere, "hash", root).where("NOT verified").count() == n
+
+
+def test_rewriting_a_value_and_its_leaf_is_noticed(spark):
+    owner = owner_pairs(spark)
+    tree = build(owner)
+    forged = F.when(F.col("key") == "k2", F.sha2(F.lit("forged"), 256))
+    store = S.hashed(owner, "k", "v").withColumn("value_hash", F.coalesce(forged, "value_hash"))
+    leaves = tree.leaves.withColumn("hash", F.coalesce(forged, "hash"))
+    status = {r.key: r.status for r in M.audit(store, leaves, tree, tree.root().first().root).collect()}
+    assert status == {"k1": "verified", "k2": "modified", "k3": "verified", "k4": "verified", "k5": "verified"}
 
 
 def test_last_write_wins_and_duplicates_count_once(spark):
