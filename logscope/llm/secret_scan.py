@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 import string
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -74,6 +75,19 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def other_candidates(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Start and end of all candidates that overlap none of the sorted ``spans``."""
+    following = iter(spans)
+    end = 0  # the furthest end of all spans that begin before the candidate's end
+    ahead = next(following, None)
+    for m in CANDIDATE.finditer(text):
+        while ahead and ahead[0] < m.end():
+            end = max(end, ahead[2])
+            ahead = next(following, None)
+        if end <= m.start():
+            yield m.span()
+
+
 def _listed(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
@@ -82,11 +96,7 @@ def _scan(network: Network, rows: dict) -> dict:
     spans, candidates = [], []
     for k, text in enumerate(rows["text"]):
         spans.append(rule_spans(text))
-        candidates += [
-            (k, m.start(), m.end())
-            for m in CANDIDATE.finditer(text)
-            if not any(start < m.end() and m.start() < end for start, _, end in spans[k])
-        ]
+        candidates += [(k, start, end) for start, end in other_candidates(text, spans[k])]
     learned: list[list] = [[] for _ in spans]
     for first in range(0, len(candidates), 1024):
         some = candidates[first : first + 1024]
