@@ -9,7 +9,14 @@ from logscope.functions.hashing import text_digest
 from logscope.operators import store as S
 from logscope.plans import integrity
 from logscope.session import new_output_dir, read_table
-from logscope.streaming.common import batch_partition_writer, read_batches, run_available, table_stream
+from logscope.streaming.common import (
+    batch_partition_writer,
+    merging_writer,
+    read_batches,
+    read_current,
+    run_available,
+    table_stream,
+)
 
 _CHANGE_SCHEMA = "key string, value_hash string, written_at timestamp, write_id bigint"
 _ANSWER_SCHEMA = (
@@ -31,18 +38,21 @@ def store_upsert_stream(writes: DataFrame, changes_path: str, checkpoint: str) -
                 F.struct("written_at", "write_id"),
             ).alias("w")
         )
-        batch_partition_writer(changes_path)(winners.select("key", "w.value_hash", "w.written_at", "w.write_id"),
-                                             batch_id)
+        merging_writer(changes_path, _winners)(winners.select("key", "w.value_hash", "w.written_at", "w.write_id"),
+                                               batch_id)
 
     run_available(writes.writeStream.foreachBatch(write), checkpoint)
 
 
+def _winners(changes: DataFrame) -> DataFrame:
+    """The last write of each key."""
+    last = F.max_by(F.struct("value_hash", "written_at", "write_id"), F.struct("written_at", "write_id"))
+    return changes.groupBy("key").agg(last.alias("w")).select("key", "w.*")
+
+
 def merged_store(spark: SparkSession, base: DataFrame, changes_path: str) -> DataFrame:
     """The store as of now: the base snapshot merged with every change, last write winning."""
-    changes = read_batches(spark, changes_path, _CHANGE_SCHEMA)
-    winners = changes.groupBy("key").agg(
-        F.max_by(F.col("value_hash"), F.struct("written_at", "write_id")).alias("value_hash")
-    )
+    winners = _winners(read_current(spark, changes_path, _CHANGE_SCHEMA)).select("key", "value_hash")
     kept = base.join(winners.select("key"), "key", "left_anti")
     return kept.select("key", "value_hash").unionByName(winners)
 
