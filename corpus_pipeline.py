@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logscope.llm.decontamination import drop_quoting_documents
 from logscope.llm.line_templates import drop_recurring_lines
@@ -21,8 +22,9 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes lines out of the texts whose template recurs across documents."""
-    return drop_recurring_lines(docs)
+    """Takes lines out of the texts whose template recurs across documents; ``n_chars`` follows the text."""
+    shorter = drop_recurring_lines(docs)
+    return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

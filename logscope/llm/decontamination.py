@@ -18,8 +18,9 @@ from logscope.llm.texts import id_and_text, map_slices
 from logscope.session import read_table
 
 Q = 12
-#: An item counts as quoted where this many of its characters in a row (all, if it has fewer)
-#: occur with one edit in EDIT_SHARE characters at most.
+#: An item counts as quoted where a window of this many of its characters (all, if it has fewer)
+#: occurs with one edit in EDIT_SHARE characters at most. Windows begin every half window, so any
+#: quoted stretch of one and a half windows holds a whole one.
 WINDOW = 96
 EDIT_SHARE = 16
 #: Diagonals from one band to the next, more than the edits of a window. A band is twice as wide.
@@ -50,7 +51,10 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_quoting_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that quote no benchmark item, with all their columns."""
+    """The rows of ``docs`` that quote no benchmark item, with all their columns.
+
+    Rows that share a doc_id, null included, stay or go together.
+    """
     quoting = quoted_items(docs, benchmark).select(F.col("doc_id").alias("quoting_id")).distinct()
     return docs.join(quoting, docs["doc_id"].eqNullSafe(quoting["quoting_id"]), "left_anti")
 

@@ -50,11 +50,7 @@ def quality_report(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFr
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
     judged = measured.withColumn("base_failed", base_failed)
-    usual = (
-        judged.where(~F.col("base_failed"))
-        .groupBy(F.col("lang").alias("usual_lang"))
-        .agg(*(F.percentile_approx(name, 0.5).alias(f"usual_{name}") for name in ("chars_per_token", "fragment_share", "token_entropy")))
-    )
+    usual = _medians(judged.where(~F.col("base_failed")))
     distance = F.abs(F.col("chars_per_token") - F.col("usual_chars_per_token"))
     fits = (
         (distance <= FERTILITY_BAND * F.col("usual_chars_per_token"))
@@ -68,6 +64,19 @@ def quality_report(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFr
     )
 
 
+def _medians(judged: DataFrame) -> DataFrame:
+    """The median of each measure in each language, to three decimals.
+
+    Rows are counted per rounded value first: the few counts give the same medians on every run,
+    and no task receives more than them for a language that holds most of the documents.
+    """
+    names = ("chars_per_token", "fragment_share", "token_entropy")
+    values = F.explode(F.array(*(F.struct(F.lit(name).alias("name"), F.round(name, 3).alias("value")) for name in names)))
+    counts = judged.select("lang", values.alias("measure")).groupBy("lang", "measure").agg(F.count("*").alias("n"))
+    medians = (F.percentile(F.when(F.col("measure.name") == name, F.col("measure.value")), 0.5, F.col("n")).alias(f"usual_{name}") for name in names)
+    return counts.groupBy(F.col("lang").alias("usual_lang")).agg(*medians)
+
+
 def keep_good_documents(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFrame:
     """The rows of ``docs`` whose document passes :func:`quality_report`, with all their columns.
 

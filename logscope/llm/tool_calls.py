@@ -36,7 +36,8 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
       ``wrong type NAME``.
 
     Equal rows count once. Of different calls or results with one id the earliest turn is used (ties:
-    the least name and arguments). Ids of null link with nothing and such rows are left out. A result
+    the least name and arguments), and of different tools with one name the one whose sorted parameters
+    come first. Ids of null link with nothing and such rows are left out. A result
     without a call gives a row with a null name. Other columns are ignored.
     """
     key = ["conv_id", "call_id"]
@@ -48,7 +49,9 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     linked = staged(
         calls.join(results.hint("shuffle_hash"), key, "full").select(*key, "call.*", "n_calls", "result.content", "n_results"), "linked-calls"
     )
-    described = tools.select(F.col("name").alias("tool"), "parameters", "required").dropDuplicates(["tool"])
+    # maps have no order; their sorted entries do
+    schema, order = F.struct("parameters", "required"), F.struct(F.array_sort(F.map_entries("parameters")), "required")
+    described = tools.groupBy(F.col("name").alias("tool")).agg(F.min_by(schema, order).alias("schema")).select("tool", "schema.*")
     judged = (
         linked.join(_depths(linked), key, "left")
         .join(described, F.col("name") == F.col("tool"), "left")

@@ -12,6 +12,7 @@ def test_stages_hand_on_documents(spark, small_dir):
         docs = stage(spark, docs, small_dir).cache()
         assert docs.dtypes == first.dtypes, name
         assert 0 < docs.count() <= count, name
+        assert docs.where("n_chars != length(text)").isEmpty(), name
         count = docs.count()
     packed = STAGES[-1][1](spark, docs, small_dir)
     assert packed.select("doc_id").distinct().count() == count

@@ -55,3 +55,12 @@ def test_problems(found):
 def test_depths_order_calls_after_what_they_need(found):
     assert [found[2, f"c{k}"]["depth"] for k in range(40)] == list(range(40))
     assert (found[1, "b"]["depth"], found[1, "c"]["depth"], found[1, "d"]["depth"]) == (1, 0, None)
+
+
+def test_tools_that_share_a_name_have_a_defined_schema(spark):
+    calls = spark.createDataFrame([(1, "a", 0, "find", "{}", None)], "conv_id long, call_id string, turn long, name string, arguments string, after_id string")
+    results = spark.createDataFrame([(1, "a", 1, "ok")], "conv_id long, call_id string, turn long, content string")
+    tools = [("find", {"text": "string"}, ["text"]), ("find", {"after": "string"}, ["after"]), (None, {}, None)]
+    for rows in (tools, tools[::-1]):
+        described = spark.createDataFrame(rows, "name string, parameters map<string,string>, required array<string>")
+        assert format_tool_calls(calls, results, described).first()["problems"] == ["missing after"]
