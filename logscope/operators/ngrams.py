@@ -55,6 +55,12 @@ def char_ngram_counts(df: DataFrame, col: str = "line", n: int = 3, drop_last: b
     return grams.groupBy("ngram").agg(F.count(F.lit(1)).alias("freq"))
 
 
+def ngram_index(df: DataFrame, file: str, line_no: str, col: str = "line", n: int = 3) -> DataFrame:
+    """Which files hold each gram, how often, and the first line there: ``(ngram, <file>, freq, first_line)``."""
+    grams = df.select(file, line_no, F.explode(ngram_column(col, n, drop_last=False)).alias("ngram"))
+    return grams.groupBy("ngram", file).agg(F.count(F.lit(1)).alias("freq"), F.min(line_no).cast("int").alias("first_line"))
+
+
 def top_ngrams(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent grams, ties by gram in code-point order, ranked 1..k."""
     return top_k(counts, k, [F.desc("freq"), F.asc("ngram")])

@@ -44,6 +44,17 @@ def char_ngram_counts_full(spark: SparkSession, data_dir: str, n: int = 3) -> Da
     return ngrams.char_ngram_counts(_lines(spark, data_dir), "line", n, drop_last=False)
 
 
+def ngram_index_job(spark: SparkSession, data_dir: str, n: int = 3, out: str | None = None) -> DataFrame:
+    """Writes an index of the files that hold each gram, so that a text search opens only files that can match.
+
+    Files of the index are sorted by gram: a lookup skips the row groups that cannot hold it.
+    """
+    path = out or new_output_dir(spark, "ngram-index")
+    index = ngrams.ngram_index(_lines(spark, data_dir), "file_path", "line_no", "line", n)
+    index.sortWithinPartitions("ngram", "file_path").write.mode("errorifexists").parquet(path)
+    return spark.read.schema(index.schema).parquet(path)
+
+
 def top_ngrams(spark: SparkSession, data_dir: str, n: int = 3, k: int = 100) -> DataFrame:
     return ngrams.top_ngrams(ngrams.char_ngram_counts(_lines(spark, data_dir), "line", n, drop_last=True), k)
 
