@@ -22,6 +22,8 @@ MIN_DOCUMENTS = 10
 COPIES_PER_DOCUMENT = 10
 #: Least share of a template's tokens that don't vary.
 CONSTANT_SHARE = 0.6
+#: Most of a template's documents that may have the same token in a place that varies.
+FIELD_SHARE = 0.5
 
 VARIABLE = "<*>"
 
@@ -59,21 +61,38 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         F.posexplode(F.split("line", " ")).alias("place", "token"),
     ).withColumn("token_key", F.xxhash64("branch", "place", "token"))
     tokens = staged(tokens.drop("place", "token"), "line-tokens")
-    constant = _recurring(tokens, "token_key")
-    # a template is its branch and constant tokens with their places; the sum of hashes stands for them
-    templates = (
-        tokens.join(constant, "token_key")
+    known = (
+        tokens.join(_recurring(tokens, "token_key"), "token_key")
         .groupBy("in_doc", "in_text", "context", "line_no", "branch", "n_tokens")
-        .agg(F.count("*").alias("n_constant"), F.bit_xor("token_key").alias("constants"))
-        .where(F.col("n_constant") >= CONSTANT_SHARE * F.col("n_tokens"))
-        .withColumn("template", F.xxhash64("branch", "constants"))
+        .agg(F.collect_list(F.struct("documents", "token_key")).alias("known"))
+        .where(F.size("known") >= CONSTANT_SHARE * F.col("n_tokens"))
     )
-    templates = staged(templates, "varied-templates")
-    same = templates.join(_recurring(templates, "template"), "template", "left_semi")
+    templates = staged(_templates(known), "varied-templates")
+    same = templates.join(_recurring(templates, "template"), "template").where(F.col("field_documents") <= FIELD_SHARE * F.col("documents"))
     place = ["in_doc", "in_text", "line_no"]
     return lines.join(literals, "literal", "left_semi").select(*place).unionAll(same.select(*place))
 
 
+def _templates(known: DataFrame) -> DataFrame:
+    """The templates that each line may have, and the documents with the most common token in their fields.
+
+    Common names recur in many documents, too, but in far fewer than the words around them. So a line
+    is cut wherever its tokens, the most common ones first, become much rarer: those before the cut
+    are constant, the others are fields. Tokens that don't recur are always fields.
+    """
+    ranked = known.withColumn("known", F.sort_array("known", asc=False))
+    cuts = ranked.select(
+        "*", F.explode(F.sequence(F.ceil(CONSTANT_SHARE * F.col("n_tokens")).cast("int"), F.size("known"))).alias("n_constant")
+    )
+    next_documents = F.coalesce(F.get("known", F.col("n_constant"))["documents"], F.lit(0))
+    cuts = cuts.withColumn("field_documents", next_documents).where(
+        F.col("field_documents") <= FIELD_SHARE * F.get("known", F.col("n_constant") - 1)["documents"]
+    )
+    # the branch and the constant tokens with their places; the sum of hashes stands for them
+    constants = F.aggregate(F.slice("known", 1, F.col("n_constant")), F.lit(0).cast("long"), lambda sum_, token: sum_.bitwiseXOR(token["token_key"]))
+    return cuts.select("in_doc", "in_text", "context", "line_no", "field_documents", F.xxhash64("branch", constants).alias("template"))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """All lines with a token, with the keys of their branch and of their literal template."""
     text = docs["text"]
@@ -99,10 +118,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _recurring(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in enough unrelated documents."""
+    """The values of ``key`` that occur in enough unrelated documents, and in how many."""
     contexts = rows.groupBy(key, "context").agg(F.count("*").alias("copies"))
     found = contexts.groupBy(key).agg(F.count("*").alias("documents"), F.max("copies").alias("most"))
-    return found.where(_enough(F.col("documents"), F.col("most"))).select(key)
+    return found.where(_enough(F.col("documents"), F.col("most"))).select(key, "documents")
 
 
 def _enough(documents: Column, most: Column) -> Column:
