@@ -17,9 +17,11 @@ from logscope.session import read_table, staged
 DEPTH = 3
 #: Unrelated documents in which a template must occur.
 MIN_DOCUMENTS = 10
-#: Copies of one text count once. Beside the largest group of copies with a template, there must be
-#: at least one unrelated document for so many copies: near copies differ now and then, too.
+#: Copies of one text count once. Near copies mostly have the same least hash; where there are more
+#: lines with the most common one than this for each other, the documents themselves are compared.
 COPIES_PER_DOCUMENT = 10
+#: Least hashes by which documents are compared. Near copies have more than half of them in common.
+SKETCH = 16
 #: Least share of a template's tokens that don't vary.
 CONSTANT_SHARE = 0.6
 #: Most of a template's documents that may have the same token in a place that varies.
@@ -50,10 +52,10 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``in_doc``, ``in_text`` (hash) and ``line_no`` from 0 of all lines whose template recurs."""
     lines = staged(_lines(docs), "lines")
-    literals = staged(_recurring(lines, "literal"), "recurring-lines")
+    literals = staged(_recurring(docs, lines, "literal"), "recurring-lines")
     # a line no longer than the leading tokens has nothing to generalise
     longer = lines.where(F.col("n_tokens") > DEPTH)
-    branches = staged(_recurring(longer, "branch"), "recurring-branches")
+    branches = staged(_recurring(docs, longer, "branch"), "recurring-branches")
 
     varied = longer.join(literals, "literal", "left_anti").join(branches, "branch", "left_semi")
     tokens = varied.select(
@@ -62,13 +64,13 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     ).withColumn("token_key", F.xxhash64("branch", "place", "token"))
     tokens = staged(tokens.drop("place", "token"), "line-tokens")
     known = (
-        tokens.join(_recurring(tokens, "token_key"), "token_key")
+        tokens.join(_recurring(docs, tokens, "token_key"), "token_key")
         .groupBy("in_doc", "in_text", "context", "line_no", "branch", "n_tokens")
         .agg(F.collect_list(F.struct("documents", "token_key")).alias("known"))
         .where(F.size("known") >= CONSTANT_SHARE * F.col("n_tokens"))
     )
     templates = staged(_templates(known), "varied-templates")
-    same = templates.join(_recurring(templates, "template"), "template").where(F.col("field_documents") <= FIELD_SHARE * F.col("documents"))
+    same = templates.join(_recurring(docs, templates, "template"), "template").where(F.col("field_documents") <= FIELD_SHARE * F.col("documents"))
     place = ["in_doc", "in_text", "line_no"]
     return lines.join(literals, "literal", "left_semi").select(*place).unionAll(same.select(*place))
 
@@ -96,14 +98,12 @@ def _templates(known: DataFrame) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     """All lines with a token, with the keys of their branch and of their literal template."""
     text = docs["text"]
-    words = F.split(text, " ")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.xxhash64(a, b))
     # what holds for a whole document is computed below the explosion, once
     whole = docs.select(
         docs["doc_id"].alias("in_doc"),
         F.xxhash64(text).alias("in_text"),
         # near copies mostly have the same least hash of a word pair
-        F.array_min(pairs).alias("context"),
+        F.array_min(_pairs(text)).alias("context"),
         F.split(F.translate(text, "\t\r", "  "), "\n").alias("lines"),
     )
     lines = whole.select("in_doc", "in_text", "context", F.posexplode("lines").alias("line_no", "raw"))
@@ -117,15 +117,39 @@ def _lines(docs: DataFrame) -> DataFrame:
     ).withColumn("branch", F.xxhash64("n_tokens", F.substring_index("line", " ", DEPTH)))
 
 
-def _recurring(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in enough unrelated documents, and in how many."""
-    contexts = rows.groupBy(key, "context").agg(F.count("*").alias("copies"))
-    found = contexts.groupBy(key).agg(F.count("*").alias("documents"), F.max("copies").alias("most"))
-    return found.where(_enough(F.col("documents"), F.col("most"))).select(key, "documents")
+def _pairs(text: Column) -> Column:
+    """A hash of each word with the next one."""
+    words = F.split(text, " ")
+    return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.xxhash64(a, b))
 
 
-def _enough(documents: Column, most: Column) -> Column:
-    return (documents >= MIN_DOCUMENTS) & (documents * COPIES_PER_DOCUMENT >= most)
+def _recurring(docs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur in enough unrelated documents, and with how many least hashes."""
+    contexts = rows.groupBy(key, "context").agg(F.count("*").alias("copies"))
+    found = contexts.groupBy(key).agg(F.count("*").alias("documents"), F.max("copies").alias("most"), F.sum("copies").alias("rows"))
+    found = staged(found.where(F.col("rows") >= MIN_DOCUMENTS), "frequent")
+    clear = (F.col("documents") >= MIN_DOCUMENTS) & (F.col("documents") * COPIES_PER_DOCUMENT >= F.col("most"))
+    unclear = found.where(~clear).select(key, "documents")
+    return found.where(clear).select(key, "documents").unionAll(unclear.join(_in_unrelated(docs, rows, unclear, key), key, "left_semi"))
+
+
+def _in_unrelated(docs: DataFrame, rows: DataFrame, unclear: DataFrame, key: str) -> DataFrame:
+    """Those values of ``key`` in ``unclear`` for which enough documents are found that are no copies of each other."""
+    some = staged(rows.join(unclear, key, "left_semi").groupBy(key, "in_text").agg(F.count("*").alias("copies")), "compared-documents")
+    texts = docs.select(F.xxhash64(docs["text"]).alias("in_text"), docs["text"].alias("text"))
+    texts = texts.join(some.select("in_text").distinct(), "in_text", "left_semi")
+    sketches = texts.select("in_text", F.slice(F.sort_array(F.array_distinct(_pairs(F.col("text")))), 1, SKETCH).alias("sketch")).distinct()
+    # near copies mostly end their sketches alike, too; unrelated documents do not, even if their least hash is from the line
+    some = some.join(sketches, "in_text").groupBy(key, F.element_at("sketch", -1).alias("last")).agg(F.min("sketch").alias("sketch"), F.sum("copies").alias("copies"))
+
+    def add(chosen: Column, other: Column) -> Column:
+        sketch = other["sketch"]
+        related = F.exists(chosen, lambda one: 2 * F.size(F.array_intersect(one, sketch)) > F.greatest(F.size(one), F.size(sketch)))
+        return F.when((F.size(chosen) >= MIN_DOCUMENTS) | related, chosen).otherwise(F.concat(chosen, F.array(sketch)))
+
+    compared = some.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("copies", "sketch")), asc=False).alias("others"))
+    unrelated = F.aggregate("others", F.array().cast("array<array<bigint>>"), add)
+    return compared.where(F.size("others") >= MIN_DOCUMENTS).where(F.size(unrelated) >= MIN_DOCUMENTS).select(key)
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
