@@ -38,8 +38,19 @@ RECALL = 0.98
 
 #: Characters before the candidate, of it, and after it that the network sees.
 BEFORE, INSIDE, AFTER = 24, 40, 8
+#: Characters from one view of a longer candidate to the next.
+SLIDE = 8
 WIDTH, FILTERS = 5, 16
 
+#: Words that addresses, file names and code are full of, whatever the corpus is about.
+_COMMON = """about account admin archive article author blog book category client code common config contact content data
+default details document download event example file final first gallery garden group guide header health help history
+home image index info issue item journal language library list local login mail main media member message music name
+network news office online order page people photo picture post press privacy product profile program project public
+question record report research result review school science search section server service shop site source start
+story student summary support system table team test text time title topic travel update upload user version video
+week work world year your""".split()
+
 _ALPHABET = string.ascii_letters + string.digits + " +/_.=-:\"'@"
 _CLASS = {c: k + 2 for k, c in enumerate(_ALPHABET)}  # 0: beyond the text, 1: any other character
 _CLASSES = len(_ALPHABET) + 2
@@ -100,8 +111,7 @@ def _scan(network: Network, rows: dict) -> dict:
     learned: list[list] = [[] for _ in spans]
     for first in range(0, len(candidates), 1024):
         some = candidates[first : first + 1024]
-        views = np.array([view(rows["text"][k], start, end) for k, start, end in some])
-        for (k, start, end), secret in zip(some, network.is_secret(views), strict=True):
+        for (k, start, end), secret in zip(some, _judged(network, [(rows["text"][k], start, end) for k, start, end in some]), strict=True):
             if secret:
                 learned[k].append((start, 3, end))
     base = [_listed(some) for some in spans]
@@ -114,8 +124,25 @@ def _scan(network: Network, rows: dict) -> dict:
     }
 
 
+def _judged(network: Network, candidates: list[tuple[str, int, int]]) -> np.ndarray:
+    """Whether each candidate (text, start, end) has a part that the network takes for a secret."""
+    parts = [(k, text, at, end) for k, (text, start, end) in enumerate(candidates) for at in view_starts(start, end)]
+    secret = np.zeros(len(candidates), dtype=bool)
+    for first in range(0, len(parts), 1024):
+        some = parts[first : first + 1024]
+        found = network.is_secret(np.array([view(text, at, end) for _, text, at, end in some]))
+        secret[[k for (k, *_), yes in zip(some, found, strict=True) if yes]] = True
+    return secret
+
+
+def view_starts(start: int, end: int) -> list[int]:
+    """Where the views of a candidate begin, so that they cover all of it and overlap."""
+    last = max(start, end - INSIDE)
+    return [*range(start, last, SLIDE), last]
+
+
 def view(text: str, start: int, end: int) -> list[int]:
-    """What the network sees of a candidate: classes of the characters before, in and after it."""
+    """What the network sees of a candidate from ``start`` on: classes of the characters before, in and after it."""
     parts = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0"), text[start : min(end, start + INSIDE)].ljust(INSIDE, "\0"), text[end : end + AFTER].ljust(AFTER, "\0")
     return [0 if c == "\0" else _CLASS.get(c, 1) for part in parts for c in part]
 
@@ -127,12 +154,19 @@ def labelled_findings(passages: list[str], count: int = FINDINGS, seed: int = 7)
     def some(alphabet: str, low: int, high: int | None = None) -> str:
         return "".join(rng.choice(list(alphabet), rng.integers(low, (high or low) + 1)))
 
+    known = sorted({w.lower() for passage in passages for w in re.findall(r"(?<![^ ])[A-Za-z]{3,}(?=[ ,.])", passage)})
+    long = sorted({m.group() for passage in passages for m in CANDIDATE.finditer(passage) if m.group().strip(".-").isalpha()})
+
     def word() -> str:
-        return some(string.ascii_lowercase, 3, 9)
+        words = known if known and rng.random() < 0.6 else _COMMON
+        return words[rng.integers(len(words))]
 
     def number(most: int = 4) -> str:
         return some(string.digits, 1, most)
 
+    def code() -> str:
+        return some(string.ascii_uppercase + string.digits, 6, 11)
+
     letters = string.ascii_letters + string.digits
     secret = [
         lambda: some("gx", 2) + some("hop", 1) + "_" + some(letters, 30, 40),
@@ -141,10 +175,12 @@ def labelled_findings(passages: list[str], count: int = FINDINGS, seed: int = 7)
         lambda: some(letters + "+/", 20, 44) + some("=", 0, 2),
         lambda: some(letters, 16, 40),
         lambda: some(string.ascii_uppercase + string.digits, 16, 32),
+        lambda: some(string.ascii_letters, 16, 32),
+        lambda: some(string.ascii_lowercase, 16, 20),
     ]
     harmless = [
         lambda: f"{word()}-{word()}-{number()}.{some('hptx', 3)}",
-        lambda: f"{word()}{number(2)}.{word()}.{some(string.ascii_lowercase, 2, 3)}",
+        lambda: f"{word()}{number(2)}.{word()}.{("com", "org", "net", some(string.ascii_lowercase, 2))[rng.integers(4)]}",
         lambda: f"{word()}/{number()}/{number(2)}/{word()}.html",
         lambda: f"20{some(string.digits, 2)}-{some(string.digits, 2)}-{some(string.digits, 2)}T{number(2)}",
         lambda: f"{word()}_{word()}_{word()}{number(2)}",
@@ -153,20 +189,32 @@ def labelled_findings(passages: list[str], count: int = FINDINGS, seed: int = 7)
         lambda: f"{number(3)}.{number(3)}.{number(3)}.{number(3)}.{word()}",
         lambda: f"{word()}...{number()}.{word()}",
         lambda: f"+{some(string.digits, 2)}-{some(string.digits, 3)}-{some(string.digits, 7)}",
-        lambda: word() + some(string.ascii_lowercase, 8, 12) + number(2),
+        lambda: word() + word() + word() + number(2),
+        lambda: long[rng.integers(len(long))] if long else word() + word(),
+        lambda: f"{word()}-{word()}-{word()}",
+        lambda: f"{word().title()}{word().title()}/{word().upper()}",
+        lambda: f"{word()}...{word()}",
+        lambda: (long[rng.integers(len(long))] if long else word() + word()).upper(),
     ]
     names = ["key", "auth", "credential", "Bearer", "pwd", "private", "client", "access"]
     views, labels = [], []
     for k in range(count):
         label = k % 2
         value = (secret, harmless)[1 - label][rng.integers(len((secret, harmless)[1 - label]))]()
-        value = value if len(value) >= 12 else value.ljust(12, "0")
+        value = value if len(value) >= 12 else value.ljust(12, ".")
         passage = passages[rng.integers(len(passages))]
         at = int(rng.integers(len(passage) + 1))
         before = passage[:at] + " "
         if rng.random() < (0.5 if label else 0.1):  # names come with harmless values now and then
             before += names[rng.integers(len(names))] + str(rng.choice([": ", "=", ' = "', " "]))
-        views.append(view(before + value + " " + passage[at:], len(before), len(before) + len(value)))
+        start = len(before)
+        if rng.random() < 0.3:  # at the end of a path, as in the address of a web hook
+            before += f"//{word()}.{word()}.com/" + "".join(f"{(word, code)[rng.integers(2)]()}/" for _ in range(rng.integers(1, 5)))
+        end = len(before) + len(value)
+        # a secret at the end of a path is in the last view; all views of a harmless string are harmless
+        starts = view_starts(start, end)
+        seen = starts[rng.integers(len(starts))] if not label else starts[-1] if start < len(before) else start
+        views.append(view(before + value + " " + passage[at:], seen, end))
         labels.append(label)
     return np.array(views), np.array(labels)
 
