@@ -19,8 +19,7 @@ from logscope.session import read_table
 
 Q = 12
 #: An item counts as quoted where a window of this many of its characters (all, if it has fewer)
-#: occurs with one edit in EDIT_SHARE characters at most. Windows begin every half window, so any
-#: quoted stretch of one and a half windows holds a whole one.
+#: occurs with one edit in EDIT_SHARE characters at most, wherever in the item it begins.
 WINDOW = 96
 EDIT_SHARE = 16
 #: Diagonals from one band to the next, more than the edits of a window. A band is twice as wide.
@@ -119,10 +118,10 @@ class _Search:
         if self.index is None:
             self._build()
         codes, begins = _joined(rows["text"], self.longest + 2 * STEP)
-        item, diagonal = self._dense_bands(_grams(codes))
+        bands = self._dense_bands(_grams(codes))
         out: list[list[int]] = []
         last = None
-        for row, number, start, end, edits in sorted(self._aligned(codes, begins, item, diagonal)):
+        for row, number, start, end, edits in sorted(self._aligned(codes, begins, bands)):
             if last == (row, number) and start <= out[-1][3]:
                 out[-1][3:] = max(out[-1][3], end), min(out[-1][4], edits)
             else:
@@ -130,8 +129,8 @@ class _Search:
                 last = row, number
         return dict(zip(("doc_id", "item_id", "start", "end", "edits"), zip(*out, strict=True) if out else [[]] * 5, strict=True))
 
-    def _dense_bands(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items and the first diagonals of the bands that share enough q-grams with them."""
+    def _dense_bands(self, grams: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Item, first diagonal and the shared q-grams' places in the item, of bands that share enough with it."""
         at = np.flatnonzero(self.known[grams >> np.uint64(42)])
         near = np.minimum(np.searchsorted(self.index, grams[at]), len(self.index) - 1)
         exact = self.index[near] == grams[at]
@@ -142,29 +141,52 @@ class _Search:
         place = self.places[np.repeat(self.first[near], times) + nth]
         item = np.searchsorted(self.starts, place, side="right") - 1
         band = (np.repeat(at, times) - (place - self.starts[item])) // STEP
-        keys, shared = np.unique(np.concatenate([item << 40 | band, item << 40 | (band - 1)]), return_counts=True)
-        item = keys >> 40
-        dense = shared >= self.shared[item]
-        return item[dense], (keys[dense] & ((1 << 40) - 1)) * STEP
-
-    def _aligned(self, codes: np.ndarray, begins: np.ndarray, item: np.ndarray, diagonal: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        keys, hit, shared = np.unique(np.concatenate([item << 40 | band, item << 40 | (band - 1)]), return_inverse=True, return_counts=True)
+        dense = np.flatnonzero(shared >= self.shared[keys >> 40])
+        places = np.tile(place - self.starts[item], 2)[np.argsort(hit, kind="stable")]
+        ends = np.cumsum(shared)
+        for k in dense.tolist():
+            yield int(keys[k] >> 40), int(keys[k] & ((1 << 40) - 1)) * STEP, places[ends[k] - shared[k] : ends[k]]
+
+    def _offsets(self, number: int, places: np.ndarray) -> list[int]:
+        """Where the windows of an item begin that hold enough of the shared q-grams.
+
+        Of windows amid an exact copy, one in half a window is enough.
+        """
+        window, length = int(self.window[number]), len(self.items[number][1])
+        there = np.zeros(length - Q + 2, dtype=np.int64)
+        there[places + 1] = 1
+        before, grams = np.cumsum(there), window - Q + 1
+        shared = before[grams:] - before[:-grams]
+        inside = np.zeros(len(shared), dtype=bool)
+        inside[1:-1] = (shared[:-2] == grams) & (shared[1:-1] == grams) & (shared[2:] == grams)
+        inside[:: WINDOW // 2] = False
+        return np.flatnonzero((shared >= self.shared[number]) & ~inside).tolist()
+
+    def _aligned(self, codes: np.ndarray, begins: np.ndarray, bands: Iterator[tuple[int, int, np.ndarray]]) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item, start, end and edits of each window of the items that really occurs."""
         tasks: dict[int, list[tuple[int, int, int]]] = {}
-        for number, first in zip(item.tolist(), diagonal.tolist(), strict=True):
-            window, length = int(self.window[number]), len(self.items[number][1])
-            for offset in {*range(0, length - window + 1, WINDOW // 2), length - window}:
-                tasks.setdefault(window, []).append((number, offset, first))
+        for number, first, places in bands:
+            window = int(self.window[number])
+            some = tasks.setdefault(window, [])
+            some += [(number, offset, first) for offset in self._offsets(number, places)]
+            while len(some) >= 4096:
+                yield from self._align(codes, begins, window, some[:4096])
+                del some[:4096]
         for window, some in tasks.items():
-            for k in range(0, len(some), 4096):
-                number, offset, first = np.array(some[k : k + 4096]).T
-                pattern = self.codes[(self.starts[number] + offset)[:, None] + np.arange(window)]
-                text = codes[(first + offset)[:, None] + np.arange(window + 2 * STEP)]
-                edits, shift = banded_edits(pattern, text)
-                for n in np.flatnonzero(edits <= self.edits[number]):
-                    start = int(first[n] + offset[n] + shift[n])
-                    row = int(np.searchsorted(begins, start + window // 2, side="right")) - 1
-                    start = max(0, start - int(begins[row]))
-                    yield row, int(number[n]), start, start + window, int(edits[n])
+            if some:
+                yield from self._align(codes, begins, window, some)
+
+    def _align(self, codes: np.ndarray, begins: np.ndarray, window: int, some: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
+        number, offset, first = np.array(some).T
+        pattern = self.codes[(self.starts[number] + offset)[:, None] + np.arange(window)]
+        text = codes[(first + offset)[:, None] + np.arange(window + 2 * STEP)]
+        edits, shift = banded_edits(pattern, text)
+        for n in np.flatnonzero(edits <= self.edits[number]):
+            start = int(first[n] + offset[n] + shift[n])
+            row = int(np.searchsorted(begins, start + window // 2, side="right")) - 1
+            start = max(0, start - int(begins[row]))
+            yield row, int(number[n]), start, start + window, int(edits[n])
 
 
 def banded_edits(pattern: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
