@@ -1,7 +1,7 @@
 """Secret scan: fixed rules, and a small character network for what they miss.
 
 The rules find assigned secrets, access keys and long hexadecimal strings. Every other string that
-could be a credential (12 characters or more with a digit among them) is judged together with its
+could be a credential (12 characters or more, not only signs) is judged together with its
 surroundings by a convolutional network in numpy. It is trained anew for each scan, on a bounded
 number of labelled findings: credentials and harmless strings in known formats, made at random and
 set into passages of the scanned corpus. Its scores are calibrated on held-out findings, and the
@@ -26,7 +26,7 @@ from logscope.session import read_table
 ASSIGNED = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{12,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[+/_.=-]*[A-Za-z0-9])[A-Za-z0-9+/_.=-]{12,}")
 KINDS = ("assign", "access", "hex", "learned")
 MIN_ASSIGNED = 12
 
