@@ -111,7 +111,9 @@ def _compare(docs: DataFrame, sets: DataFrame) -> DataFrame:
     crowded = staged(_met(paths), "buckets")
     wanted = crowded.select("set_id").distinct().join(sets.select("set_id", "copy_of", "copies"), "set_id")
     texts = id_and_text(docs).withColumnRenamed("doc_id", "id").join(wanted, F.col("id").eqNullSafe(F.col("copy_of")))
-    bodies = staged(map_slices(texts.select("set_id", "copies", "text"), _bodies, "set_id long, copies long, shingles binary"), "set-bodies")
+    bodies = map_slices(texts.select("set_id", "copies", "text"), _bodies, "set_id long, copies long, shingles binary")
+    # a repeated row brings its set again
+    bodies = staged(bodies.dropDuplicates(["set_id"]), "set-bodies")
 
     ready = crowded.where("NOT split")
     for _ in range(SPLITS):
@@ -195,7 +197,6 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _in_bucket(path: int, low: int, high: int, bucket: pd.DataFrame) -> Iterator[tuple[int, int, int]]:
     """Compares all sets of a bucket, or of two of its blocks."""
-    bucket = bucket.drop_duplicates("set_id")  # a repeated doc_id brings its set twice
     ids, copies, block = bucket["set_id"].to_numpy(), bucket["copies"].to_numpy(), bucket["block"].to_numpy()
     bodies = [np.frombuffer(body, dtype=np.uint32) for body in bucket["shingles"]]
     sizes = np.array([len(body) for body in bodies])
