@@ -24,12 +24,19 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     return counts.where(F.col("_n") >= threshold).select(key)
 
 
+def requested(table: DataFrame, key: str, requests: DataFrame, req_key: str) -> DataFrame:
+    """The rows of ``table`` that some request asks for; few requested keys are broadcast, so the table is only scanned."""
+    asked = requests.select(F.col(req_key).alias("_asked_key")).distinct()
+    return table.join(asked, F.col(key) == F.col("_asked_key"), "left_semi")
+
+
 def lookup_join(requests: DataFrame, table: DataFrame, req_key: str, key: str, split_hot: bool = True) -> DataFrame:
     """``requests`` left-joined to ``table`` (unique on ``key``), every request kept once.
 
     Requests for hot keys are answered from a broadcast of the table rows for those keys
     only (bounded by the number of hot keys); all other requests use a shuffle join, in
     which no key holds more than ``HOT_SHARE`` of the rows. Null request keys match nothing.
+    ``table`` is stored on the way: narrow a large one with :func:`requested` first.
     """
     renamed = table.withColumnRenamed(key, "_lookup_key") if key != "_lookup_key" else table
     cond = F.col(req_key) == F.col("_lookup_key")

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.hashing import pair_digest, text_digest
+from logscope.operators.joins import lookup_join, requested
 from logscope.operators.numbering import dense_index
 from logscope.session import staged
 
@@ -218,6 +219,26 @@ def build_tree(leaves: DataFrame, block_bits: int = BLOCK_BITS) -> MerkleTree:
     return tree
 
 
+def group_roots(leaves: DataFrame, group: str, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """``(group, n_leaves, root)``: a tree of its own over each group's leaves ``(group, idx, hash)``.
+
+    ``idx`` is dense within the group. All trees grow together: each round folds aligned blocks of
+    every group, so a million small groups take one round and a large group is split over many
+    tasks. A group that is down to one node passes through unchanged, as an unpaired node does.
+    """
+    nodes = leaves.select(group, "idx", "hash", F.lit(1).cast("bigint").alias("n_leaves"))
+    while True:
+        grouped = nodes.groupBy(group, F.shiftright("idx", block_bits).alias("blk")).agg(
+            F.array_sort(F.collect_list(F.struct("idx", "hash"))).alias("_nodes"), F.sum("n_leaves").alias("n_leaves")
+        )
+        folded = F.aggregate(
+            F.sequence(F.lit(1), F.lit(block_bits)), F.transform("_nodes", lambda x: x["hash"]), lambda level, _: _fold_level(level)
+        )
+        nodes = staged(grouped.select(group, F.col("blk").alias("idx"), F.get(folded, 0).alias("hash"), "n_leaves"), "group-blocks")
+        if nodes.where("idx > 0").isEmpty():
+            return nodes.select(group, "n_leaves", F.col("hash").alias("root"))
+
+
 def fold_proof(value_hash: Column, proof: Column) -> Column:
     """The root implied by a digest and its proof (left steps hash on the left)."""
     return F.aggregate(
@@ -238,9 +259,8 @@ def verified(value_hash: Column, proof: Column, trusted_root: str) -> Column:
 def leaf_index(leaves: DataFrame, requests: DataFrame, req_key: str = "req_key",
                keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """The leaf position of each requested key, null when it has no leaf."""
-    from logscope.operators.joins import lookup_join
-
-    answered = lookup_join(requests.select(*keep, req_key), leaves.select("key", "idx"), req_key, "key")
+    asked = requests.select(*keep, req_key)
+    answered = lookup_join(asked, requested(leaves.select("key", "idx"), "key", asked, req_key), req_key, "key")
     return answered.select(*keep, req_key, "idx")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.hashing import text_digest
-from logscope.operators.joins import lookup_join
+from logscope.operators.joins import lookup_join, requested
 
 
 class StoreInputError(ValueError):
@@ -87,5 +87,5 @@ def lookup_keys(store: DataFrame, requests: DataFrame, req_key: str = "req_key",
     Keys compare exactly. Every request gives one row, repeated requests included.
     """
     asked = requests.select(*keep, req_key)
-    answered = lookup_join(asked, store, req_key, "key")
+    answered = lookup_join(asked, requested(store, "key", asked, req_key), req_key, "key")
     return answered.select(*keep, req_key, "value_hash")
