@@ -16,7 +16,8 @@ BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _ranks(folder: str | None, name: str) -> dict[bytes, int]:
+def read_ranks(folder: str | None, name: str) -> dict[bytes, int]:
+    """The rank of every token in a rank file; ``folder`` defaults to the environment's TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as lines:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
@@ -27,13 +28,13 @@ def encoder(folder: str | None = None, name: str = BYTE_VOCABULARY) -> tiktoken.
 
     Special tokens' strings in a text are ordinary text.
     """
-    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=_ranks(folder, name), special_tokens={})
+    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(folder, name), special_tokens={})
 
 
 @lru_cache(maxsize=4)
 def fragment_ids(folder: str | None = None, name: str = BYTE_VOCABULARY) -> np.ndarray:
     """For each id, whether it is a fragment of a character: bytes the vocabulary fell back to."""
-    ranks = _ranks(folder, name)
+    ranks = read_ranks(folder, name)
     found = np.zeros(max(ranks.values()) + 1, dtype=bool)
     for piece, rank in ranks.items():
         try:
