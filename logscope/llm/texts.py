@@ -31,16 +31,17 @@ def map_slices(rows: DataFrame, function: Callable[[dict], dict], schema: str) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = to_arrow_schema(fields)
         for batch in batches:
-            for part in _slices(batch):
+            for part in slices(batch):
                 yield pa.RecordBatch.from_pydict(function(part.to_pydict()), schema=target)
 
     return rows.mapInArrow(run, fields)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of bounded size, or of one row."""
     if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
         half = batch.num_rows // 2
-        yield from _slices(batch.slice(0, half))
-        yield from _slices(batch.slice(half))
+        yield from slices(batch.slice(0, half))
+        yield from slices(batch.slice(half))
     elif batch.num_rows:
         yield batch
