@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscope.operators import anomalies as A
 from logscope.operators import logs as L
 from logscope.operators import sketches
 from logscope.operators import traffic as T
@@ -143,6 +144,11 @@ def hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.hourly_hits(log_fields(spark, data_dir, with_hour=True))
 
 
+def traffic_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with far more or fewer lines than the same hour of earlier weeks, and outages."""
+    return A.traffic_anomalies(A.every_hour(hourly_hits(spark, data_dir)))
+
+
 def client_hits_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.client_hits_all(log_fields(spark, data_dir))
 
