@@ -2,11 +2,13 @@
 
 Every text is a set of hashed five-word shingles. A hash picks a few shingles of each set, the same
 ones in similar sets, and texts that picked the same shingle meet in a bucket. Buckets that are too
-large because many dissimilar texts share a passage are split again by further picked shingles.
+large because many dissimilar texts share a passage are split again: each set goes on along one more
+picked shingle, so two sets stay together with a chance equal to their similarity.
 What remains is compared pair by pair, with exact similarities.
 
 The chance that a similar pair never meets falls with the number of picks (the repeated runs of the
-method, all made at once): with ``RUNS`` runs it is below exp(-RUNS) for texts at the threshold.
+method, all made at once): with ``RUNS`` runs it is below exp(-RUNS) for texts at the threshold. Texts
+made of nothing but common passages have all their buckets split; they start more runs there.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ RUNS = 10
 BUCKET = 1000
 #: Splits after which a bucket is compared as it is.
 SPLITS = 12
+#: Runs that go on from a path where most paths of a set lead to crowded buckets.
+MORE_RUNS = 4
 #: Bytes of sets that are compared in one call.
 CHUNK_BYTES = 8 << 20
 
@@ -88,10 +92,10 @@ def _id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles, 1).sum(), len(shingles)], dtype=np.uint64), 2).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _picked(shingles: np.ndarray, path: int, expected: float) -> np.ndarray:
-    """The shingles that this path picks: hashes below a bound that depends on the size of the set."""
-    bound = min(1.0, expected / SIMILARITY / max(1, len(shingles))) * 2**64
-    hashes = mix(shingles ^ np.uint64(path & (2**64 - 1)), 3)
+def _picked(shingles: np.ndarray) -> np.ndarray:
+    """The shingles that a set begins with: hashes below a bound that depends on its size."""
+    bound = min(1.0, RUNS / SIMILARITY / max(1, len(shingles))) * 2**64
+    hashes = mix(shingles, 3)
     return mix(hashes[hashes <= np.uint64(min(bound, 2**64 - 2**12))], 4).view(np.int64)
 
 
@@ -100,7 +104,7 @@ def _describe(rows: dict) -> dict:
     for doc_id, text in zip(rows["doc_id"], rows["text"], strict=True):
         shingles = shingle_set(text, WORDS)
         sketch = int(mix(shingles, 5).min().astype(np.int64)) if len(shingles) else 0
-        for column, value in zip(out.values(), (doc_id, _id(shingles), len(shingles), sketch, _picked(shingles, 0, RUNS)), strict=True):
+        for column, value in zip(out.values(), (doc_id, _id(shingles), len(shingles), sketch, _picked(shingles)), strict=True):
             column.append(value)
     return out
 
@@ -116,12 +120,17 @@ def _compare(docs: DataFrame, sets: DataFrame) -> DataFrame:
     bodies = staged(bodies.dropDuplicates(["set_id"]), "set-bodies")
 
     ready = crowded.where("NOT split")
-    for _ in range(SPLITS):
+    picks = sets.select("set_id", F.size("picks").alias("picks"))
+    for number in range(SPLITS):
         split = crowded.where("split")
         if split.isEmpty():
             break
         again = split.groupBy("set_id", "sketch").agg(F.collect_list("path").alias("paths")).join(bodies, "set_id")
-        paths = map_slices(again.select("set_id", "sketch", "paths", "shingles"), _split, "set_id long, sketch long, path long")
+        runs = F.lit(1)
+        if number == 0:
+            again = again.join(picks, "set_id")
+            runs = F.when(2 * F.size("paths") > F.col("picks"), MORE_RUNS).otherwise(1)
+        paths = map_slices(again.select("set_id", "sketch", "paths", runs.alias("runs"), "shingles"), _split, "set_id long, sketch long, path long")
         crowded = staged(_met(paths), "buckets")
         ready = ready.unionAll(crowded.where("NOT split"))
     ready = _distinct_buckets(ready.unionAll(crowded.where("split")))
@@ -179,14 +188,17 @@ def _short(shingles: np.ndarray) -> np.ndarray:
 
 
 def _split(rows: dict) -> dict:
+    """One more shingle for every path of a set and every run: that with the least hash."""
     out: dict[str, list] = {"set_id": [], "sketch": [], "path": []}
-    for set_id, sketch, paths, body in zip(*rows.values(), strict=True):
+    for set_id, sketch, paths, runs, body in zip(*rows.values(), strict=True):
         shingles = np.frombuffer(body, dtype=np.uint32).astype(np.uint64)
-        for path in paths:
-            for child in _picked(shingles, path, 2).tolist():
+        begins = np.array(paths, dtype=np.int64).view(np.uint64)
+        for run in range(runs):
+            for seed in mix(begins, 7 + run):
+                least = mix(shingles ^ seed, 3).min()
                 out["set_id"].append(set_id)
                 out["sketch"].append(sketch)
-                out["path"].append(child)
+                out["path"].append(int(mix(np.array([least ^ seed]), 4).view(np.int64)[0]))
     return out
 
 
