@@ -17,11 +17,8 @@ from logscope.session import read_table, staged
 DEPTH = 3
 #: Unrelated documents in which a template must occur.
 MIN_DOCUMENTS = 10
-#: Copies of one text count once. Near copies mostly have the same least hash; where there are more
-#: lines with the most common one than this for each other, the documents themselves are compared.
-COPIES_PER_DOCUMENT = 10
-#: Least hashes by which documents are compared. Near copies have more than half of them in common.
-SKETCH = 16
+#: Hashes by which documents are compared. Near copies have at least half of them in common.
+SKETCH = 32
 #: Least share of a template's tokens that don't vary.
 CONSTANT_SHARE = 0.6
 #: Most of a template's documents that may have the same token in a place that varies.
@@ -29,6 +26,9 @@ FIELD_SHARE = 0.5
 
 VARIABLE = "<*>"
 
+#: Characters of scripts that put no blanks between words: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = "[\\u0E00-\\u0FFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u9FFF]"
+
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns and rows, its texts without lines whose template recurs.
@@ -38,41 +38,62 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     Copies of one text, near copies too, count as one document, so they keep what only they share.
     Blank lines stay. Null and empty texts stay as they are. Repeated rows are treated alike.
     """
-    marked = docs.join(
-        recurring_lines(docs).groupBy("in_doc", "in_text").agg(F.collect_set("line_no").alias("recurring_line_nos")),
-        docs["doc_id"].eqNullSafe(F.col("in_doc")) & (F.xxhash64(docs["text"]) == F.col("in_text")),
-        "left",
-    )
-    lines, dropped = F.split(docs["text"], "\n"), F.col("recurring_line_nos")
+    places = recurring_lines(docs).groupBy("in_doc", "in_text").agg(F.collect_set("line_no").alias("nos"))
+    lines, dropped = F.split(docs["text"], "\n"), places["nos"]
     rest = F.array_join(F.filter(lines, lambda line, k: ~F.array_contains(dropped, k)), "\n")
     text = F.when(dropped.isNull(), docs["text"]).otherwise(rest)
-    return marked.select(*(text.alias(name) if name == "text" else docs[name] for name in docs.columns))
+    same = docs["doc_id"].eqNullSafe(places["in_doc"]) & (F.xxhash64(docs["text"]) == places["in_text"])
+    return docs.join(places, same, "left").select(*(text.alias(name) if name == "text" else docs[name] for name in docs.columns))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``in_doc``, ``in_text`` (hash) and ``line_no`` from 0 of all lines whose template recurs."""
     lines = staged(_lines(docs), "lines")
-    literals = staged(_recurring(docs, lines, "literal"), "recurring-lines")
+    # however many copies a text has, each of its lines is looked at once from here on
+    kinds = ["literal", "branch", "n_tokens"]
+    found = lines.select("in_text", *kinds).distinct().join(related_texts(docs), "in_text", "left")
+    found = staged(found.select(F.coalesce("family", "in_text").alias("family"), *kinds).distinct(), "distinct-lines")
+    literals = staged(_recurring(found, "literal"), "recurring-lines")
     # a line no longer than the leading tokens has nothing to generalise
-    longer = lines.where(F.col("n_tokens") > DEPTH)
-    branches = staged(_recurring(docs, longer, "branch"), "recurring-branches")
-
-    varied = longer.join(literals, "literal", "left_anti").join(branches, "branch", "left_semi")
-    tokens = varied.select(
-        "in_doc", "in_text", "context", "line_no", "branch", "n_tokens",
-        F.posexplode(F.split("line", " ")).alias("place", "token"),
-    ).withColumn("token_key", F.xxhash64("branch", "place", "token"))
-    tokens = staged(tokens.drop("place", "token"), "line-tokens")
+    longer = found.where(F.col("n_tokens") > DEPTH)
+    varied = staged(longer.join(literals, "literal", "left_anti").join(_recurring(longer, "branch"), "branch", "left_semi"), "varied-lines")
+    families = varied.select("literal", "family")
+
+    texts = lines.select(*kinds, "line").join(varied, "literal", "left_semi").dropDuplicates(["literal"])
+    tokens = texts.select(*kinds, F.posexplode(F.split("line", " ")).alias("place", "token"))
+    tokens = staged(tokens.select(*kinds, F.xxhash64("branch", "place", "token").alias("token_key")), "line-tokens")
     known = (
-        tokens.join(_recurring(docs, tokens, "token_key"), "token_key")
-        .groupBy("in_doc", "in_text", "context", "line_no", "branch", "n_tokens")
+        tokens.join(_recurring(tokens.join(families, "literal"), "token_key"), "token_key")
+        .groupBy(*kinds)
         .agg(F.collect_list(F.struct("documents", "token_key")).alias("known"))
         .where(F.size("known") >= CONSTANT_SHARE * F.col("n_tokens"))
     )
     templates = staged(_templates(known), "varied-templates")
-    same = templates.join(_recurring(docs, templates, "template"), "template").where(F.col("field_documents") <= FIELD_SHARE * F.col("documents"))
-    place = ["in_doc", "in_text", "line_no"]
-    return lines.join(literals, "literal", "left_semi").select(*place).unionAll(same.select(*place))
+    same = templates.join(_recurring(templates.join(families, "literal"), "template"), "template").where(F.col("field_documents") <= FIELD_SHARE * F.col("documents"))
+    dropped = literals.select("literal").unionAll(same.select("literal")).distinct()
+    return lines.join(dropped, "literal", "left_semi").select("in_doc", "in_text", "line_no")
+
+
+def related_texts(docs: DataFrame) -> DataFrame:
+    """``in_text`` (hash) and ``family`` of texts that are near copies of others.
+
+    Texts that share one of their least hashes meet, and each is compared with the first one there:
+    it joins that family if the two have half of the hashes in common. What is left over
+    is dealt with in the same way, until no text finds a family.
+    """
+    hashes = staged(_sketches(docs).distinct(), "text-hashes")
+    sizes = hashes.groupBy("in_text").agg(F.count("*").alias("size"))
+    related = None
+    while True:
+        first = hashes.groupBy("hash").agg(F.min("in_text").alias("family"), F.count("*").alias("texts")).where("texts > 1")
+        met = hashes.join(first, "hash").where("in_text != family").groupBy("in_text", "family").agg(F.count("*").alias("common"))
+        joined = met.join(sizes, "in_text").where("2 * common >= size").groupBy("in_text").agg(F.max_by("family", F.struct("common", "family")).alias("family"))
+        joined = staged(joined, "related-texts")
+        related = joined if related is None else related.unionAll(joined)
+        if joined.isEmpty():
+            return related
+        settled = joined.select("in_text").unionAll(joined.select("family")).distinct()
+        hashes = staged(hashes.join(first, "hash", "left_semi").join(settled, "in_text", "left_anti"), "text-hashes")
 
 
 def _templates(known: DataFrame) -> DataFrame:
@@ -92,24 +113,16 @@ def _templates(known: DataFrame) -> DataFrame:
     )
     # the branch and the constant tokens with their places; the sum of hashes stands for them
     constants = F.aggregate(F.slice("known", 1, F.col("n_constant")), F.lit(0).cast("long"), lambda sum_, token: sum_.bitwiseXOR(token["token_key"]))
-    return cuts.select("in_doc", "in_text", "context", "line_no", "field_documents", F.xxhash64("branch", constants).alias("template"))
+    return cuts.select("literal", "field_documents", F.xxhash64("branch", constants).alias("template"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """All lines with a token, with the keys of their branch and of their literal template."""
-    text = docs["text"]
-    # what holds for a whole document is computed below the explosion, once
-    whole = docs.select(
-        docs["doc_id"].alias("in_doc"),
-        F.xxhash64(text).alias("in_text"),
-        # near copies mostly have the same least hash of a word pair
-        F.array_min(_pairs(text)).alias("context"),
-        F.split(F.translate(text, "\t\r", "  "), "\n").alias("lines"),
-    )
-    lines = whole.select("in_doc", "in_text", "context", F.posexplode("lines").alias("line_no", "raw"))
+    whole = docs.select(docs["doc_id"].alias("in_doc"), F.xxhash64(docs["text"]).alias("in_text"), F.split(F.translate(docs["text"], "\t\r", "  "), "\n").alias("lines"))
+    lines = whole.select("in_doc", "in_text", F.posexplode_outer("lines").alias("line_no", "raw"))
     masked = F.when(F.col("raw").rlike("[0-9]"), F.regexp_replace("raw", "[^ 0-9]*+[0-9][^ ]*+", VARIABLE)).otherwise(F.col("raw"))
     return lines.where("trim(raw) != ''").select(
-        "in_doc", "in_text", "context", "line_no", F.trim(masked).alias("line")
+        "in_doc", "in_text", "line_no", F.trim(masked).alias("line")
     ).select(
         "*",
         (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("n_tokens"),
@@ -117,39 +130,24 @@ def _lines(docs: DataFrame) -> DataFrame:
     ).withColumn("branch", F.xxhash64("n_tokens", F.substring_index("line", " ", DEPTH)))
 
 
-def _pairs(text: Column) -> Column:
-    """A hash of each word with the next one."""
-    words = F.split(text, " ")
-    return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.xxhash64(a, b))
-
-
-def _recurring(docs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in enough unrelated documents, and with how many least hashes."""
-    contexts = rows.groupBy(key, "context").agg(F.count("*").alias("copies"))
-    found = contexts.groupBy(key).agg(F.count("*").alias("documents"), F.max("copies").alias("most"), F.sum("copies").alias("rows"))
-    found = staged(found.where(F.col("rows") >= MIN_DOCUMENTS), "frequent")
-    clear = (F.col("documents") >= MIN_DOCUMENTS) & (F.col("documents") * COPIES_PER_DOCUMENT >= F.col("most"))
-    unclear = found.where(~clear).select(key, "documents")
-    return found.where(clear).select(key, "documents").unionAll(unclear.join(_in_unrelated(docs, rows, unclear, key), key, "left_semi"))
-
+def _sketches(docs: DataFrame) -> DataFrame:
+    """``in_text`` and the least hashes of a word with the next one, about SKETCH of them (all, if there are fewer).
 
-def _in_unrelated(docs: DataFrame, rows: DataFrame, unclear: DataFrame, key: str) -> DataFrame:
-    """Those values of ``key`` in ``unclear`` for which enough documents are found that are no copies of each other."""
-    some = staged(rows.join(unclear, key, "left_semi").groupBy(key, "in_text").agg(F.count("*").alias("copies")), "compared-documents")
-    texts = docs.select(F.xxhash64(docs["text"]).alias("in_text"), docs["text"].alias("text"))
-    texts = texts.join(some.select("in_text").distinct(), "in_text", "left_semi")
-    sketches = texts.select("in_text", F.slice(F.sort_array(F.array_distinct(_pairs(F.col("text")))), 1, SKETCH).alias("sketch")).distinct()
-    # near copies mostly end their sketches alike, too; unrelated documents do not, even if their least hash is from the line
-    some = some.join(sketches, "in_text").groupBy(key, F.element_at("sketch", -1).alias("last")).agg(F.min("sketch").alias("sketch"), F.sum("copies").alias("copies"))
-
-    def add(chosen: Column, other: Column) -> Column:
-        sketch = other["sketch"]
-        related = F.exists(chosen, lambda one: 2 * F.size(F.array_intersect(one, sketch)) > F.greatest(F.size(one), F.size(sketch)))
-        return F.when((F.size(chosen) >= MIN_DOCUMENTS) | related, chosen).otherwise(F.concat(chosen, F.array(sketch)))
-
-    compared = some.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("copies", "sketch")), asc=False).alias("others"))
-    unrelated = F.aggregate("others", F.array().cast("array<array<bigint>>"), add)
-    return compared.where(F.size("others") >= MIN_DOCUMENTS).where(F.size(unrelated) >= MIN_DOCUMENTS).select(key)
+    Scripts without blanks have words of one character.
+    """
+    text = docs["text"]
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, "$0 ")).otherwise(text)
+    words = docs.select(F.xxhash64(text).alias("in_text"), F.split(spaced, " ").alias("words"))
+    # hashes are spread evenly, so a bound leaves as many as wanted, the same ones in near copies
+    words = words.select("in_text", "words", (F.lit(-(2.0**63)) + 2.0**64 * SKETCH / F.size("words")).alias("bound"))
+    # a plain explosion would split the texts once more, to leave out those without words
+    pairs = words.select("in_text", "bound", F.explode_outer(F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("next"))).alias("pair"))
+    return pairs.select("in_text", "bound", F.xxhash64("pair.words", "pair.next").alias("hash")).where("hash <= bound").select("in_text", "hash")
+
+
+def _recurring(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur in enough unrelated documents, and in how many."""
+    return rows.select(key, "family").distinct().groupBy(key).agg(F.count("*").alias("documents")).where(F.col("documents") >= MIN_DOCUMENTS)
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
