@@ -66,13 +66,23 @@ def _fold_level(prev: Column) -> Column:
     )
 
 
+def fold_levels(nodes: Column, depth: int) -> Column:
+    """The levels of one block, from its gathered ``nodes`` up."""
+    # One expression folds all levels: each step appends the parents of the last level.
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(depth)),
+        F.array(nodes),
+        lambda acc, _: F.concat(acc, F.array(_fold_level(F.element_at(acc, -1)))),
+    )
+
+
 def _level_of(k: int) -> Column:
     """Level ``k`` (0 = the gathered nodes) of a block's ``levels`` column."""
     return F.get(F.col("levels"), k)
 
 
 @dataclass
-class _Round:
+class Round:
     level: int  # level of the nodes gathered into blocks
     depth: int  # levels folded inside each block
     blocks: DataFrame  # blk, levels: level arrays of the block, from the gathered level up
@@ -86,7 +96,7 @@ class MerkleTree:
     n_leaves: int
     top_level: int
     block_bits: int
-    rounds: list[_Round] = field(default_factory=list)
+    rounds: list[Round] = field(default_factory=list)
 
     def nodes(self) -> DataFrame:
         """Every node ``(level, idx, hash)``, level 0 (the leaves) up to the root."""
@@ -162,7 +172,7 @@ class MerkleTree:
         return placed.select(*digests.columns, verified(F.col(digest), proof, trusted_root).alias(out))
 
 
-def _steps_in_block(r: _Round, place: Column) -> Column:
+def _steps_in_block(r: Round, place: Column) -> Column:
     """The proof steps inside its block of the node at ``place`` there, from round ``r``'s ``levels``."""
 
     def step(k: int) -> Column:
@@ -181,7 +191,7 @@ def _steps_in_block(r: _Round, place: Column) -> Column:
     return F.filter(F.array(*[step(k) for k in range(r.depth)]), lambda s: s.isNotNull())
 
 
-def _local_proofs(r: _Round, block_bits: int) -> DataFrame:
+def _local_proofs(r: Round, block_bits: int) -> DataFrame:
     """In-block proof steps of every node gathered in round ``r``: ``(idx, blk, proof)``."""
     positions = F.sequence(F.lit(0), F.size(_level_of(0)) - 1)
     local = F.transform(positions, lambda p: _steps_in_block(r, p))
@@ -205,15 +215,9 @@ def build_tree(leaves: DataFrame, block_bits: int = BLOCK_BITS) -> MerkleTree:
         grouped = nodes.groupBy(F.shiftright(F.col("idx"), block_bits).alias("blk")).agg(
             F.array_sort(F.collect_list(F.struct("idx", "hash"))).alias("_nodes")
         )
-        first = F.transform("_nodes", lambda x: x["hash"])
-        # One expression folds all levels: each step appends the parents of the last level.
-        levels = F.aggregate(
-            F.sequence(F.lit(1), F.lit(depth)),
-            F.array(first),
-            lambda acc, _: F.concat(acc, F.array(_fold_level(F.element_at(acc, -1)))),
-        )
+        levels = fold_levels(F.transform("_nodes", lambda x: x["hash"]), depth)
         blocks = staged(grouped.select("blk", levels.alias("levels")), "merkle-blocks")
-        tree.rounds.append(_Round(level=level, depth=depth, blocks=blocks))
+        tree.rounds.append(Round(level=level, depth=depth, blocks=blocks))
         nodes = blocks.select(F.col("blk").alias("idx"), F.get(_level_of(depth), 0).alias("hash"))
         level += depth
     return tree
@@ -302,20 +306,11 @@ def proofs_for(nodes: DataFrame, indexes: DataFrame, n_leaves: int, broadcast_no
     wanted = indexes.select(F.col("idx").cast("bigint").alias("idx")).where(F.col("idx").isNotNull()).distinct()
     if top == 0:
         return wanted.select("idx", F.array().cast(PROOF_TYPE).alias("proof"))
-    sizes = [-(-n_leaves // (1 << lv)) for lv in range(top + 1)]
-    first_broadcast = top
-    while first_broadcast > 0 and sum(sizes[first_broadcast - 1:top]) <= broadcast_nodes:
-        first_broadcast -= 1
     steps = wanted.select("idx", F.explode(F.sequence(F.lit(0), F.lit(top - 1))).alias("_level"))
     steps = steps.withColumn("_node", F.expr("shiftright(idx, _level)")).withColumn(
         "_sibling", F.col("_node").bitwiseXOR(F.lit(1))
     )
-    tree = nodes.select(F.col("level").cast("int").alias("_level"), F.col("idx").alias("_sibling"), "hash")
-    keys = ["_level", "_sibling"]
-    low = steps.where(F.col("_level") < first_broadcast).join(tree.where(F.col("_level") < first_broadcast), keys)
-    upper_levels = tree.where((F.col("_level") >= first_broadcast) & (F.col("_level") < top))
-    high = steps.where(F.col("_level") >= first_broadcast).join(F.broadcast(upper_levels), keys)
-    found = low.unionByName(high).select(
+    found = _with_hashes(steps, nodes, n_leaves, broadcast_nodes).select(
         "idx",
         F.struct(
             F.col("_level").cast("int").alias("level"),
@@ -327,3 +322,34 @@ def proofs_for(nodes: DataFrame, indexes: DataFrame, n_leaves: int, broadcast_no
     return wanted.join(proofs, "idx", "left").select(
         "idx", F.coalesce(F.col("proof"), F.array().cast(PROOF_TYPE)).cast(PROOF_TYPE).alias("proof")
     )
+
+
+def _with_hashes(steps: DataFrame, nodes: DataFrame, n_leaves: int, broadcast_nodes: int) -> DataFrame:
+    """``steps`` with the ``hash`` of the node ``_sibling`` of ``_level``, without those that don't exist."""
+    top = top_level_for(n_leaves)
+    sizes = [-(-n_leaves // (1 << lv)) for lv in range(top + 1)]
+    first_broadcast = top
+    while first_broadcast > 0 and sum(sizes[first_broadcast - 1:top]) <= broadcast_nodes:
+        first_broadcast -= 1
+    tree = nodes.select(F.col("level").cast("int").alias("_level"), F.col("idx").alias("_sibling"), "hash")
+    keys = ["_level", "_sibling"]
+    low = steps.where(F.col("_level") < first_broadcast).join(tree.where(F.col("_level") < first_broadcast), keys)
+    upper_levels = tree.where((F.col("_level") >= first_broadcast) & (F.col("_level") < top))
+    high = steps.where(F.col("_level") >= first_broadcast).join(F.broadcast(upper_levels), keys)
+    return low.unionByName(high)
+
+
+def shared_proofs(nodes: DataFrame, leaves: DataFrame, n_leaves: int, group: str, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
+    """``(group, level, idx, hash)``: the nodes that lead from all leaves of a group to the root.
+
+    ``leaves`` has ``group`` and ``idx``. What can be computed from the group's own leaves is left out, so
+    the rows are fewer than those of separate proofs, and none can be spared.
+    """
+    top = top_level_for(n_leaves)
+    levels = F.explode(F.sequence(F.lit(0), F.lit(top - 1)) if top else F.array().cast("array<int>")).alias("_level")
+    # paths meet on their way up; equal nodes are merged before they are shuffled
+    covered = leaves.select(group, "idx", levels).select(group, "_level", F.expr("shiftright(idx, _level)").alias("_sibling")).distinct()
+    siblings = covered.withColumn("_sibling", F.col("_sibling").bitwiseXOR(F.lit(1)))
+    needed = siblings.join(covered, [group, "_level", "_sibling"], "left_anti")
+    found = _with_hashes(needed, nodes, n_leaves, broadcast_nodes)
+    return found.select(group, F.col("_level").alias("level"), F.col("_sibling").alias("idx"), "hash")

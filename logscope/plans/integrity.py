@@ -24,8 +24,13 @@ def owner_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "owner_records")
 
 
-def _owner_leaves(records: DataFrame) -> DataFrame:
+def owner_leaves(records: DataFrame) -> DataFrame:
+    """The leaves of the owner's tree, in insertion order; fails on rows that no store accepts."""
     S.check_owner_rows(records, "rec_key", "rec_value")
+    return _leaves(records)
+
+
+def _leaves(records: DataFrame) -> DataFrame:
     return M.merkle_leaves(records, "rec_key", "rec_value", [F.col("rec_seq"), F.col("rec_key")])
 
 
@@ -73,8 +78,8 @@ def publish_tree(tree: M.MerkleTree, path: str) -> Published:
 def publish_owner_data(spark: SparkSession, records: DataFrame, path: str) -> Published:
     """Owner side: checks and loads the hashed store, then builds and publishes the tree."""
     S.load_hashed(records, "rec_key", "rec_value", f"{path}/store")
-    tree = M.build_tree(_owner_leaves(records))
-    return publish_tree(tree, path)
+    # loading the store has checked the records
+    return publish_tree(M.build_tree(_leaves(records)), path)
 
 
 # --- owner side ---------------------------------------------------------------------------
@@ -86,19 +91,19 @@ def load_hashed_store(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def merkle_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _owner_leaves(owner_records(spark, data_dir))
+    return owner_leaves(owner_records(spark, data_dir))
 
 
 def merkle_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.build_tree(_owner_leaves(owner_records(spark, data_dir))).nodes()
+    return M.build_tree(owner_leaves(owner_records(spark, data_dir))).nodes()
 
 
 def merkle_root(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.build_tree(_owner_leaves(owner_records(spark, data_dir))).root()
+    return M.build_tree(owner_leaves(owner_records(spark, data_dir))).root()
 
 
 def merkle_proofs_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.build_tree(_owner_leaves(owner_records(spark, data_dir))).proofs()
+    return M.build_tree(owner_leaves(owner_records(spark, data_dir))).proofs()
 
 
 def owner_publish_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -164,7 +169,7 @@ def lookup_keys(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 
 def leaf_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    leaves = _owner_leaves(owner_records(spark, data_dir))
+    leaves = owner_leaves(owner_records(spark, data_dir))
     return M.leaf_index(leaves, _requests(spark, data_dir))
 
 

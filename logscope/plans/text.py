@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.operators import ngrams, sketches
+from logscope.operators import ngrams, search, sketches
 from logscope.operators.traffic import top_clients_by_bytes
 from logscope.plans.common import materialize
 from logscope.session import new_output_dir, read_table
@@ -17,6 +18,8 @@ from logscope.sources.text import parse_totals, write_totals
 
 log = logging.getLogger(__name__)
 
+INDEX_SCHEMA = "ngram string, file_path string, freq bigint, first_line int"
+
 
 def _observed(observation: Observation, name: str):
     """An observed metric, or None when the plan produced none (an empty input can be
@@ -47,18 +50,48 @@ def char_ngram_counts_full(spark: SparkSession, data_dir: str, n: int = 3) -> Da
 def ngram_index_job(spark: SparkSession, data_dir: str, n: int = 3, out: str | None = None) -> DataFrame:
     """Writes an index of the files that hold each gram, so that a text search opens only files that can match.
 
-    Files of the index are sorted by gram: a lookup skips the row groups that cannot hold it.
+    The index is cut into ranges of grams and sorted: a lookup skips all files and row groups that cannot hold it.
     """
     path = out or new_output_dir(spark, "ngram-index")
     index = ngrams.ngram_index(_lines(spark, data_dir), "file_path", "line_no", "line", n)
-    index.sortWithinPartitions("ngram", "file_path").write.mode("errorifexists").parquet(path)
-    return spark.read.schema(index.schema).parquet(path)
+    ranges = index.repartitionByRange("ngram", "file_path").sortWithinPartitions("ngram", "file_path")
+    ranges.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(INDEX_SCHEMA).parquet(path)
 
 
 def top_ngrams(spark: SparkSession, data_dir: str, n: int = 3, k: int = 100) -> DataFrame:
     return ngrams.top_ngrams(ngrams.char_ngram_counts(_lines(spark, data_dir), "line", n, drop_last=True), k)
 
 
+#: What the text search looks for unless told otherwise.
+SEARCH_TEXTS = ("limit</name>", "retry buffer", "Schlüssel", "メモリキュー", "🚀✓")
+
+
+def build_text_store(spark: SparkSession, data_dir: str, out: str | None = None) -> str:
+    """Writes the lines, a folder for each text file, and their trigram index; returns the store's path."""
+    path = out or new_output_dir(spark, "text-store")
+    _lines(spark, data_dir).hint("rebalance", "file_path").write.mode("errorifexists").partitionBy("file_path").parquet(f"{path}/lines")
+    ngram_index_job(spark, data_dir, out=f"{path}/index")
+    return path
+
+
+def search_text_store(spark: SparkSession, store: str, texts: Sequence[str]) -> DataFrame:
+    """Every line that holds one of the texts, from a store of :func:`build_text_store`.
+
+    The index decides which files can match, and only their folders are read.
+    """
+    lines = spark.read.schema("text_line_id bigint, line_no int, line string, file_path string").parquet(f"{store}/lines")
+    index = spark.read.schema(INDEX_SCHEMA).parquet(f"{store}/index")
+    candidates = search.candidate_files(index, lines.select("file_path").distinct(), texts)
+    found = search.matching_lines(lines, candidates)
+    return found.select("search_text", "text_line_id", "file_path", "line_no", "line")
+
+
+def text_search_job(spark: SparkSession, data_dir: str, texts: Sequence[str] = SEARCH_TEXTS) -> DataFrame:
+    """Every line of the text files that holds one of several texts, whole words or not."""
+    return search_text_store(spark, build_text_store(spark, data_dir), texts)
+
+
 def approx_top_ngrams(spark: SparkSession, data_dir: str, n: int = 3, min_share: float = 0.001) -> DataFrame:
     """Grams making up at least ``min_share`` of all occurrences, from a frequent-items sketch."""
     grams = _lines(spark, data_dir).select(F.explode(ngrams.ngram_column("line", n, drop_last=True)).alias("ngram"))
@@ -147,3 +180,9 @@ TOP_CLIENTS_BY_BYTES_PLAIN_SQL = _TOTALS_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, ip) AS INTEGER) AS rank, ip, total_bytes
 FROM sums QUALIFY rank <= 3
 """
+
+TEXT_SEARCH_SQL = """
+SELECT search_text, text_line_id, file_path, line_no, line
+FROM text_lines, (SELECT unnest(['limit</name>', 'retry buffer', 'Schlüssel', 'メモリキュー', '🚀✓']) AS search_text)
+WHERE contains(line, search_text)
+"""
