@@ -41,6 +41,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
             (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES).cast("long").alias("size"),
             F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
             F.xxhash64(text).alias("key"),
+            # tells rows apart that are equal in everything; stored, it stays the same
+            F.monotonically_increasing_id().alias("row"),
         ),
         "document-sizes",
     )
@@ -54,7 +56,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         *rows.columns,
         "hot",
         F.when(F.col("hot").isNull(), _range_of(F.col("key"), _splitters(rows, fair)))
-        .otherwise(F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+        .otherwise(F.pmod(F.xxhash64("doc_id", "row"), F.col("parts")))
         .alias("range"),
     )
 
