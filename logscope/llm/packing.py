@@ -38,10 +38,14 @@ def pack_documents(docs: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, voca
     tasks = max(1, -(-pieces.count() // PIECES_PER_TASK))
     dealt = pieces.withColumn("task", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(tasks)))
 
+    # pandas would turn ids beside a null into floating-point numbers
+    dealt = dealt.withColumns({"no_id": F.col("doc_id").isNull(), "doc_id": F.coalesce("doc_id", F.lit(0))})
+
     def place(key: tuple, some: pd.DataFrame) -> pd.DataFrame:
         return _place(int(key[0]), some.drop(columns="task"), sequence_tokens)
 
-    return dealt.groupBy("task").applyInPandas(place, f"{PIECES}, sequence_id long, offset long")
+    placed = dealt.groupBy("task").applyInPandas(place, f"{PIECES}, no_id boolean, sequence_id long, offset long")
+    return placed.withColumn("doc_id", F.when(~F.col("no_id"), F.col("doc_id"))).drop("no_id")
 
 
 def _cut(vocabulary_dir: str | None, most: int, rows: dict) -> dict:
