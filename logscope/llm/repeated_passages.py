@@ -56,12 +56,12 @@ def _merged(places: DataFrame) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with all columns, its texts without the passages of :func:`repeated_passages`."""
     spans = repeated_passages(docs).groupBy(F.col("doc_id").alias("in_doc")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed"))
-    text, removed = docs["text"], F.col("removed")
+    text, removed = docs["text"], spans["removed"]
     ends = F.concat(F.array(F.lit(0)), removed["end"])
     starts = F.concat(removed["start"], F.array(F.length(text)))
     rest = F.array_join(F.zip_with(ends, starts, lambda a, b: F.substring(text, a + 1, b - a)), "")
     cleaned = F.when(removed.isNull(), text).otherwise(rest)
-    return docs.join(spans, docs["doc_id"] == F.col("in_doc"), "left").select(
+    return docs.join(spans, docs["doc_id"] == spans["in_doc"], "left").select(
         *(cleaned.alias(name) if name == "text" else docs[name] for name in docs.columns)
     )
 
