@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.llm.texts import id_and_text, map_slices
-from logscope.session import read_table
+from logscope.session import read_table, staged
 
 Q = 12
 #: An item counts as quoted where a window of this many of its characters (all, if it has fewer)
@@ -24,8 +24,14 @@ WINDOW = 96
 EDIT_SHARE = 16
 #: Diagonals from one band to the next, more than the edits of a window. A band is twice as wide.
 STEP = 8
+#: Most characters of documents, or of items, that a window's shared q-grams extend over.
+REACH = WINDOW + 2 * STEP
 #: Characters of items that are searched for in one pass over the documents.
 BLOCK_CHARS = 1_000_000
+#: Pairs of equal q-grams that are counted at a time, and the characters of items to which a
+#: stretch of a document is compared at a time where it has more.
+PAIRS = 1 << 20
+PART_CHARS = 1 << 13
 
 FOUND = "doc_id long, item_id long, start long, end long, edits long"
 
@@ -37,14 +43,15 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per passage of a document that quotes a benchmark item: where, and with how many edits.
 
     ``start`` and ``end`` bound the quoted part in characters, to within its edits; ``edits`` is
-    the number in its best window. Case and the kind of white space don't matter. Null and empty
-    texts quote nothing and are not quoted, nor are items of fewer than 12 characters. Items are
-    taken in blocks of bounded size, each searched for in all documents, so the test set may be of
-    any size. Repeated documents give repeated rows. Other columns are ignored.
+    the number in its best window. Case and the kind of white space don't matter; a run
+    of white space counts as one character, a run of any other character as three at most. Null and
+    empty texts quote nothing and are not quoted, nor are items of fewer than 12 characters. Items are taken in blocks of bounded size, each searched
+    for in all documents before the next one is read, so the test set may be of any size. Repeated
+    documents give repeated rows. Other columns are ignored.
     """
     found = None
     for items in _blocks(benchmark):
-        part = map_slices(id_and_text(docs), _Search(items), FOUND)
+        part = staged(map_slices(id_and_text(docs), _Search(items), FOUND), "quoted-items")
         found = part if found is None else found.unionAll(part)
     return docs.sparkSession.createDataFrame([], FOUND) if found is None else found
 
@@ -70,17 +77,25 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield block
 
 
-def _codes(text: str) -> np.ndarray:
+def _codes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The characters that are compared, and where in the text each one is."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    return np.where(codes < len(_FOLD), _FOLD[np.minimum(codes, len(_FOLD) - 1)], codes)
+    codes = np.where(codes < len(_FOLD), _FOLD[np.minimum(codes, len(_FOLD) - 1)], codes)
+    kept = np.ones(len(codes), dtype=bool)
+    same = codes[1:] == codes[:-1]
+    kept[1:] = ~same
+    kept[3:] |= (codes[3:] != ord(" ")) & ~(same[2:] & same[1:-1] & same[:-2])
+    kept[1:3] |= codes[1:3] != ord(" ")
+    places = np.flatnonzero(kept)
+    return codes[places], places
 
 
-def _joined(texts: list[str], margin: int) -> tuple[np.ndarray, np.ndarray]:
+def _joined(texts: list[np.ndarray], margin: int) -> tuple[np.ndarray, np.ndarray]:
     """All texts' characters in one array, zeros before, between and after them, and where each begins."""
     starts = np.cumsum([margin, *(len(text) + Q for text in texts)])
     codes = np.zeros(starts[-1] + margin, dtype=np.uint32)
     for start, text in zip(starts, texts, strict=False):
-        codes[start : start + len(text)] = _codes(text)
+        codes[start : start + len(text)] = text
     return codes, starts[:-1]
 
 
@@ -100,16 +115,18 @@ class _Search:
         self.items, self.index = items, None
 
     def _build(self) -> None:
-        self.longest = max(len(text) for _, text in self.items)
-        self.codes, self.starts = _joined([text for _, text in self.items], 0)
+        texts = [_codes(text)[0] for _, text in self.items]
+        self.lengths = np.array([len(text) for text in texts])
+        self.codes, self.starts = _joined(texts, 0)
         grams = _grams(self.codes)
-        places = np.concatenate([np.arange(start, start + len(text) - Q + 1) for start, (_, text) in zip(self.starts, self.items, strict=True)])
+        places = np.concatenate([np.arange(start, start + length - Q + 1) for start, length in zip(self.starts, self.lengths, strict=True)])
         places = places[np.argsort(grams[places], kind="stable")]
-        self.index, self.first, self.times = np.unique(grams[places], return_index=True, return_counts=True)
+        self.index, rank, self.times = np.unique(grams[places], return_inverse=True, return_counts=True)
         self.places = places
+        self.ranked = rank << 32 | places  # ascending
         self.known = np.zeros(1 << 22, dtype=bool)
         self.known[self.index >> np.uint64(42)] = True
-        self.window = np.array([min(len(text), WINDOW) for _, text in self.items])
+        self.window = np.minimum(self.lengths, WINDOW)
         # with more edits than this, a window may share no q-gram at all
         self.edits = np.minimum(self.window // EDIT_SHARE, (self.window - Q) // Q)
         self.shared = self.window - Q + 1 - Q * self.edits
@@ -117,11 +134,14 @@ class _Search:
     def __call__(self, rows: dict) -> dict:
         if self.index is None:
             self._build()
-        codes, begins = _joined(rows["text"], self.longest + 2 * STEP)
+        texts, origins = zip(*map(_codes, rows["text"]), strict=True)
+        codes, begins = _joined(texts, int(self.lengths.max()) + 2 * STEP)
         bands = self._dense_bands(_grams(codes))
         out: list[list[int]] = []
         last = None
-        for row, number, start, end, edits in sorted(self._aligned(codes, begins, bands)):
+        for row, number, start, end, edits in sorted(set(self._aligned(codes, begins, bands))):
+            there = origins[row]
+            start, end = int(there[min(start, len(there) - 1)]), int(there[min(end, len(there)) - 1]) + 1
             if last == (row, number) and start <= out[-1][3]:
                 out[-1][3:] = max(out[-1][3], end), min(out[-1][4], edits)
             else:
@@ -130,15 +150,36 @@ class _Search:
         return dict(zip(("doc_id", "item_id", "start", "end", "edits"), zip(*out, strict=True) if out else [[]] * 5, strict=True))
 
     def _dense_bands(self, grams: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Item, first diagonal and the shared q-grams' places in the item, of bands that share enough with it."""
+        """Item, first diagonal and the shared q-grams' places in the item, of bands that share enough with it.
+
+        Text that repeats itself shares a q-gram with very many places. Then the pairs are counted for
+        a stretch of text and a part of the items at a time, which overlap by more than a window.
+        """
+        if not len(self.index):
+            return
         at = np.flatnonzero(self.known[grams >> np.uint64(42)])
         near = np.minimum(np.searchsorted(self.index, grams[at]), len(self.index) - 1)
         exact = self.index[near] == grams[at]
         at, near = at[exact], near[exact]
-        times = self.times[near]
+        pairs = np.cumsum(self.times[near])
+        first = 0
+        while first < len(at):
+            before = pairs[first - 1] if first else 0
+            end = int(max(np.searchsorted(pairs, before + PAIRS, side="right"), np.searchsorted(at, at[first] + 2 * REACH)))
+            part = PART_CHARS if pairs[end - 1] - before > PAIRS else len(self.codes)
+            for low in range(0, len(self.codes), part):
+                yield from self._counted(at[first:end], near[first:end], low, low + part + REACH)
+            if end == len(at):
+                return
+            first = int(np.searchsorted(at, at[end] - REACH))
+
+    def _counted(self, at: np.ndarray, near: np.ndarray, low: int, high: int) -> Iterator[tuple[int, int, np.ndarray]]:
+        """The dense bands of the q-grams ``near`` at ``at``, and their places from ``low`` to ``high`` in the items."""
+        first = np.searchsorted(self.ranked, near << 32 | low)
+        times = np.searchsorted(self.ranked, near << 32 | high) - first
         # each shared q-gram once per place in the items
         nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        place = self.places[np.repeat(self.first[near], times) + nth]
+        place = self.places[np.repeat(first, times) + nth]
         item = np.searchsorted(self.starts, place, side="right") - 1
         band = (np.repeat(at, times) - (place - self.starts[item])) // STEP
         keys, hit, shared = np.unique(np.concatenate([item << 40 | band, item << 40 | (band - 1)]), return_inverse=True, return_counts=True)
@@ -153,7 +194,7 @@ class _Search:
 
         Of windows amid an exact copy, one in half a window is enough.
         """
-        window, length = int(self.window[number]), len(self.items[number][1])
+        window, length = int(self.window[number]), int(self.lengths[number])
         there = np.zeros(length - Q + 2, dtype=np.int64)
         there[places + 1] = 1
         before, grams = np.cumsum(there), window - Q + 1
