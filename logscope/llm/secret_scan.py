@@ -27,8 +27,10 @@ ASSIGNED = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[+/_.=-]*[A-Za-z0-9])[A-Za-z0-9+/_.=-]{12,}")
+SIGNS = re.compile(r"[+/_.=-]*")
 KINDS = ("assign", "access", "hex", "learned")
 MIN_ASSIGNED = 12
+MIN_CANDIDATE = 12
 
 #: Passages of the corpus that training uses, and labelled findings made from them.
 PASSAGES = 500
@@ -87,16 +89,23 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def other_candidates(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Start and end of all candidates that overlap none of the sorted ``spans``."""
+    """Start and end of all candidates, or of what the sorted ``spans`` leave of them if that could be one too."""
     following = iter(spans)
-    end = 0  # the furthest end of all spans that begin before the candidate's end
     ahead = next(following, None)
+    done = 0  # up to here, everything is judged or in a span
     for m in CANDIDATE.finditer(text):
+        done = max(done, m.start())
         while ahead and ahead[0] < m.end():
-            end = max(end, ahead[2])
+            if _could_be_secret(text, done, ahead[0]):
+                yield done, ahead[0]
+            done = max(done, ahead[2])
             ahead = next(following, None)
-        if end <= m.start():
-            yield m.span()
+        if _could_be_secret(text, done, m.end()):
+            yield done, m.end()
+
+
+def _could_be_secret(text: str, start: int, end: int) -> bool:
+    return end - start >= MIN_CANDIDATE and not SIGNS.fullmatch(text, start, end)
 
 
 def _listed(spans: list[tuple[int, int, int]]) -> str:
