@@ -1,7 +1,7 @@
-"""Quality rules: counts of words, symbols and repeats, and how well a public vocabulary fits.
+"""Quality rules: counts of words, symbols and repeats, and how well public vocabularies fit.
 
-Text that a tokenizer's vocabulary fits badly for its language (many tokens for few characters,
-single bytes of characters, few different tokens) is mostly not prose: symbol noise, tables
+Text that tokenizers' vocabularies fit badly for its language (many tokens for few characters,
+characters written as single bytes, few different tokens) is mostly not prose: symbol noise, tables
 without content, shouting, repeated words. The usual value of each measure is taken from all
 documents of the same language, and a document is rejected when it lies outside a band around it.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.llm.texts import map_slices
-from logscope.llm.tokens import encoder, fragment_ids
+from logscope.llm.tokens import encoder, fragment_ids, unknown_characters
 from logscope.session import read_table, staged
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -25,15 +25,17 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Bands around a language's median: relative for characters per token and for entropy,
-#: absolute for the share of byte fragments.
+#: absolute for the shares of byte fragments and of characters written as bytes.
 FERTILITY_BAND = 0.08
 ENTROPY_BAND = 0.2
 FRAGMENT_BAND = 0.1
 
 MEASURES = (
     "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, n_tokens long, chars_per_token double, fragment_share double, token_entropy double"
+    "n_repeat_words long, n_tokens long, chars_per_token double, fragment_share double, token_entropy double, fallback_share double"
 )
+#: The measures of how well the vocabularies fit.
+FITS = ("chars_per_token", "fragment_share", "token_entropy", "fallback_share")
 
 
 def quality_report(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFrame:
@@ -56,11 +58,12 @@ def quality_report(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFr
         (distance <= FERTILITY_BAND * F.col("usual_chars_per_token"))
         & (F.col("token_entropy") >= (1 - ENTROPY_BAND) * F.col("usual_token_entropy"))
         & (F.col("fragment_share") <= FRAGMENT_BAND + F.col("usual_fragment_share"))
+        & (F.col("fallback_share") <= FRAGMENT_BAND + F.col("usual_fallback_share"))
     )
     return (
         judged.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
-        .drop("usual_lang", "usual_chars_per_token", "usual_fragment_share", "usual_token_entropy")
+        .drop("usual_lang", *(f"usual_{name}" for name in FITS))
     )
 
 
@@ -70,10 +73,9 @@ def _medians(judged: DataFrame) -> DataFrame:
     Rows are counted per rounded value first: the few counts give the same medians on every run,
     and no task receives more than them for a language that holds most of the documents.
     """
-    names = ("chars_per_token", "fragment_share", "token_entropy")
-    values = F.explode(F.array(*(F.struct(F.lit(name).alias("name"), F.round(name, 3).alias("value")) for name in names)))
+    values = F.explode(F.array(*(F.struct(F.lit(name).alias("name"), F.round(name, 3).alias("value")) for name in FITS)))
     counts = judged.select("lang", values.alias("measure")).groupBy("lang", "measure").agg(F.count("*").alias("n"))
-    medians = (F.percentile(F.when(F.col("measure.name") == name, F.col("measure.value")), 0.5, F.col("n")).alias(f"usual_{name}") for name in names)
+    medians = (F.percentile(F.when(F.col("measure.name") == name, F.col("measure.value")), 0.5, F.col("n")).alias(f"usual_{name}") for name in FITS)
     return counts.groupBy(F.col("lang").alias("usual_lang")).agg(*medians)
 
 
@@ -87,8 +89,8 @@ def keep_good_documents(docs: DataFrame, vocabulary_dir: str | None = None) -> D
 
 
 def _measure(vocabulary_dir: str | None, rows: dict) -> dict:
-    encode, fragments = encoder(vocabulary_dir).encode_ordinary, fragment_ids(vocabulary_dir)
-    out = [(doc_id, lang, *_count(text or ""), *_fit(text or "", encode, fragments)) for doc_id, lang, text in zip(rows["doc_id"], rows["lang"], rows["text"], strict=True)]
+    encode, fragments, unknown = encoder(vocabulary_dir).encode_ordinary, fragment_ids(vocabulary_dir), unknown_characters(vocabulary_dir)
+    out = [(doc_id, lang, *_count(text or ""), *_fit(text or "", encode, fragments), fallback_share(text or "", unknown)) for doc_id, lang, text in zip(rows["doc_id"], rows["lang"], rows["text"], strict=True)]
     return dict(zip((field.split()[0] for field in MEASURES.split(", ")), zip(*out, strict=True), strict=True))
 
 
@@ -129,6 +131,11 @@ def _fit(text: str, encode, fragments: np.ndarray) -> tuple[int, float, float, f
     return len(ids), len(text) / len(ids), float(fragments[ids].mean()), float(-(share * np.log2(share)).sum())
 
 
+def fallback_share(text: str, unknown: re.Pattern) -> float:
+    """The share of a text's characters for which the vocabulary has only bytes."""
+    return sum(map(len, unknown.findall(text))) / max(1, len(text))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality_report(read_table(spark, data_dir, "documents"))
