@@ -171,3 +171,23 @@ def size_extract(export: DataFrame) -> DataFrame:
     """
     sized = export.withColumn("ResponseSize", strict_size(F.col("ResponseSize"), "ResponseSize"))
     return sized.where(F.col("ResponseSize").isNotNull()).select("IPAddress", "DateTime", "ResponseSize")
+
+
+def disguised_lines(lines: DataFrame, secret: str) -> DataFrame:
+    """``line_id, source, line`` with each line's client and user replaced, all else as it was.
+
+    A client has the same alias in every line and run with the same ``secret``: an address-like one
+    if it looks like an IPv4 address, else one that begins with ``h``. Who knows the secret can find
+    the client of an alias by trying addresses, so keep it apart from the log. Empty clients stay,
+    as do users that are absent, empty or ``-``. Null lines stay null.
+    """
+    text = F.regexp_replace("line", "\r\\z", "")
+    tokens = F.split(text, " ", 4)
+    client, user = F.get(tokens, 0), F.get(tokens, 2)
+    digest = F.sha2(F.concat(F.lit(secret), client).cast("binary"), 256)
+    numbers = F.concat_ws(".", *(F.conv(F.substring(digest, first, 4), 16, 10) for first in (1, 5, 9, 13)))
+    alias = F.when(client == "", "").when(client.rlike(r"^[0-9]+(\.[0-9]+){3}\z"), numbers).otherwise(F.concat(F.lit("h"), numbers))
+    shown = F.when(user.isin("", "-"), user).otherwise(F.when(user.isNotNull(), "user"))
+    ending = F.substring("line", F.length(text) + 1, F.lit(1))
+    line = F.when(F.col("line").isNotNull(), F.concat(F.concat_ws(" ", alias, F.get(tokens, 1), shown, F.get(tokens, 3)), ending))
+    return lines.select("line_id", "source", line.alias("line"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.operators.ranking import top_k, top_k_per_group
@@ -239,3 +239,30 @@ def top_clients_by_bytes(totals: DataFrame, k: int = 3, collapse_ties: bool = Tr
         distinct_totals = sums.groupBy("total_bytes").agg(F.max("ip").alias("ip"))
         return top_k(distinct_totals, k, [F.desc("total_bytes")], rank_col=None).select("ip", "total_bytes")
     return top_k(sums, k, [F.desc("total_bytes"), F.asc("ip")]).select("rank", "ip", "total_bytes")
+
+
+def cache_savings(requests: DataFrame) -> DataFrame:
+    """Per path, the answers "not modified" and the bytes they saved: each the size last sent before it.
+
+    ``requests`` has ``line_id, at, path, request_method, status_code, response_size``. A path may have
+    a large share of all requests, so they are put in order minute by minute. What a minute leaves
+    open is priced by the last size of an earlier one.
+    """
+    size = F.when(F.col("status_code") == "200", F.col("response_size"))
+    asked = requests.where((F.upper("request_method") == "GET") & F.col("path").isNotNull())
+    rows = asked.select("path", "at", "line_id", F.date_trunc("minute", "at").alias("minute"), size.alias("size"), (F.col("status_code") == "304").alias("saved"))
+    rows = rows.where("saved OR size IS NOT NULL")
+    order = Window.partitionBy("path", "minute").orderBy("at", "line_id")
+    minutes = rows.withColumn("price", F.last("size", ignorenulls=True).over(order)).groupBy("path", "minute").agg(
+        F.count_if("saved").alias("not_modified"),
+        F.count_if(F.col("saved") & F.col("price").isNull()).alias("open"),
+        F.coalesce(F.sum(F.when(F.col("saved"), F.col("price"))), F.lit(0)).alias("saved_bytes"),
+        F.max_by("price", F.struct("at", "line_id")).alias("last_size"),
+    )
+    earlier = Window.partitionBy("path").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    priced = minutes.withColumn("price", F.last("last_size", ignorenulls=True).over(earlier))
+    return priced.groupBy("path").agg(
+        F.sum("not_modified").alias("not_modified"),
+        F.sum(F.when(F.col("price").isNull(), F.col("open")).otherwise(0)).alias("unpriced"),
+        F.sum(F.col("saved_bytes") + F.col("open") * F.coalesce("price", F.lit(0))).alias("saved_bytes"),
+    ).where("not_modified > 0")

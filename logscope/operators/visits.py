@@ -17,17 +17,20 @@ from logscope.functions.values import access_time
 PAUSE = 1800
 
 
-def client_requests(lines: DataFrame) -> DataFrame:
-    """``line_id, ip, at, path, response_size`` of every line with a client and a time."""
+def timed_requests(lines: DataFrame) -> DataFrame:
+    """``line_id, at`` and the fields that say who asked for what of every line with a time."""
     fields = positional_fields(F.col("line"))
     tokens = F.split(F.rtrim("line"), " ", 11)
     quoted = F.concat(F.get(tokens, 3), F.lit(" "), F.get(tokens, 4))
     time = F.when(quoted.startswith("[") & quoted.endswith("]"), quoted.substr(F.lit(2), F.length(quoted) - 2))
-    rows = lines.select(
-        "line_id", fields["ip"].alias("ip"), access_time(time)["access_ts"].alias("at"),
-        fields["path"].alias("path"), fields["response_size"].alias("response_size"),
-    )
-    return rows.where("ip IS NOT NULL AND at IS NOT NULL")
+    names = ("ip", "path", "response_size", "request_method", "status_code")
+    rows = lines.select("line_id", access_time(time)["access_ts"].alias("at"), *(fields[name].alias(name) for name in names))
+    return rows.where("at IS NOT NULL")
+
+
+def client_requests(lines: DataFrame) -> DataFrame:
+    """``line_id, ip, at, path, response_size`` of every line with a client and a time."""
+    return timed_requests(lines).where("ip IS NOT NULL").select("line_id", "ip", "at", "path", "response_size")
 
 
 def _begins(start: Column, previous_end: Column, pause: int) -> Column:
@@ -68,6 +71,65 @@ def client_sessions(requests: DataFrame, pause: int = PAUSE) -> DataFrame:
     ).drop("visit")
 
 
+def visit_pieces(requests: DataFrame, pause: int = PAUSE) -> DataFrame:
+    """The visits of :func:`client_sessions`, cut at full hours, with the ids of their first and last lines.
+
+    Pieces from different sets of requests can be put together by :func:`joined_visits`.
+    """
+    place = F.struct("at", "line_id")
+    return _in_hours(requests, pause).groupBy("ip", "hour", "part").agg(
+        F.min("at").alias("session_start"),
+        F.max("at").alias("session_end"),
+        F.count("*").alias("hits"),
+        F.coalesce(F.sum("response_size"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.min_by("path", place).alias("entry_path"),
+        F.max_by("path", place).alias("exit_path"),
+        F.min(place)["line_id"].alias("first_id"),
+        F.max(place)["line_id"].alias("last_id"),
+    ).drop("hour", "part")
+
+
+def joined_visits(pieces: DataFrame, pause: int = PAUSE) -> DataFrame:
+    """Visits from pieces that may overlap or lie in each other; the result can be joined with more pieces."""
+    order = Window.partitionBy("ip").orderBy("session_start", "session_end")
+    until = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("begins", _begins(F.col("session_start"), until, pause).cast("int"))
+    numbered = marked.withColumn("visit", F.sum("begins").over(order))
+    first, last = F.struct("session_start", "first_id"), F.struct("session_end", "last_id")
+    return numbered.groupBy("ip", "visit").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("hits").alias("hits"),
+        F.sum("total_bytes").alias("total_bytes"),
+        F.min_by("entry_path", first).alias("entry_path"),
+        F.max_by("exit_path", last).alias("exit_path"),
+        F.min(first)["first_id"].alias("first_id"),
+        F.max(last)["last_id"].alias("last_id"),
+    ).drop("visit")
+
+
+def peak_visits(visits: DataFrame) -> DataFrame:
+    """For each hour (UTC) with an open visit, the most visits open at once, and when that was first so.
+
+    A visit counts in every hour that it touches. Beginnings and ends are added up per second
+    first, so the busiest hour has 3,600 rows to put in order.
+    """
+    seconds = visits.select(F.unix_timestamp("session_start").alias("start"), F.unix_timestamp("session_end").alias("end"))
+    hours = seconds.withColumn("hour", F.explode(F.expr("sequence(start div 3600, end div 3600)")))
+    opened = hours.select("hour", F.greatest("start", F.col("hour") * 3600).alias("second"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    closed = seconds.selectExpr("end div 3600 AS hour", "end AS second", "0 AS opened", "1 AS closed")
+    changes = opened.unionAll(closed).groupBy("hour", "second").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    order = Window.partitionBy("hour").orderBy("second")
+    gone = F.sum("closed").over(order.rowsBetween(Window.unboundedPreceding, -1))  # open until the end of their last second
+    there = changes.withColumn("visits", F.sum("opened").over(order) - F.coalesce(gone, F.lit(0)))
+    peak = F.max(F.struct("visits", (-F.col("second")).alias("before")))
+    return there.groupBy("hour").agg(peak.alias("peak")).select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+        F.col("peak.visits").alias("peak_visits"),
+        F.timestamp_seconds(-F.col("peak.before")).alias("peak_at"),
+    )
+
+
 def navigation_flows(requests: DataFrame, pause: int = PAUSE) -> DataFrame:
     """How often clients went from one path straight to another within a visit."""
     rows = _in_hours(requests, pause)

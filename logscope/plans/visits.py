@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.logfields import positional_fields
 from logscope.operators import logs as L
+from logscope.operators import traffic as T
 from logscope.operators import visits as V
 from logscope.plans.common import access_lines, log_fields
 from logscope.plans.logs import LOG_FIELDS_SQL, PARSE_LOG_TABLE_SQL
@@ -18,6 +19,28 @@ def client_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.client_sessions(V.client_requests(access_lines(spark, data_dir)))
 
 
+def peak_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most visits under way at once in every hour, to size the servers."""
+    return V.peak_visits(client_sessions_job(spark, data_dir))
+
+
+def cache_savings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes that browser caches save per path."""
+    return T.cache_savings(V.timed_requests(access_lines(spark, data_dir)))
+
+
+def share_log_job(spark: SparkSession, data_dir: str, out: str | None = None, secret: str = "example-secret") -> DataFrame:
+    """Writes a copy of the log for others, with clients and users disguised, and returns its lines.
+
+    The copy is text, one folder per log file; its part files follow the order of the lines. Use a
+    secret of your own.
+    """
+    shared = L.disguised_lines(access_lines(spark, data_dir), secret)
+    in_order = shared.repartitionByRange("source", "line_id").sortWithinPartitions("source", "line_id")
+    in_order.select("source", "line").write.mode("errorifexists").partitionBy("source").text(out or new_output_dir(spark, "shared-log"))
+    return shared
+
+
 def navigation_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves from page to page within visits, to see the ways through the site."""
     return V.navigation_flows(V.client_requests(access_lines(spark, data_dir)))
@@ -64,7 +87,7 @@ _VISITS_SQL = LOG_FIELDS_SQL + r"""
 , timed AS (
   SELECT *, string_split(rtrim(line, ' '), ' ')[4] || ' ' || string_split(rtrim(line, ' '), ' ')[5] AS quoted FROM fields
 ), requests AS (
-  SELECT line_id, ip, path, response_size,
+  SELECT line_id, ip, path, response_size, request_method, status_code,
          CASE WHEN regexp_full_match(quoted,
                 '\[[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\]')
               THEN try_strptime(quoted, '[%d/%b/%Y:%H:%M:%S %z]') END AS moment
@@ -85,6 +108,28 @@ FROM (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY ip ORDER BY mome
 GROUP BY ip, visit
 """
 
+PEAK_VISITS_SQL = f"""
+WITH visits AS ({CLIENT_SESSIONS_SQL})
+, spans AS (SELECT *, epoch(session_start)::BIGINT AS first, epoch(session_end)::BIGINT AS last FROM visits)
+, hours AS (SELECT DISTINCT unnest(range(first // 3600, last // 3600 + 1)) * 3600 AS hour FROM spans)
+, moments AS (SELECT hour, hour AS moment FROM hours UNION SELECT first // 3600 * 3600, first FROM spans)
+, counted AS (
+  SELECT hour, moment, count(*) AS visits FROM moments JOIN spans ON first <= moment AND last >= moment GROUP BY ALL
+)
+SELECT to_timestamp(hour) AS hour_start, max(visits) AS peak_visits, to_timestamp(arg_max(moment, (visits, -moment))) AS peak_at
+FROM counted GROUP BY hour
+"""
+
+CACHE_SAVINGS_SQL = _VISITS_SQL + """
+, gets AS (
+  SELECT path, status_code, last_value(CASE WHEN status_code = '200' THEN response_size END IGNORE NULLS) OVER (
+           PARTITION BY path ORDER BY moment, line_id ROWS UNBOUNDED PRECEDING) AS price
+  FROM requests WHERE path IS NOT NULL AND moment IS NOT NULL AND upper(request_method) = 'GET'
+)
+SELECT path, count(*) AS not_modified, count(*) FILTER (WHERE price IS NULL) AS unpriced, CAST(coalesce(sum(price), 0) AS BIGINT) AS saved_bytes
+FROM gets WHERE status_code = '304' GROUP BY path
+"""
+
 NAVIGATION_FLOWS_SQL = _VISITS_SQL + """
 SELECT from_path, path AS to_path, count(*) AS moves, count(DISTINCT ip) AS clients
 FROM marked WHERE NOT begins AND from_path IS NOT NULL AND path IS NOT NULL GROUP BY ALL

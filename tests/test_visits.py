@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
+import re
+from pathlib import Path
+
 import pytest
 
+from logscope.operators import traffic as T
 from logscope.operators import visits as V
 from logscope.plans import visits
+from logscope.streaming.common import folder_stream
+from logscope.streaming.visits import client_session_stream, current_sessions, stream_client_sessions
 from tests.compare import assert_same_rows
 
 CASES = [
     (visits.client_sessions_job, visits.CLIENT_SESSIONS_SQL),
+    (visits.peak_visits_job, visits.PEAK_VISITS_SQL),
+    (visits.cache_savings_job, visits.CACHE_SAVINGS_SQL),
+    (stream_client_sessions, visits.CLIENT_SESSIONS_SQL),
     (visits.navigation_flows_job, visits.NAVIGATION_FLOWS_SQL),
     (visits.client_retention_job, visits.CLIENT_RETENTION_SQL),
     (visits.broken_links_job, visits.BROKEN_LINKS_SQL),
@@ -42,3 +53,63 @@ def test_written_log_holds_each_line_once(spark, small_dir, tmp_path):
     first = lines.groupBy("line").agg({"line_id": "min"}).withColumnRenamed("min(line_id)", "line_id")
     assert written.count() == first.count()
     assert written.select("line_id", "source", "line").exceptAll(lines.join(first, ["line", "line_id"]).select("line_id", "source", "line")).isEmpty()
+
+
+def test_most_visits_at_once(spark):
+    # visits made up for the test: (start, end) in seconds of 1970-01-01
+    spans = [(3000, 3500), (3500, 3500), (3500, 7300), (3599, 3700), (3600, 3600), (7300, 7300), (20000, 20000)]
+    table = spark.createDataFrame(spans, "first long, last long").selectExpr("timestamp_seconds(first) AS session_start", "timestamp_seconds(last) AS session_end")
+    found = V.peak_visits(table).selectExpr("unix_timestamp(hour_start)", "peak_visits", "unix_timestamp(peak_at)").collect()
+    assert sorted(map(tuple, found)) == [(0, 3, 3500), (3600, 3, 3600), (7200, 2, 7300), (18000, 1, 20000)]
+
+
+def test_sizes_are_carried_over_minutes(spark):
+    # log lines made up for the test; the last one was written late
+    answers = [("10:00:01", 304, 0), ("10:00:02", 200, 70), ("10:00:02", 304, 0), ("10:05:00", 304, 5), ("10:05:01", 200, "-"), ("11:00:00", 304, 0), ("10:30:00", 200, 9)]
+    lines = [(k, f'a - - [01/Feb/2021:{time} +0000] "get /x HTTP/1.1" {status} {size}') for k, (time, status, size) in enumerate(answers)]
+    lines += [(20, 'a - - [01/Feb/2021:10:00:00 +0000] "POST /x HTTP/1.1" 200 1000'), (21, None)]
+    requests = V.timed_requests(spark.createDataFrame(lines, "line_id long, line string"))
+    assert [tuple(row) for row in T.cache_savings(requests).collect()] == [("/x", 4, 1, 149)]
+
+
+def disguised(line: str) -> str:
+    text, ending = (line[:-1], "\r") if line.endswith("\r") else (line, "")
+    tokens = text.split(" ")
+    if tokens[0]:
+        digest = hashlib.sha256(("example-secret" + tokens[0]).encode()).digest()
+        alias = ".".join(str(int.from_bytes(digest[k : k + 2], "big")) for k in range(0, 8, 2))
+        tokens[0] = alias if re.fullmatch(r"[0-9]+(\.[0-9]+){3}", tokens[0]) else "h" + alias
+    if len(tokens) > 2 and tokens[2] not in ("", "-"):
+        tokens[2] = "user"
+    return " ".join(tokens) + ending
+
+
+def test_shared_log_keeps_all_but_names(spark, tmp_path):
+    # log lines made up for the test
+    texts = ["192.0.2.1 - ann [x] \"GET / HTTP/1.1\"  end ", "host.example - - x\r", "", " ", "a", "a b", "a  ", "é  c\r", "192.0.2.1 - bob\r", "\r"]
+    rows = [(k, f"log{k % 2}", text) for k, text in enumerate(texts * 30)]
+    random.Random(1).shuffle(rows)
+    spark.createDataFrame(rows, "line_id long, source string, line string").write.parquet(str(tmp_path / "access_lines.parquet"))
+    shared = visits.share_log_job(spark, str(tmp_path), str(tmp_path / "shared"))
+    assert {r.line_id: r.line for r in shared.collect()} == {k: disguised(text) for k, _, text in rows}
+    for name in ("log0", "log1"):
+        files = sorted((tmp_path / "shared" / f"source={name}").glob("part-*"))
+        written = b"".join(Path(file).read_bytes() for file in files).decode()
+        assert written == "".join(disguised(text) + "\n" for _, source, text in sorted(rows) if source == name)
+
+
+def test_late_lines_join_visits_also_after_a_restart(spark, tmp_path):
+    # log lines made up for the test, a few minutes apart and dealt at random
+    rng, schema = random.Random(5), "line_id long, line string"
+    lines = []
+    for k in range(300):
+        second = rng.randrange(86400)
+        time = f"{second // 3600:02}:{second % 3600 // 60:02}:{second % 60:02}"
+        lines.append((k, f'client{k % 4} - - [01/Feb/2021:{time} +0000] "GET /{k} HTTP/1.1" 200 {k}'))
+    landing, table, checkpoint = (str(tmp_path / name) for name in ("landing", "visits", "checkpoint"))
+    for first in range(0, 300, 100):
+        for part in (lines[first : first + 50], lines[first + 50 : first + 100]):
+            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(landing)
+        client_session_stream(folder_stream(spark, landing, schema, 1), table, checkpoint)
+        expected = V.client_sessions(V.client_requests(spark.createDataFrame(lines[: first + 100], schema)))
+        assert_same_rows(current_sessions(spark, table), expected.collect(), expected.columns)
