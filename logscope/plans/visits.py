@@ -36,7 +36,8 @@ def share_log_job(spark: SparkSession, data_dir: str, out: str | None = None, se
     secret of your own.
     """
     shared = L.disguised_lines(access_lines(spark, data_dir), secret)
-    in_order = shared.repartitionByRange("source", "line_id").sortWithinPartitions("source", "line_id")
+    named = shared.withColumn("source", F.nullif("source", F.lit("")))  # lines without a log file share a folder
+    in_order = named.repartitionByRange("source", "line_id").sortWithinPartitions("source", "line_id")
     in_order.select("source", "line").write.mode("errorifexists").partitionBy("source").text(out or new_output_dir(spark, "shared-log"))
     return shared
 

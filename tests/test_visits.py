@@ -88,6 +88,7 @@ def test_shared_log_keeps_all_but_names(spark, tmp_path):
     # log lines made up for the test
     texts = ["192.0.2.1 - ann [x] \"GET / HTTP/1.1\"  end ", "host.example - - x\r", "", " ", "a", "a b", "a  ", "é  c\r", "192.0.2.1 - bob\r", "\r"]
     rows = [(k, f"log{k % 2}", text) for k, text in enumerate(texts * 30)]
+    rows += [(1000, None, "a - b"), (1001, "", "a - b"), (1002, None, "c"), (1003, "", "c")]
     random.Random(1).shuffle(rows)
     spark.createDataFrame(rows, "line_id long, source string, line string").write.parquet(str(tmp_path / "access_lines.parquet"))
     shared = visits.share_log_job(spark, str(tmp_path), str(tmp_path / "shared"))
