@@ -35,11 +35,12 @@ def share_log_job(spark: SparkSession, data_dir: str, out: str | None = None, se
     The copy is text, one folder per log file; its part files follow the order of the lines. Use a
     secret of your own.
     """
-    shared = L.disguised_lines(access_lines(spark, data_dir), secret)
-    named = shared.withColumn("source", F.nullif("source", F.lit("")))  # lines without a log file share a folder
-    in_order = named.repartitionByRange("source", "line_id").sortWithinPartitions("source", "line_id")
+    lines = access_lines(spark, data_dir)
+    named = lines.withColumn("source", F.nullif("source", F.lit("")))  # lines without a log file share a folder
+    # ordered first: finding the ranges reads all lines once more, which would disguise them once more, too
+    in_order = L.disguised_lines(named.repartitionByRange("source", "line_id").sortWithinPartitions("source", "line_id"), secret)
     in_order.select("source", "line").write.mode("errorifexists").partitionBy("source").text(out or new_output_dir(spark, "shared-log"))
-    return shared
+    return L.disguised_lines(lines, secret)
 
 
 def navigation_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:

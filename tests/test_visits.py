@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from logscope.operators import logs as L
 from logscope.operators import traffic as T
 from logscope.operators import visits as V
 from logscope.plans import visits
@@ -114,3 +115,12 @@ def test_late_lines_join_visits_also_after_a_restart(spark, tmp_path):
         client_session_stream(folder_stream(spark, landing, schema, 1), table, checkpoint)
         expected = V.client_sessions(V.client_requests(spark.createDataFrame(lines[: first + 100], schema)))
         assert_same_rows(current_sessions(spark, table), expected.collect(), expected.columns)
+
+
+def optimized_plan(table) -> str:
+    return table._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_client_is_hashed_once_per_line(spark):
+    lines = spark.range(3).selectExpr("id AS line_id", "'log' AS source", "concat('192.0.2.', id, ' - - x') AS line")
+    assert optimized_plan(L.disguised_lines(lines, "example-secret")).count("sha2(") == 1
