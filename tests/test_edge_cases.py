@@ -172,3 +172,9 @@ def test_table_size_counts_nulls_and_repeats(spark):
     df = spark.createDataFrame([(1, None), (1, None), (2, "x")], "a bigint, b string")
     row = L.table_size(df).collect()[0]
     assert (row.n_rows, row.n_columns, row.n_cells) == (3, 2, 6)
+
+
+def test_typed_table_reads_each_time_once(spark):
+    lines = spark.range(3).selectExpr("id AS line_id", "'x' AS line")
+    plan = L.typed_log_table(L.parse_access_log(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("dd/MMM/yyyy:HH:mm:ss Z") == 1
