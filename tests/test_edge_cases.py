@@ -178,3 +178,11 @@ def test_typed_table_reads_each_time_once(spark):
     lines = spark.range(3).selectExpr("id AS line_id", "'x' AS line")
     plan = L.typed_log_table(L.parse_access_log(lines))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("dd/MMM/yyyy:HH:mm:ss Z") == 1
+
+
+def test_agents_are_mapped_once_for_their_browser(spark):
+    agents = ["a b/1", "a\tb/1\n", "a\u2003b\u3000", "/x", " \t", "", None, "é/2 ", "a\x1f"]
+    found = L.add_browser(spark.createDataFrame([(agent,) for agent in agents], "user_agent string"))
+    assert [row.web_browser for row in found.collect()] == ["b", "b", "b", "", None, None, None, "é", "a"]
+    plan = L.add_browser(spark.range(3).selectExpr("string(id) AS user_agent"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("translate(") == 1
