@@ -142,13 +142,12 @@ class MerkleTree:
         """``(idx, proof)`` of every node that round ``first`` gathered into blocks."""
         full = None
         for r in reversed(self.rounds[first:]):
-            local = _local_proofs(r, self.block_bits)
-            if full is None:
-                full = local.select("idx", "proof")
-            else:
-                upper = full.select(F.col("idx").alias("blk"), F.col("proof").alias("_upper"))
-                full = local.join(upper, "blk").select("idx", F.concat("proof", "_upper").alias("proof"))
-        return full.select(F.col("idx").cast("bigint"), F.col("proof").cast(PROOF_TYPE))
+            blocks = r.blocks.withColumn("_above", F.array().cast(PROOF_TYPE))
+            if full is not None:
+                # joined while a block is still one row: its nodes are far smaller than their proofs
+                blocks = r.blocks.join(full.select(F.col("idx").alias("blk"), F.col("proof").alias("_above")), "blk")
+            full = _proofs_in_blocks(r, blocks, self.block_bits)
+        return full
 
     def verify(self, digests: DataFrame, digest: str, trusted_root: str, out: str = "verified") -> DataFrame:
         """``digests`` with whether each one, at its leaf position ``idx``, leads to ``trusted_root``.
@@ -191,14 +190,13 @@ def _steps_in_block(r: Round, place: Column) -> Column:
     return F.filter(F.array(*[step(k) for k in range(r.depth)]), lambda s: s.isNotNull())
 
 
-def _local_proofs(r: Round, block_bits: int) -> DataFrame:
-    """In-block proof steps of every node gathered in round ``r``: ``(idx, blk, proof)``."""
+def _proofs_in_blocks(r: Round, blocks: DataFrame, block_bits: int) -> DataFrame:
+    """``(idx, proof)`` of every node gathered in round ``r``, from its blocks with the steps ``_above`` them."""
     positions = F.sequence(F.lit(0), F.size(_level_of(0)) - 1)
-    local = F.transform(positions, lambda p: _steps_in_block(r, p))
-    exploded = r.blocks.select("blk", F.posexplode(local).alias("p", "proof"))
-    return exploded.select(
-        (F.shiftleft(F.col("blk"), block_bits) + F.col("p")).alias("idx"), "blk", "proof"
-    )
+    steps = F.transform(positions, lambda p: _steps_in_block(r, p))
+    exploded = blocks.select("blk", "_above", F.posexplode(steps).alias("p", "steps"))
+    idx = F.shiftleft("blk", block_bits) + F.col("p")
+    return exploded.select(idx.cast("bigint").alias("idx"), F.concat("steps", "_above").cast(PROOF_TYPE).alias("proof"))
 
 
 def build_tree(leaves: DataFrame, block_bits: int = BLOCK_BITS) -> MerkleTree:

@@ -225,3 +225,9 @@ def test_request_proofs_with_a_hot_key_match_brute_force(spark, tmp_path):
             idx = int(r.req_key[1:]) - 1
             assert r.leaf_idx == idx
             assert [(s.level, s.side, s.hash) for s in r.proof] == python_proof(levels, idx)
+
+
+def test_proofs_leave_their_block_after_the_steps_above_it_are_joined(spark):
+    leaves = spark.range(16).selectExpr("string(id) AS key", "id AS idx", "sha2(string(id), 256) AS hash")
+    plan = M.build_tree(leaves, block_bits=2).proofs()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")
