@@ -1,8 +1,8 @@
 """Visits: a client's requests without a pause of more than half an hour.
 
 One client may write a large share of the log, so its requests are never ordered in one task.
-They are split by hour first and cut into parts of visits there; the parts, at most two or three an
-hour, are then joined across the hours.
+They are split by time first, into parts of visits; the parts, at most two or three an hour, are
+then joined.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.functions.logfields import positional_fields
+from logscope.functions.logfields import positional_fields, positional_tokens
 from logscope.functions.values import access_time
 
 #: Seconds between two requests after which a new visit begins.
@@ -19,13 +19,21 @@ PAUSE = 1800
 
 def timed_requests(lines: DataFrame) -> DataFrame:
     """``line_id, at`` and the fields that say who asked for what of every line with a time."""
-    fields = positional_fields(F.col("line"))
-    tokens = F.split(F.rtrim("line"), " ", 11)
-    quoted = F.concat(F.get(tokens, 3), F.lit(" "), F.get(tokens, 4))
-    time = F.when(quoted.startswith("[") & quoted.endswith("]"), quoted.substr(F.lit(2), F.length(quoted) - 2))
+    # One-element generators split each line and read its time once; the filter on a projected
+    # column would do both again.
+    split = lines.select("line_id", "line", _once(positional_tokens(F.col("line")), "tokens"))
+    tokens = F.col("tokens")
+    quoted = split.select("*", _once(F.concat(F.get(tokens, 3), F.lit(" "), F.get(tokens, 4)), "quoted"))
+    inner = F.when(F.col("quoted").startswith("[") & F.col("quoted").endswith("]"), F.expr("substr(quoted, 2, length(quoted) - 2)"))
+    timed = quoted.select("line_id", "line", "tokens", _once(access_time(inner)["access_ts"], "at")).where("at IS NOT NULL")
+    fields = positional_fields(F.col("line"), tokens)
     names = ("ip", "path", "response_size", "request_method", "status_code")
-    rows = lines.select("line_id", access_time(time)["access_ts"].alias("at"), *(fields[name].alias(name) for name in names))
-    return rows.where("at IS NOT NULL")
+    return timed.select("line_id", "at", *(fields[name].alias(name) for name in names))
+
+
+def _once(value: Column, name: str) -> Column:
+    """``value`` as a generated column, which later steps read instead of computing it anew."""
+    return F.inline(F.array(F.struct(value.alias(name))))
 
 
 def client_requests(lines: DataFrame) -> DataFrame:
@@ -46,10 +54,13 @@ def _in_hours(requests: DataFrame, pause: int) -> DataFrame:
     return rows.withColumn("part", F.sum(F.col("begins").cast("int")).over(order))
 
 
-def _parts(rows: DataFrame, pause: int) -> DataFrame:
-    """One row per part of a visit, with whether it begins one and where the client was before."""
+def _parts(rows: DataFrame, pause: int, *keys: str) -> DataFrame:
+    """One row per part of a visit, with whether it begins one and where the client was before.
+
+    Rows of one client that are alike in ``keys`` are a part.
+    """
     place = F.struct("at", "line_id")
-    parts = rows.groupBy("ip", "hour", "part").agg(
+    parts = rows.groupBy("ip", *keys).agg(
         F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("hits"), F.sum("response_size").alias("bytes"),
         F.min_by("path", place).alias("entry"), F.max_by("path", place).alias("exit"),
     )
@@ -58,9 +69,14 @@ def _parts(rows: DataFrame, pause: int) -> DataFrame:
 
 
 def client_sessions(requests: DataFrame, pause: int = PAUSE) -> DataFrame:
-    """One row per visit: when it began and ended, requests, bytes, and the first and last path."""
+    """One row per visit: when it began and ended, requests, bytes, and the first and last path.
+
+    No two requests within a span as long as the pause are parted by one. So the requests of each
+    such span are summed up, without putting them in order, and only the sums are ordered.
+    """
+    spans = requests.withColumn("span", F.floor(F.col("at").cast("long") / (pause + 1)))
     upto = Window.partitionBy("ip").orderBy("first")
-    parts = _parts(_in_hours(requests, pause), pause).withColumn("visit", F.sum(F.col("begins").cast("int")).over(upto))
+    parts = _parts(spans, pause, "span").withColumn("visit", F.sum(F.col("begins").cast("int")).over(upto))
     return parts.groupBy("ip", "visit").agg(
         F.min("first").alias("session_start"),
         F.max("last").alias("session_end"),
@@ -115,10 +131,14 @@ def peak_visits(visits: DataFrame) -> DataFrame:
     first, so the busiest hour has 3,600 rows to put in order.
     """
     seconds = visits.select(F.unix_timestamp("session_start").alias("start"), F.unix_timestamp("session_end").alias("end"))
-    hours = seconds.withColumn("hour", F.explode(F.expr("sequence(start div 3600, end div 3600)")))
-    opened = hours.select("hour", F.greatest("start", F.col("hour") * 3600).alias("second"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
-    closed = seconds.selectExpr("end div 3600 AS hour", "end AS second", "0 AS opened", "1 AS closed")
-    changes = opened.unionAll(closed).groupBy("hour", "second").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    # one row per hour, and one more for the end: a union would need all visits twice
+    hours = seconds.withColumn("hour", F.explode(F.expr("sequence(start div 3600, end div 3600 + 1)")))
+    ended = F.col("hour") * 3600 > F.col("end")
+    changes = hours.select(
+        F.when(ended, F.col("hour") - 1).otherwise(F.col("hour")).alias("hour"),
+        F.when(ended, F.col("end")).otherwise(F.greatest("start", F.col("hour") * 3600)).alias("second"),
+        F.when(ended, 0).otherwise(1).alias("opened"), F.when(ended, 1).otherwise(0).alias("closed"),
+    ).groupBy("hour", "second").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
     order = Window.partitionBy("hour").orderBy("second")
     gone = F.sum("closed").over(order.rowsBetween(Window.unboundedPreceding, -1))  # open until the end of their last second
     there = changes.withColumn("visits", F.sum("opened").over(order) - F.coalesce(gone, F.lit(0)))
@@ -134,7 +154,7 @@ def navigation_flows(requests: DataFrame, pause: int = PAUSE) -> DataFrame:
     """How often clients went from one path straight to another within a visit."""
     rows = _in_hours(requests, pause)
     inside = rows.where("NOT begins").select("ip", "from_path", F.col("path").alias("to_path"))
-    across = _parts(rows, pause).where("NOT begins").select("ip", "from_path", F.col("entry").alias("to_path"))
+    across = _parts(rows, pause, "hour", "part").where("NOT begins").select("ip", "from_path", F.col("entry").alias("to_path"))
     moves = inside.unionAll(across).dropna(subset=["from_path", "to_path"])
     per_client = moves.groupBy("from_path", "to_path", "ip").agg(F.count("*").alias("n"))
     return per_client.groupBy("from_path", "to_path").agg(F.sum("n").alias("moves"), F.count("*").alias("clients"))

@@ -124,3 +124,10 @@ def optimized_plan(table) -> str:
 def test_each_client_is_hashed_once_per_line(spark):
     lines = spark.range(3).selectExpr("id AS line_id", "'log' AS source", "concat('192.0.2.', id, ' - - x') AS line")
     assert optimized_plan(L.disguised_lines(lines, "example-secret")).count("sha2(") == 1
+
+
+def test_requests_are_summed_up_before_any_are_put_in_order(spark):
+    lines = spark.range(3).selectExpr("id AS line_id", "concat('192.0.2.', id, ' - - x') AS line")
+    plan = optimized_plan(V.peak_visits(V.client_sessions(V.client_requests(lines))))
+    assert "Window" in plan and "Window" not in plan[plan.rindex("Aggregate") :]
+    assert "Union" not in plan  # each visit is found once
