@@ -48,18 +48,24 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``in_doc``, ``in_text`` (hash) and ``line_no`` from 0 of all lines whose template recurs."""
-    lines = staged(_lines(docs), "lines")
+    # stored without their text, which would take as much disk as the documents
+    lines = staged(_lines(docs).drop("line"), "lines")
     # however many copies a text has, each of its lines is looked at once from here on
     kinds = ["literal", "branch", "n_tokens"]
     found = lines.select("in_text", *kinds).distinct().join(related_texts(docs), "in_text", "left")
     found = staged(found.select(F.coalesce("family", "in_text").alias("family"), *kinds).distinct(), "distinct-lines")
-    literals = staged(_recurring(found, "literal"), "recurring-lines")
+    literals = staged(_in_enough_rows(found, "literal"), "recurring-lines")
     # a line no longer than the leading tokens has nothing to generalise
     longer = found.where(F.col("n_tokens") > DEPTH)
-    varied = staged(longer.join(literals, "literal", "left_anti").join(_recurring(longer, "branch"), "branch", "left_semi"), "varied-lines")
+    branches = staged(_recurring(longer, "branch"), "recurring-branches")
+    varied = staged(longer.join(literals, "literal", "left_anti").join(branches, "branch", "left_semi"), "varied-lines")
     families = varied.select("literal", "family")
 
-    texts = lines.select(*kinds, "line").join(varied, "literal", "left_semi").dropDuplicates(["literal"])
+    # one text with each of these lines is read again
+    sources = lines.join(varied, "literal", "left_semi").groupBy("literal").agg(F.min("in_text").alias("source"))
+    sources = staged(sources.select("source").distinct(), "varied-texts")
+    texts = _lines(docs.join(sources, F.xxhash64(docs["text"]) == sources["source"], "left_semi"))
+    texts = texts.select(*kinds, "line").join(varied, "literal", "left_semi").dropDuplicates(["literal"])
     tokens = texts.select(*kinds, F.posexplode(F.split("line", " ")).alias("place", "token"))
     tokens = staged(tokens.select(*kinds, F.xxhash64("branch", "place", "token").alias("token_key")), "line-tokens")
     known = (
@@ -70,7 +76,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     )
     templates = staged(_templates(known), "varied-templates")
     same = templates.join(_recurring(templates.join(families, "literal"), "template"), "template").where(F.col("field_documents") <= FIELD_SHARE * F.col("documents"))
-    dropped = literals.select("literal").unionAll(same.select("literal")).distinct()
+    dropped = staged(literals.select("literal").unionAll(same.select("literal")).distinct(), "dropped-lines")
     return lines.join(dropped, "literal", "left_semi").select("in_doc", "in_text", "line_no")
 
 
@@ -81,19 +87,34 @@ def related_texts(docs: DataFrame) -> DataFrame:
     it joins that family if the two have half of the hashes in common. What is left over
     is dealt with in the same way, until no text finds a family.
     """
-    hashes = staged(_sketches(docs).distinct(), "text-hashes")
-    sizes = hashes.groupBy("in_text").agg(F.count("*").alias("size"))
-    related = None
+    hashes = staged(_sketches(docs), "text-hashes")
+    first = hashes.groupBy("hash").agg(F.min("in_text").alias("first"), F.count("*").alias("texts")).where("texts > 1")
+    shared = staged(hashes.join(first.drop("texts"), "hash").where("in_text != first"), "shared-hashes")
+    closest = staged(_closest(shared), "closest-texts")
+    found, related = closest, None
     while True:
-        first = hashes.groupBy("hash").agg(F.min("in_text").alias("family"), F.count("*").alias("texts")).where("texts > 1")
-        met = hashes.join(first, "hash").where("in_text != family").groupBy("in_text", "family").agg(F.count("*").alias("common"))
-        joined = met.join(sizes, "in_text").where("2 * common >= size").groupBy("in_text").agg(F.max_by("family", F.struct("common", "family")).alias("family"))
-        joined = staged(joined, "related-texts")
+        joined = staged(found.where("2 * common >= size").select("in_text", "family"), "related-texts")
         related = joined if related is None else related.unionAll(joined)
         if joined.isEmpty():
             return related
-        settled = joined.select("in_text").unionAll(joined.select("family")).distinct()
-        hashes = staged(hashes.join(first, "hash", "left_semi").join(settled, "in_text", "left_anti"), "text-hashes")
+        settled = staged(related.select("in_text").unionAll(related.select("family")).distinct(), "settled-texts")
+        # where the first text has found its family, the others meet the next one
+        left = shared.join(settled.select(F.col("in_text").alias("first")), "first", "left_semi").join(settled, "in_text", "left_anti")
+        left = staged(left.select("in_text", "hash"), "left-hashes")
+        # that can matter only to texts that would have half in common if all these hashes led to one text
+        gains = left.groupBy("in_text").agg(F.count("*").alias("gain")).join(closest, "in_text")
+        open_texts = staged(gains.where("2 * (common + gain) >= size").select("in_text"), "open-texts")
+        following = left.groupBy("hash").agg(F.min("in_text").alias("next"))
+        meeting = shared.join(open_texts, "in_text", "left_semi").join(following, "hash", "left")
+        found = _closest(meeting.select("in_text", "size", F.coalesce("next", "first").alias("first")).where("in_text != first"))
+
+
+def _closest(shared: DataFrame) -> DataFrame:
+    """For each text the one with the most hashes in common, ``family``, among the first ones it meets."""
+    # dealt by text once, for both groupings
+    met = shared.select("in_text", "size", "first").repartition("in_text").groupBy("in_text", "size", "first").agg(F.count("*").alias("common"))
+    closest = met.groupBy("in_text", "size").agg(F.max(F.struct("common", "first")).alias("most"))
+    return closest.select("in_text", "size", "most.common", F.col("most.first").alias("family"))
 
 
 def _templates(known: DataFrame) -> DataFrame:
@@ -118,36 +139,45 @@ def _templates(known: DataFrame) -> DataFrame:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """All lines with a token, with the keys of their branch and of their literal template."""
-    whole = docs.select(docs["doc_id"].alias("in_doc"), F.xxhash64(docs["text"]).alias("in_text"), F.split(F.translate(docs["text"], "\t\r", "  "), "\n").alias("lines"))
+    blank = F.lit(" ")
+    text = F.replace(F.replace(docs["text"], F.lit("\t"), blank), F.lit("\r"), blank)
+    whole = docs.select(docs["doc_id"].alias("in_doc"), F.xxhash64(docs["text"]).alias("in_text"), F.split(text, "\n").alias("lines"))
     lines = whole.select("in_doc", "in_text", F.posexplode_outer("lines").alias("line_no", "raw"))
     masked = F.when(F.col("raw").rlike("[0-9]"), F.regexp_replace("raw", "[^ 0-9]*+[0-9][^ ]*+", VARIABLE)).otherwise(F.col("raw"))
     return lines.where("trim(raw) != ''").select(
         "in_doc", "in_text", "line_no", F.trim(masked).alias("line")
     ).select(
         "*",
-        (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("n_tokens"),
+        (F.octet_length("line") - F.octet_length(F.replace("line", blank, F.lit(""))) + 1).alias("n_tokens"),
         F.xxhash64("line").alias("literal"),
     ).withColumn("branch", F.xxhash64("n_tokens", F.substring_index("line", " ", DEPTH)))
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """``in_text`` and the least hashes of a word with the next one, about SKETCH of them (all, if there are fewer).
+    """``in_text``, the least hashes of a word with the next one, about SKETCH of them (all, if there are fewer), and their number, ``size``.
 
     Scripts without blanks have words of one character.
     """
     text = docs["text"]
-    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, "$0 ")).otherwise(text)
+    # plain ASCII, which has a byte for each character, needs no search
+    unspaced = (F.octet_length(text) > F.length(text)) & text.rlike(UNSPACED)
+    spaced = F.when(unspaced, F.regexp_replace(text, UNSPACED, "$0 ")).otherwise(text)
     words = docs.select(F.xxhash64(text).alias("in_text"), F.split(spaced, " ").alias("words"))
     # hashes are spread evenly, so a bound leaves as many as wanted, the same ones in near copies
     words = words.select("in_text", "words", (F.lit(-(2.0**63)) + 2.0**64 * SKETCH / F.size("words")).alias("bound"))
-    # a plain explosion would split the texts once more, to leave out those without words
-    pairs = words.select("in_text", "bound", F.explode_outer(F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("next"))).alias("pair"))
-    return pairs.select("in_text", "bound", F.xxhash64("pair.words", "pair.next").alias("hash")).where("hash <= bound").select("in_text", "hash")
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda word, following: F.xxhash64(word, following))
+    least = words.select("in_text", F.array_distinct(F.filter(pairs, lambda pair: pair <= F.col("bound"))).alias("hashes"))
+    return least.dropDuplicates(["in_text"]).select("in_text", F.size("hashes").alias("size"), F.explode("hashes").alias("hash"))
 
 
 def _recurring(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that occur in enough unrelated documents, and in how many."""
-    return rows.select(key, "family").distinct().groupBy(key).agg(F.count("*").alias("documents")).where(F.col("documents") >= MIN_DOCUMENTS)
+    return _in_enough_rows(rows.select(key, "family").distinct(), key)
+
+
+def _in_enough_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The same for rows that have each value once for a family."""
+    return rows.groupBy(key).agg(F.count("*").alias("documents")).where(F.col("documents") >= MIN_DOCUMENTS)
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

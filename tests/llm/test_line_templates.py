@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from logscope.llm import line_templates
+from logscope.session import work_root
 
 SCHEMA = "doc_id long, text string, in_doc string, in_text int, line_no long, nos string, family long"
 
@@ -76,3 +78,48 @@ def test_dropped_lines_equal_a_plain_version(spark):
     expected = {k: text and "\n".join(line for line in text.split("\n") if not template(line) or len(where[template(line)]) < 10) for k, text in enumerate(texts)}
     assert expected != dict(enumerate(texts))
     assert cleaned(spark, texts) == expected
+
+
+def test_working_files_are_much_smaller_than_the_texts(spark):
+    rng = np.random.default_rng(3)
+    texts = ["\n".join("".join(rng.choice(list("abcdefghijklmno "), 500)) for _ in range(200)) for _ in range(40)]
+
+    def stored() -> int:
+        return sum(file.stat().st_size for file in Path(work_root(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    before = stored()
+    assert cleaned(spark, texts) == dict(enumerate(texts))
+    assert stored() - before < 0.5 * sum(map(len, texts))
+
+
+def test_families_equal_a_plain_version(spark):
+    rng = np.random.default_rng(5)
+    texts = []
+    for _ in range(40):
+        words = list(rng.choice(list("abcdefgh"), 14))
+        for _ in range(5):
+            words[rng.integers(14)] = str(rng.choice(list("abcdefgh")))
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame([(k, text, "a", 1, 2, "b", 3) for k, text in enumerate(texts)], SCHEMA)
+    sketches = defaultdict(set)
+    for row in line_templates._sketches(docs).collect():
+        sketches[row.in_text].add(row.hash)
+
+    expected, rounds, left = {}, 0, dict(sketches)
+    while True:
+        first = {}
+        for text in sorted(left, reverse=True):
+            first |= dict.fromkeys(left[text], text)
+        joined = {}
+        for text, hashes in left.items():
+            met = [first[one] for one in hashes if first[one] != text]
+            common, family = max(((met.count(other), other) for other in met), default=(0, None))
+            if family is not None and 2 * common >= len(hashes):
+                joined[text] = family
+        if not joined:
+            break
+        expected, rounds = expected | joined, rounds + 1
+        left = {text: hashes for text, hashes in left.items() if text not in joined and text not in joined.values()}
+    assert rounds > 2
+    found = line_templates.related_texts(docs).collect()
+    assert sorted((row.in_text, row.family) for row in found) == sorted(expected.items())
