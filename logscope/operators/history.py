tamper_history_job: follow keys with few writes in one sort

Symptom: ten times the data moved 17 times as much through shuffles and took almost five times the CPU time.
Evidence: every write was put in order twice over ranges of all keys; each time, once there were many keys, the table of positions had grown too large to broadcast and all rows were shuffled again to join it. Only a key with very many writes needs ranges.
Fix: the writes of all other keys stay with their key after the lookup of the published value, and one sort gives the periods. Busy keys are still spread over ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 506 -> 386 s, shuffle 1.11 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.00 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 1073 -> 731 s, shuffle 6.53 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 5.97 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 423 -> 354 s, shuffle 1.11 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.00 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -1,8 +1,8 @@
 """What happened to the hashed store over time: periods with wrong values, and changes per day.
 
-Both questions follow each key through its writes. A key may receive most of all writes, so they
-are put in order by ranges over all tasks (:func:`logscope.operators.numbering.index_within`), not
-by a window that would sort them in one.
+Both questions follow each key through its writes. A key may receive most of all writes: those of
+such a busy key are put in order by ranges over all tasks (:func:`logscope.operators.numbering.index_within`),
+not by a window that would sort them in one.
 """
 
 from __future__ import annotations
@@ -11,20 +11,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.hashing import text_digest
-from logscope.operators.joins import lookup_join, requested
+from logscope.operators.joins import HOT_SHARE, hot_keys, lookup_join, requested
 from logscope.operators.numbering import index_within
+from logscope.session import staged
 
 
-def departures(writes: DataFrame, published: DataFrame) -> DataFrame:
+def departures(writes: DataFrame, published: DataFrame, split_hot: bool = True) -> DataFrame:
     """Each write ``(write_id, key, written_at, writer)`` with ``status``: what it left under its key.
 
     ``verified`` is the published value, ``modified`` another one, and ``unexpected`` any value of a
     key that was never published. ``published`` is the store ``(key, value_hash)`` of that time.
+    ``split_hot`` is for writes that hold busy keys beside a large ``published`` (see :func:`logscope.operators.joins.lookup_join`).
     """
     hashed = writes.select(
         "write_id", F.col("wr_key").alias("key"), text_digest(F.col("wr_value")).alias("written_hash"), "written_at", "writer"
     )
-    judged = lookup_join(hashed, requested(published.select("key", "value_hash"), "key", hashed, "key"), "key", "key")
+    judged = lookup_join(hashed, requested(published.select("key", "value_hash"), "key", hashed, "key"), "key", "key", split_hot)
     status = (
         F.when(F.col("value_hash").isNull(), F.lit("unexpected"))
         .when(F.col("value_hash") == F.col("written_hash"), F.lit("verified"))
@@ -40,7 +42,40 @@ def wrong_periods(writes: DataFrame, published: DataFrame) -> DataFrame:
     ``written_at`` and ``write_id``; ``wrong_until`` is null while the key is still wrong. A write
     delivered several times counts once.
     """
-    judged = departures(writes, published).distinct().withColumn("wrong", F.col("status") != "verified")
+    # a key with fewer writes than an average task is followed by one task; the few others are spread
+    share = min(HOT_SHARE, 1 / int(writes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    busy = F.broadcast(staged(hot_keys(writes, "wr_key", share).withColumnRenamed("wr_key", "_busy_key"), "busy-keys"))
+    marked = writes.join(busy, F.col("wr_key") == F.col("_busy_key"), "left")
+    spread = F.col("wr_key").isNull() | F.col("_busy_key").isNotNull()
+    usual = departures(marked.where(~spread), published, split_hot=False)
+    # few enough keys to be broadcast: their writes are judged where they are read
+    few_published = published.join(busy, F.col("key") == F.col("_busy_key"), "left_semi")
+    frequent = departures(marked.where(spread), few_published, split_hot=False)
+    return _periods_by_key(usual).unionByName(_periods_over_ranges(frequent))
+
+
+def _periods_by_key(judged: DataFrame) -> DataFrame:
+    """:func:`wrong_periods` of the :func:`departures` of keys with few writes each: all steps share one sort."""
+    by_key = Window.partitionBy("key")
+    # copies of a write are neighbours and share their number
+    in_order = by_key.orderBy("written_at", "write_id", "writer", "status")
+    wrong = F.col("status") != "verified"
+    numbered = judged.select("*", wrong.alias("wrong"), F.dense_rank().over(in_order).alias("nth"), F.lag(wrong).over(in_order).alias("was_wrong"))
+    turns = numbered.withColumn("last", F.max("nth").over(by_key)).where(~F.col("wrong").eqNullSafe(F.col("was_wrong")))
+    runs = turns.withColumns({"wrong_until": F.lead("written_at").over(in_order), "next": F.lead("nth").over(in_order)})
+    return runs.where("wrong").select(
+        "key",
+        F.col("write_id").alias("first_write_id"),
+        F.col("written_at").alias("wrong_since"),
+        "wrong_until",
+        (F.coalesce("next", F.col("last") + 1) - F.col("nth")).cast("bigint").alias("n_writes"),
+        F.col("writer").alias("first_writer"),
+    )
+
+
+def _periods_over_ranges(judged: DataFrame) -> DataFrame:
+    """:func:`wrong_periods` of the :func:`departures` of keys that may have most writes."""
+    judged = judged.distinct().withColumn("wrong", F.col("status") != "verified")
     numbered = index_within(judged, "key", [F.col("written_at"), F.col("write_id")], "nth")
     # within a run, the number among all writes and the number among wrong ones keep their distance
     wrong = index_within(numbered.where("wrong"), "key", [F.col("nth")], "nth_wrong")

@@ -40,10 +40,10 @@ def lookup_join(requests: DataFrame, table: DataFrame, req_key: str, key: str, s
     """
     renamed = table.withColumnRenamed(key, "_lookup_key") if key != "_lookup_key" else table
     cond = F.col(req_key) == F.col("_lookup_key")
+    # stored, the answers are computed once for both branches, and their own joins hold no memory in the join below
+    renamed = staged(renamed, "lookup-answers")
     if not split_hot:
         return requests.join(renamed, cond, "left").drop("_lookup_key")
-    # both branches read the answers; stored, they are computed once
-    renamed = staged(renamed, "lookup-answers")
     hot = F.broadcast(hot_keys(requests, req_key).withColumnRenamed(req_key, "_hot_key"))
     hot_cond = F.col(req_key) == F.col("_hot_key")
     hot_requests = requests.join(hot, hot_cond, "left_semi")

@@ -64,6 +64,36 @@ def test_periods_of_a_busy_key(spark):
     assert_same_rows(found, expected)
 
 
+def test_periods_do_not_depend_on_how_busy_a_key_is(spark):
+    # made-up writes: one key with most of them and many with few; copies, null keys, times and writers
+    rng = random.Random(8)
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    keys = ["busy"] * 300 + [f"key {k % 900}" for k in range(2700)] + [None] * 5
+    rows = [
+        (k, key, rng.choice(["right", "wrong"]), start + dt.timedelta(minutes=k // 3) if k % 50 else None, rng.choice([None, "eve", "bob"]))
+        for k, key in enumerate(rng.sample(keys, len(keys)))
+    ]
+    writes = spark.createDataFrame(rows + rows[::5], WRITES)
+    published = spark.createDataFrame([(f"key {k}", sha("right")) for k in range(0, 900, 2)] + [("busy", sha("right"))], "key string, value_hash string")
+    judged = H.departures(writes, published)
+    one_way, other_way = H._periods_by_key(judged), H._periods_over_ranges(judged)
+    expected = one_way.collect()
+    assert len(expected) > 900 and any(row.key is None for row in expected)
+    assert_same_rows(other_way, expected)
+    assert_same_rows(H.wrong_periods(writes, published), expected)
+
+
+def test_usual_keys_are_not_put_in_ranges(spark, monkeypatch):
+    # made-up writes: only those of the busy key need numbers over several tasks
+    numbered = []
+    monkeypatch.setattr(H, "index_within", lambda df, *rest: numbered.append({row.key for row in df.select("key").distinct().collect()}) or index_within(df, *rest))
+    at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(k, "busy" if k % 2 else f"key {k}", "wrong", at, None) for k in range(4000)]
+    published = spark.createDataFrame([("busy", sha("right"))], "key string, value_hash string")
+    assert H.wrong_periods(spark.createDataFrame(rows, WRITES), published).count() == 2001
+    assert numbered == [{"busy"}, {"busy"}]
+
+
 def test_daily_changes_lead_to_the_current_store(spark, small_dir, tmp_path):
     changes = history.daily_store_changes_job(spark, small_dir, str(tmp_path / "out"))
     last = changes.groupBy("key").agg(F.max_by("new_hash", "change_date").alias("value_hash"))
