@@ -37,14 +37,15 @@ def index_within(df: DataFrame, group: str, order: list[Column], out: str = "idx
     range learns how many rows of the group lie before it. Null is a group of its own.
     """
     placed = _placed(df, [F.col(group), *order], partitions)
-    # at most one range of rows shares a row of this table
+    # at most one range of rows shares a row of this table; stored, its size is known before the join:
+    # if the groups are few, it is broadcast and the numbered rows are not shuffled again
     parts = placed.groupBy("_part", group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select(
         F.col("_part").alias("_range"), F.col(group).alias("_group"),
         (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_offset"),
     )
-    numbered = placed.join(offsets, (F.col("_part") == F.col("_range")) & F.col(group).eqNullSafe(F.col("_group")))
+    numbered = placed.join(staged(offsets, "offsets"), (F.col("_part") == F.col("_range")) & F.col(group).eqNullSafe(F.col("_group")))
     number = (F.col("_offset") + F.col("_pos")).cast("bigint")
     return numbered.select(*df.columns, number.alias(out))
 

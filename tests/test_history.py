@@ -120,6 +120,20 @@ def test_roots_of_many_groups_match_brute_force(spark, block_bits):
     assert_same_rows(found, expected)
 
 
+def test_rows_of_few_groups_are_not_shuffled_for_their_numbers(spark, capsys):
+    table = spark.range(3000).select((F.col("id") % 3).cast("string").alias("g"), "id", F.sha2(F.col("id").cast("string"), 256).alias("hash"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")  # less than the rows, more than one row for each group and range
+    try:
+        numbered = index_within(table, "g", [F.col("id")])
+        numbered.explain()
+        plan = capsys.readouterr().out
+        assert numbered.where(F.col("idx") != F.floor(F.col("id") / 3)).isEmpty() and numbered.count() == 3000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_positions_within_groups_do_not_depend_on_ranges(spark):
     rows = [(k % 7 and "hot", k * 37 % 101) for k in range(101)]
     table = spark.createDataFrame([(g or None, v) for g, v in rows], "g string, v long")
