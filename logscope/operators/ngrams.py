text_search_job: cut the grams of a line in one pass

Symptom: the search used far more CPU time for each GB than reading and comparing text needs.
Evidence: most of it went into the index of grams. The step that cuts lines into grams split each line into tokens, each token into an array of characters, and joined slices of it again: 14 s of CPU for 300,000 lines.
Fix: one regular expression walks the line once and gives the gram that begins at each character. It still counts code points and stays linear for very long tokens.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1051 -> 917 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.27 GB, longest task 39 -> 45 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4012 -> 3096 s, shuffle 3.46 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.75 GB, longest task 207 -> 190 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1008 -> 877 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.27 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logscope.operators.ranking import top_k
 
-TOKEN_SEPARATORS = r"[ \t\n\r\f]+"
+TOKEN_CHARACTER = r"[^ \t\n\r\f]"
 
 
 def _check_n(n: int) -> int:
@@ -31,22 +31,9 @@ def ngram_column(col: str, n: int, drop_last: bool = True) -> F.Column:
     or 0..L-n without it (every gram, as usually defined).
     """
     n = _check_n(n)
-    extra = 0 if drop_last else 1
-    tokens = F.split(F.col(col), TOKEN_SEPARATORS, -1)
-    # A token yields grams only when L - n + extra >= 1; filtering first also keeps
-    # sequence() away from descending ranges.
-    long_enough = F.filter(tokens, lambda t: F.char_length(t) - n + extra >= 1)
-    # Characters are cut once per token: substring() would walk a long token for every gram.
-    characters = F.transform(long_enough, lambda t: F.filter(F.split(t, "", -1), lambda c: c != ""))
-    return F.flatten(
-        F.transform(
-            characters,
-            lambda chars: F.transform(
-                F.sequence(F.lit(1), F.size(chars) - n + extra),
-                lambda p: F.array_join(F.slice(chars, p, n), ""),
-            ),
-        )
-    )
+    following = TOKEN_CHARACTER if drop_last else ""
+    # one pass over the text: at each character, the gram that begins there is captured ahead of the match
+    return F.regexp_extract_all(F.col(col), F.lit(f"(?=({TOKEN_CHARACTER}{{{n}}}){following}){TOKEN_CHARACTER}"), F.lit(1))
 
 
 def char_ngram_counts(df: DataFrame, col: str = "line", n: int = 3, drop_last: bool = True) -> DataFrame:

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
+import pytest
+
+from logscope.operators.ngrams import ngram_column
 from logscope.plans import text
 from tests.compare import assert_same_rows
 
@@ -45,3 +49,16 @@ def test_short_texts_and_blanks_are_found_anywhere(spark, small_dir):
     for wanted in ("e ", "a", " a b", "", "ß"):
         expected = [(wanted, row.text_line_id, row.file_path, row.line_no, row.line) for row in lines if wanted in row.line]
         assert_same_rows(text.search_text_store(spark, store, [wanted]), expected)
+
+
+@pytest.mark.parametrize("drop_last", [True, False])
+@pytest.mark.parametrize("n", [1, 3])
+def test_grams_are_cut_in_one_pass(spark, capsys, n, drop_last):
+    # made-up lines: characters outside the basic plane, combining ones, every separator, and signs that patterns use
+    lines = ["", " ", "ab", "abc", "a b\tcdef\x0bg\x0chijk\r\nlmn", "🚀✓🚀🚀x", "e\u0301e\u0301ab 𝒳𝒴𝒵𝒲", "\u0085ab\u3000cd $1\\d(.", "a" * 500]
+    found = spark.createDataFrame([(line,) for line in [None, *lines]], "line string").select("line", ngram_column("line", n, drop_last).alias("grams"))
+    tokens = {line: re.split("[ \t\n\r\f]+", line) for line in lines}
+    expected = [(line, [t[k : k + n] for t in tokens[line] for k in range(len(t) - n + 1 - drop_last)]) for line in lines]
+    assert_same_rows(found, [(None, None), *expected])
+    found.explain()
+    assert "lambda" not in capsys.readouterr().out
