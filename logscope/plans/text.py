@@ -68,9 +68,11 @@ SEARCH_TEXTS = ("limit</name>", "retry buffer", "Schlüssel", "メモリキュ
 
 
 def build_text_store(spark: SparkSession, data_dir: str, out: str | None = None) -> str:
-    """Writes the lines, a folder for each text file, and their trigram index; returns the store's path."""
+    """Writes the lines, a folder for each text file, the list of files and the trigram index; returns the store's path."""
     path = out or new_output_dir(spark, "text-store")
     _lines(spark, data_dir).hint("rebalance", "file_path").write.mode("errorifexists").partitionBy("file_path").parquet(f"{path}/lines")
+    # a text too short for the index needs the names of all files; listed here, no file is opened for them
+    _lines(spark, data_dir).select("file_path").distinct().write.mode("errorifexists").parquet(f"{path}/files")
     ngram_index_job(spark, data_dir, out=f"{path}/index")
     return path
 
@@ -82,7 +84,8 @@ def search_text_store(spark: SparkSession, store: str, texts: Sequence[str]) ->
     """
     lines = spark.read.schema("text_line_id bigint, line_no int, line string, file_path string").parquet(f"{store}/lines")
     index = spark.read.schema(INDEX_SCHEMA).parquet(f"{store}/index")
-    candidates = search.candidate_files(index, lines.select("file_path").distinct(), texts)
+    files = spark.read.schema("file_path string").parquet(f"{store}/files")
+    candidates = search.candidate_files(index, files, texts)
     found = search.matching_lines(lines, candidates)
     return found.select("search_text", "text_line_id", "file_path", "line_no", "line")
 

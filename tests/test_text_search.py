@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from logscope.operators import search
 from logscope.operators.ngrams import ngram_column
 from logscope.plans import text
 from tests.compare import assert_same_rows
@@ -51,6 +52,17 @@ def test_short_texts_and_blanks_are_found_anywhere(spark, small_dir):
         assert_same_rows(text.search_text_store(spark, store, [wanted]), expected)
 
 
+def test_names_of_files_come_from_the_list_of_the_store(spark, small_dir, monkeypatch):
+    seen = []
+    candidate_files = search.candidate_files
+    monkeypatch.setattr(search, "candidate_files", lambda index, files, texts: seen.append(files) or candidate_files(index, files, texts))
+    store = text.build_text_store(spark, small_dir)
+    text.search_text_store(spark, store, ["e "])
+    assert all(f"{store}/files/" in name for name in seen[0].inputFiles())
+    lines = spark.read.parquet(f"{small_dir}/text_lines.parquet")
+    assert_same_rows(seen[0], lines.select("file_path").distinct().collect())
+
+
 @pytest.mark.parametrize("drop_last", [True, False])
 @pytest.mark.parametrize("n", [1, 3])
 def test_grams_are_cut_in_one_pass(spark, capsys, n, drop_last):
